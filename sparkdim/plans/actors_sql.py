@@ -118,3 +118,5 @@ c AS (SELECT DISTINCT actorid, filmid, year FROM actor_films)
 SELECT c.actorid, c.filmid, c.year, h.quality_class AS prior_class, h.is_active AS prior_active
 FROM c LEFT JOIN h ON h.actorid = c.actorid AND c.year - 1 BETWEEN h.start_date AND h.end_date
 """
+
+ACTORS_BACKFILL_RESTART = ACTORS_SNAPSHOTS
