@@ -250,7 +250,9 @@ def sessionize(hits: DataFrame, user: str, ts: str, gap_minutes: int = 30,
     summary = summary.withColumn(
         "__entry_start", F.when(F.col("__first_starts"), F.col("__first")).otherwise(carried))
     j = h.join(summary.select(user, "__b", "__entry_start"), [user, "__b"], "inner")
-    running = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A RANGE frame sees every hit at or before this time, so hits sharing a
+    # timestamp get the same session whatever order they are read in.
+    running = w_in.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     start = F.coalesce(F.max(F.when(F.col("__gap_start"), F.col(ts))).over(running),
                        F.col("__entry_start"))
     return j.withColumn("session_start", start).drop("__b", "__gap_start", "__entry_start")
