@@ -179,13 +179,14 @@ def active_counts(active: DataFrame, user: str, day: str, first: dt.date, last:
     edges = []
     for name, length in windows.items():
         stop = F.least(F.col("__next"), F.date_add(F.col(day), length))
-        edges.append(F.struct(F.col(day).alias("d"), F.lit(name).alias("m"), F.lit(1).alias("v")))
-        edges.append(F.struct(stop.alias("d"), F.lit(name).alias("m"), F.lit(-1).alias("v")))
+        edges.append(F.struct(F.col(day).alias("__d"), F.lit(name).alias("__m"),
+                              F.lit(1).alias("__v")))
+        edges.append(F.struct(stop.alias("__d"), F.lit(name).alias("__m"), F.lit(-1).alias("__v")))
     e = a.select(F.inline(F.array(*edges)))
-    sums = e.groupBy("d").pivot("m", list(windows)).agg(F.sum("v"))
+    sums = e.groupBy("__d").pivot("__m", list(windows)).agg(F.sum("__v"))
     cal = active.sparkSession.range(0, (last - first).days + 1).select(
         F.date_add(F.lit(first), F.col("id").cast("int")).alias(day))
-    j = cal.join(sums, cal[day] == sums["d"], "left")
+    j = cal.join(sums, cal[day] == sums["__d"], "left")
     running = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return j.select(day, *[F.coalesce(F.sum(F.coalesce(F.col(n), F.lit(0))).over(running),
                                       F.lit(0)).cast("bigint").alias(n) for n in windows])
