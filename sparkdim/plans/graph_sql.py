@@ -23,7 +23,7 @@ SELECT DISTINCT CAST(team_id AS VARCHAR) AS identifier, 'team' AS type, abbrevia
 FROM teams
 """
 
-PLAYER_GAME_ROWS = """
+ONE_ROW_PER_PLAYER_GAME = """
 SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY player_id, game_id ORDER BY team_id) AS rn
                FROM game_details) WHERE rn = 1
 """
@@ -32,11 +32,11 @@ EDGES_PLAYS_IN = f"""
 SELECT CAST(player_id AS VARCHAR) AS subject_identifier, 'player' AS subject_type,
        CAST(game_id AS VARCHAR) AS object_identifier, 'game' AS object_type, 'plays_in' AS edge_type,
        start_position, pts, team_id, team_abbreviation
-FROM ({PLAYER_GAME_ROWS})
+FROM ({ONE_ROW_PER_PLAYER_GAME})
 """
 
 EDGES_PLAYER_PAIRS = f"""
-WITH r AS ({PLAYER_GAME_ROWS})
+WITH r AS ({ONE_ROW_PER_PLAYER_GAME})
 SELECT CAST(a.player_id AS VARCHAR) AS subject_identifier, 'player' AS subject_type,
        CAST(b.player_id AS VARCHAR) AS object_identifier, 'player' AS object_type,
        CASE WHEN a.team_abbreviation = b.team_abbreviation THEN 'shares_team' ELSE 'plays_against' END
