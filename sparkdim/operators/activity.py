@@ -221,18 +221,24 @@ def cohort_retention(active: DataFrame, user: str, day: str, last: dt.date) -> D
 
 
 def sessionize(hits: DataFrame, user: str, ts: str, gap_minutes: int = 30,
-               bucket_minutes: int = 60) -> DataFrame:
+               bucket_minutes: int = 60, distinct: bool = False) -> DataFrame:
     """Add ``session_start`` to each hit: a gap over ``gap_minutes`` starts a session.
 
     Hits are ordered within (user, time bucket) windows, and only a small
     per-bucket summary is ordered per user to link buckets, so a user with a
     very large share of all hits is spread over many tasks instead of one.
+    With ``distinct``, exact repeated hits are dropped inside the same
+    (user, bucket) partitioning, so deduplication costs no extra shuffle.
     """
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
     minute_of_day = F.hour(ts) * F.lit(60) + F.minute(ts)
     per_day = 1440 // bucket_minutes
-    h = hits.withColumn("__b", F.datediff(F.to_date(ts), F.lit(dt.date(1970, 1, 1))).cast("bigint")
-                        * F.lit(per_day) + F.floor(minute_of_day / F.lit(bucket_minutes)))
+    h = hits.where(F.col(user).isNotNull() & F.col(ts).isNotNull())
+    h = h.withColumn("__b", F.datediff(F.to_date(ts), F.lit(dt.date(1970, 1, 1))).cast("bigint")
+                     * F.lit(per_day) + F.floor(minute_of_day / F.lit(bucket_minutes)))
+    h = h.repartition(user, "__b")
+    if distinct:
+        h = h.distinct()
     w_in = Window.partitionBy(user, "__b").orderBy(ts)
     h = h.withColumn("__gap_start", F.col(ts) > F.lag(ts).over(w_in) + gap)
     summary = h.groupBy(user, "__b").agg(

@@ -47,9 +47,23 @@ SCD_COLUMNS = ["actorid", "actor", "quality_class", "is_active", "start_date", "
                "current_year"]
 
 
-def credits(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct credits: one row per (actorid, filmid)."""
-    return read_raw(spark, source_dir, "actor_films").dropDuplicates(["actorid", "filmid"])
+def credits(spark: SparkSession, source_dir: str, start: int | None = None,
+            end: int | None = None) -> DataFrame:
+    """Distinct credits: one row per (actorid, filmid), hash-partitioned by actor.
+
+    Deduplication, the per-year rollup and the per-actor window all group by
+    keys that start with actorid, so one shuffle by actorid serves all three;
+    neither deduplication nor collecting film lists shrinks the rows, so
+    map-side combining before separate shuffles would buy nothing.  A year
+    range, when given, is applied before deduplication (copies are identical)
+    so it reaches the Parquet scan.
+    """
+    raw = read_raw(spark, source_dir, "actor_films")
+    if start is not None:
+        raw = raw.where(F.col("year") >= F.lit(start))
+    if end is not None:
+        raw = raw.where(F.col("year") <= F.lit(end))
+    return raw.repartition("actorid").dropDuplicates(["actorid", "filmid"])
 
 
 def actor_year_rollup(credit_rows: DataFrame) -> DataFrame:
@@ -85,7 +99,8 @@ def actors_year_step(prev: DataFrame, credit_rows: DataFrame, year: int) -> Data
 def build_actors(spark: SparkSession, source_dir: str, path: str,
                  start: int = FIRST_YEAR, end: int = LAST_YEAR) -> None:
     """Store the actors table for ``[start, end]`` at ``path``, partitioned by year."""
-    write_partitions(actors_snapshots(credits(spark, source_dir), start, end), path, "current_year")
+    write_partitions(actors_snapshots(credits(spark, source_dir, start, end), start, end), path,
+                     "current_year")
 
 
 def read_actors(spark: SparkSession, path: str) -> DataFrame:
@@ -172,10 +187,22 @@ def actors_first_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """)
 
 
-def _stored_scd(spark: SparkSession, source_dir: str, wh: Warehouse, as_of: int) -> str:
-    """Build actors, then store their type-2 history as of ``as_of``; return its path."""
-    build_actors(spark, source_dir, wh.path("actors"))
-    snaps = read_actors(spark, wh.path("actors"))
+def snapshots_for(spark: SparkSession, source_dir: str, actors_table: str | None) -> DataFrame:
+    """The yearly snapshots: read from a stored actors table, or defined from the credits.
+
+    Jobs that only need class and activity select a few columns, so when the
+    snapshots are defined rather than read, Catalyst drops the film-list
+    accumulation from the plan altogether.
+    """
+    if actors_table is not None:
+        return read_actors(spark, actors_table)
+    return actors_snapshots(credits(spark, source_dir, FIRST_YEAR, LAST_YEAR))
+
+
+def _stored_scd(spark: SparkSession, source_dir: str, wh: Warehouse, as_of: int,
+                actors_table: str | None = None) -> str:
+    """Store the actors' type-2 history as of ``as_of``; return its path."""
+    snaps = snapshots_for(spark, source_dir, actors_table)
     hist = scd2_backfill(snaps, ["actorid"], ["quality_class", "is_active"], "current_year",
                          as_of, carry=["actor"])
     write_partitions(hist.select(*SCD_COLUMNS), wh.path("actors_history_scd"), "current_year")
@@ -188,44 +215,42 @@ def read_scd(spark: SparkSession, path: str, as_of: int) -> DataFrame:
 
 
 def actors_history_scd_backfill(spark: SparkSession, source_dir: str,
-                                warehouse: str | None = None, as_of: int = SCD_AS_OF) -> DataFrame:
-    """Type-2 history of (quality_class, is_active) per actor as of ``as_of``."""
+                                warehouse: str | None = None, as_of: int = SCD_AS_OF,
+                                actors_table: str | None = None) -> DataFrame:
+    """Store and return the type-2 history of (quality_class, is_active) as of ``as_of``."""
     wh = Warehouse(spark, "actors_scd", warehouse)
-    return read_scd(spark, _stored_scd(spark, source_dir, wh, as_of), as_of)
+    return read_scd(spark, _stored_scd(spark, source_dir, wh, as_of, actors_table), as_of)
 
 
 def actors_history_scd_increment(spark: SparkSession, source_dir: str,
-                                 warehouse: str | None = None,
-                                 as_of: int = LAST_YEAR) -> DataFrame:
+                                 warehouse: str | None = None, as_of: int = LAST_YEAR,
+                                 actors_table: str | None = None) -> DataFrame:
     """Apply the ``as_of`` snapshot to the stored history of the year before."""
     wh = Warehouse(spark, "actors_scd_inc", warehouse)
-    path = _stored_scd(spark, source_dir, wh, as_of - 1)
+    path = _stored_scd(spark, source_dir, wh, as_of - 1, actors_table)
     history = read_scd(spark, path, as_of - 1)
-    snapshot = read_partition(spark, wh.path("actors"), "current_year", as_of)
+    snaps = snapshots_for(spark, source_dir, actors_table)
+    snapshot = snaps.where(F.col("current_year") == F.lit(as_of))
     nxt = scd2_increment(history, snapshot, ["actorid"], ["quality_class", "is_active"],
                          as_of - 1, as_of, carry=["actor"])
     write_partitions(nxt.select(*SCD_COLUMNS), path, "current_year")
     return read_scd(spark, path, as_of)
 
 
-def actors_state_spans(spark: SparkSession, source_dir: str,
-                       warehouse: str | None = None, as_of: int = SCD_AS_OF) -> DataFrame:
+def actors_state_spans(spark: SparkSession, source_dir: str, as_of: int = SCD_AS_OF,
+                       actors_table: str | None = None) -> DataFrame:
     """First and last year of each (class, activity) state per actor; spans may overlap."""
-    wh = Warehouse(spark, "actors_spans", warehouse)
-    build_actors(spark, source_dir, wh.path("actors"))
-    snaps = read_actors(spark, wh.path("actors"))
+    snaps = snapshots_for(spark, source_dir, actors_table)
     spans = state_spans(snaps, ["actorid"], ["quality_class", "is_active"], "current_year",
                         as_of, carry=["actor"])
     return spans.select(*SCD_COLUMNS)
 
 
 def actors_class_transitions(spark: SparkSession, source_dir: str,
-                             warehouse: str | None = None) -> DataFrame:
+                             actors_table: str | None = None) -> DataFrame:
     """Actors moving from each class to each class between consecutive years."""
-    wh = Warehouse(spark, "actors_transitions", warehouse)
-    build_actors(spark, source_dir, wh.path("actors"))
-    snaps = read_actors(spark, wh.path("actors")).select("actorid", "current_year",
-                                                          "quality_class")
+    snaps = snapshots_for(spark, source_dir, actors_table).select(
+        "actorid", "current_year", "quality_class")
     w = Window.partitionBy("actorid").orderBy("current_year")
     moves = snaps.select(
         F.col("current_year").alias("year"),
@@ -276,7 +301,8 @@ def actor_top_films(spark: SparkSession, source_dir: str, k: int = 3) -> DataFra
 
 
 def actors_scd_point_lookup(spark: SparkSession, source_dir: str,
-                            warehouse: str | None = None, as_of: int = LAST_YEAR) -> DataFrame:
+                            warehouse: str | None = None, as_of: int = LAST_YEAR,
+                            actors_table: str | None = None) -> DataFrame:
     """Each credit with the class and activity its actor held the year before.
 
     The history is expanded to one row per (actor, year) it covers (at most
@@ -284,7 +310,7 @@ def actors_scd_point_lookup(spark: SparkSession, source_dir: str,
     (actorid, year) that spreads a busy actor over many join keys.
     """
     wh = Warehouse(spark, "actors_lookup", warehouse)
-    hist = read_scd(spark, _stored_scd(spark, source_dir, wh, as_of), as_of)
+    hist = read_scd(spark, _stored_scd(spark, source_dir, wh, as_of, actors_table), as_of)
     by_year = hist.select(
         "actorid",
         F.explode(F.sequence("start_date", "end_date")).alias("__year"),

@@ -50,8 +50,13 @@ SCD_COLUMNS = ["player_name", "scoring_class", "is_active", "start_season", "end
 
 
 def seasons(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct player seasons: one row per (player_name, season)."""
-    return read_raw(spark, source_dir, "player_seasons").dropDuplicates(["player_name", "season"])
+    """Distinct player seasons, hash-partitioned by player.
+
+    One shuffle by player_name serves deduplication, the per-season rollup
+    and the per-player window.
+    """
+    raw = read_raw(spark, source_dir, "player_seasons")
+    return raw.repartition("player_name").dropDuplicates(["player_name", "season"])
 
 
 def player_season_rollup(rows: DataFrame) -> DataFrame:
@@ -144,16 +149,21 @@ def players_backfill_restart(spark: SparkSession, source_dir: str,
     return read_players(spark, path)
 
 
-def _players_table(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFrame:
-    build_players(spark, source_dir, wh.path("players"))
-    return read_players(spark, wh.path("players"))
+def _players_table(spark: SparkSession, source_dir: str, players_table: str | None) -> DataFrame:
+    """Season snapshots: read from a stored players table, or defined from the seasons.
+
+    When defined, jobs that select a few columns let Catalyst drop the
+    season-history accumulation from the plan.
+    """
+    if players_table is not None:
+        return read_players(spark, players_table)
+    return players_snapshots(seasons(spark, source_dir))
 
 
 def players_scd_streaks(spark: SparkSession, source_dir: str,
-                        warehouse: str | None = None) -> DataFrame:
+                        players_table: str | None = None) -> DataFrame:
     """Runs of unchanged scoring class per player over all seasons."""
-    wh = Warehouse(spark, "players_streaks", warehouse)
-    snaps = _players_table(spark, source_dir, wh)
+    snaps = _players_table(spark, source_dir, players_table)
     return scd2_streaks(snaps, ["player_name"], ["scoring_class"], "current_season")
 
 
@@ -171,19 +181,21 @@ def read_players_scd(spark: SparkSession, path: str, as_of: int) -> DataFrame:
 
 
 def players_scd_backfill(spark: SparkSession, source_dir: str,
-                         warehouse: str | None = None, as_of: int = SCD_AS_OF) -> DataFrame:
+                         warehouse: str | None = None, as_of: int = SCD_AS_OF,
+                         players_table: str | None = None) -> DataFrame:
     """Type-2 history of (scoring_class, is_active) per player as of ``as_of``."""
     wh = Warehouse(spark, "players_scd", warehouse)
-    snaps = _players_table(spark, source_dir, wh)
+    snaps = _players_table(spark, source_dir, players_table)
     write_partitions(_scd(snaps, as_of), wh.path("players_scd"), "current_season")
     return read_players_scd(spark, wh.path("players_scd"), as_of)
 
 
 def players_scd_increment(spark: SparkSession, source_dir: str,
-                          warehouse: str | None = None, as_of: int = 2022) -> DataFrame:
+                          warehouse: str | None = None, as_of: int = 2022,
+                          players_table: str | None = None) -> DataFrame:
     """Apply the ``as_of`` players snapshot to the stored history of the season before."""
     wh = Warehouse(spark, "players_scd_inc", warehouse)
-    snaps = _players_table(spark, source_dir, wh)
+    snaps = _players_table(spark, source_dir, players_table)
     path = wh.path("players_scd")
     write_partitions(_scd(snaps, as_of - 1), path, "current_season")
     history = read_players_scd(spark, path, as_of - 1)
@@ -195,18 +207,16 @@ def players_scd_increment(spark: SparkSession, source_dir: str,
     return read_players_scd(spark, path, as_of)
 
 
-def player_points_growth(spark: SparkSession, source_dir: str,
-                         warehouse: str | None = None, season: int = 2001) -> DataFrame:
+def player_points_growth(spark: SparkSession, source_dir: str, season: int = 2001,
+                         players_table: str | None = None) -> DataFrame:
     """Latest over first season's points for each player of one snapshot, most improved first."""
-    wh = Warehouse(spark, "players_growth", warehouse)
-    snap = _players_table(spark, source_dir, wh).where(F.col("current_season") == F.lit(season))
+    snap = _players_table(spark, source_dir, players_table).where(F.col("current_season") == F.lit(season))
     out = snap.select("player_name", history_growth("season_stats", "pts").alias("growth"))
     return out.orderBy(F.col("growth").desc_nulls_last(), F.col("player_name").asc_nulls_last())
 
 
-def player_history_unnest(spark: SparkSession, source_dir: str,
-                          warehouse: str | None = None, season: int = 2001) -> DataFrame:
+def player_history_unnest(spark: SparkSession, source_dir: str, season: int = 2001,
+                          players_table: str | None = None) -> DataFrame:
     """One snapshot's season history back as flat season rows."""
-    wh = Warehouse(spark, "players_unnest", warehouse)
-    snap = _players_table(spark, source_dir, wh).where(F.col("current_season") == F.lit(season))
+    snap = _players_table(spark, source_dir, players_table).where(F.col("current_season") == F.lit(season))
     return unnest_history(snap, ["player_name"], "season_stats")

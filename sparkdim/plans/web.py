@@ -308,8 +308,8 @@ def user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sessions_of(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """One row per session of distinct hits with a known user."""
-    distinct_hits = events.where(F.col("user_id").isNotNull()).distinct()
-    s = sessionize(distinct_hits, "user_id", "event_time", gap_minutes)
+    s = sessionize(events.where(F.col("user_id").isNotNull()), "user_id", "event_time",
+                   gap_minutes, distinct=True)
     return s.groupBy("user_id", "session_start").agg(
         F.max("event_time").alias("session_end"),
         F.count(F.lit(1)).alias("hits"),

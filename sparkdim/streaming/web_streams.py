@@ -232,8 +232,8 @@ def run_sessions_stream(spark: SparkSession, stream: DataFrame, hits_path: str,
         if not buckets:
             return
         stored = read_table(spark, hits_path).where(F.col("__bucket").isin(buckets))
-        distinct_hits = stored.select(*WEB_COLUMNS, "__bucket").distinct()
-        s = sessionize(distinct_hits, "user_id", "event_time", gap_minutes)
+        s = sessionize(stored.select(*WEB_COLUMNS, "__bucket"), "user_id", "event_time",
+                       gap_minutes, distinct=True)
         sessions = s.groupBy("__bucket", "user_id", "session_start").agg(
             F.max("event_time").alias("session_end"), F.count(F.lit(1)).alias("hits"),
             F.count_distinct("host").alias("hosts"))
