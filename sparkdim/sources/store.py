@@ -15,9 +15,15 @@ from pyspark.sql import functions as F
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str] | str) -> None:
-    """Store ``df`` at ``path``, replacing only the partitions it contains."""
+    """Store ``df`` at ``path``, replacing only the partitions it contains.
+
+    Rows are rebalanced by the partition columns first: adaptive execution
+    groups each partition's rows into tasks of the advisory size, splitting
+    large partitions and merging small ones, so each folder gets a few
+    well-sized files instead of one small file per upstream task.
+    """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", *cols).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*cols)
        .parquet(path))
@@ -48,8 +54,16 @@ def read_table(spark: SparkSession, path: str, where: Column | None = None) -> D
 
 
 def read_partition(spark: SparkSession, path: str, column: str, value) -> DataFrame:
-    """Read one partition of a stored table, keeping the partition column."""
-    return read_table(spark, path, F.col(column) == F.lit(value))
+    """Read one partition of a stored table, keeping the partition column.
+
+    Only that partition's folder is listed, so the cost does not grow with
+    the number of stored periods.
+    """
+    folder = os.path.join(path, f"{column}={value}")
+    if not table_exists(spark, folder):
+        return read_table(spark, path, F.col(column) == F.lit(value))
+    df = spark.read.option("basePath", path).parquet(folder)
+    return df.where(F.col(column) == F.lit(value))
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: list[str],
