@@ -48,7 +48,7 @@ SCD_COLUMNS = ["actorid", "actor", "quality_class", "is_active", "start_date", "
 
 
 def credits(spark: SparkSession, source_dir: str, start: int | None = None,
-            end: int | None = None) -> DataFrame:
+            end: int | None = None, by_actor: bool = True) -> DataFrame:
     """Distinct credits: one row per (actorid, filmid), hash-partitioned by actor.
 
     Deduplication, the per-year rollup and the per-actor window all group by
@@ -56,14 +56,18 @@ def credits(spark: SparkSession, source_dir: str, start: int | None = None,
     neither deduplication nor collecting film lists shrinks the rows, so
     map-side combining before separate shuffles would buy nothing.  A year
     range, when given, is applied before deduplication (copies are identical)
-    so it reaches the Parquet scan.
+    so it reaches the Parquet scan.  Jobs that never need all of an actor's
+    credits in one place pass ``by_actor=False`` and deduplicate on the full
+    credit key, which spreads a very busy actor over many tasks.
     """
     raw = read_raw(spark, source_dir, "actor_films")
     if start is not None:
         raw = raw.where(F.col("year") >= F.lit(start))
     if end is not None:
         raw = raw.where(F.col("year") <= F.lit(end))
-    return raw.repartition("actorid").dropDuplicates(["actorid", "filmid"])
+    if by_actor:
+        raw = raw.repartition("actorid")
+    return raw.dropDuplicates(["actorid", "filmid"])
 
 
 def actor_year_rollup(credit_rows: DataFrame) -> DataFrame:
@@ -292,8 +296,12 @@ def actor_films_validate(spark: SparkSession, source_dir: str,
 
 
 def actor_top_films(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
-    """Each actor's ``k`` most-voted distinct films, ties broken by filmid."""
-    c = credits(spark, source_dir).where(F.col("votes").isNotNull())
+    """Each actor's ``k`` most-voted distinct films, ties broken by filmid.
+
+    Spark cuts each task's rows to the top ``k`` per actor before the shuffle
+    by actor, so a very busy actor sends at most ``k`` rows per task.
+    """
+    c = credits(spark, source_dir, by_actor=False).where(F.col("votes").isNotNull())
     w = Window.partitionBy("actorid").orderBy(F.col("votes").desc(), F.col("filmid").asc())
     ranked = c.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(k))
     return ranked.select("actorid", F.col("rank").cast("int").alias("rank"), "filmid", "film",
@@ -317,7 +325,7 @@ def actors_scd_point_lookup(spark: SparkSession, source_dir: str,
         F.col("quality_class").alias("prior_class"),
         F.col("is_active").alias("prior_active"),
     )
-    c = credits(spark, source_dir).select("actorid", "filmid", "year")
+    c = credits(spark, source_dir, by_actor=False).select("actorid", "filmid", "year")
     c = c.withColumn("__year", F.col("year") - F.lit(1))
     out = c.join(by_year, ["actorid", "__year"], "left")
     return out.select("actorid", "filmid", "year", "prior_class", "prior_active")

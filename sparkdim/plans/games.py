@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkdim.functions.expressions import contains_flag, parse_minutes
-from sparkdim.operators.facts import build_fact, dedupe_copies, enrich
+from sparkdim.operators.facts import build_fact, dedupe_copies, enrich, trailing_mean
 from sparkdim.plans.common import Warehouse
 from sparkdim.sources.raw import read_raw
 from sparkdim.sources.schemas import MEASURES
@@ -242,15 +242,21 @@ def top_scorers_per_season(spark: SparkSession, source_dir: str, k: int = 10) ->
 
 
 def player_rolling_points(spark: SparkSession, source_dir: str, games_back: int = 5) -> DataFrame:
-    """Mean points over each player's last ``games_back`` games played, at every game."""
+    """Mean points over each player's last ``games_back`` games played, at every game.
+
+    Games are ordered by date, game and team; the mean is computed without
+    putting one player's whole career in one task (see ``trailing_mean``).
+    """
     f = fact(spark, source_dir).where(F.col("m_pts").isNotNull())
-    w = (Window.partitionBy("dim_player_id").orderBy("dim_game_date", "game_id", "dim_team_id")
-         .rowsBetween(-(games_back - 1), Window.currentRow))
-    return f.select("game_id", F.col("dim_team_id").alias("team_id"),
-                    F.col("dim_player_id").alias("player_id"),
-                    F.col("dim_game_date").alias("game_date"), F.col("m_pts").alias("pts"),
-                    F.avg(F.col("m_pts").cast("double")).over(w).alias("rolling_avg_pts"),
-                    F.count("m_pts").over(w).cast("int").alias("n_games"))
+    f = f.select("game_id", F.col("dim_team_id").alias("team_id"),
+                 F.col("dim_player_id").alias("player_id"),
+                 F.col("dim_game_date").alias("game_date"), F.col("m_pts").alias("pts"))
+    month = F.year("game_date") * F.lit(12) + F.month("game_date")
+    out = trailing_mean(f, "player_id", ["game_date", "game_id", "team_id"], month, "pts",
+                        games_back, keep=["game_id", "team_id", "player_id", "game_date", "pts"])
+    return out.select("game_id", "team_id", "player_id", "game_date", "pts",
+                      F.col("rolling_mean").alias("rolling_avg_pts"),
+                      F.col("n_rows").alias("n_games"))
 
 
 def points_quantiles_approx(spark: SparkSession, source_dir: str,

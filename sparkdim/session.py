@@ -17,26 +17,28 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
+    return current.get() if current.isDefined() else None
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder named by the session, or None."""
     value = spark.conf.get(CHECKPOINT_CONF, None)
-    if value:
-        return value
-    jsc = spark.sparkContext._jsc
-    current = jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
-    return None
+    return value or _context_checkpoint_dir(spark)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating one only if unset."""
-    current = checkpoint_dir(spark)
-    if current is None:
-        current = tempfile.mkdtemp(prefix="sparkdim-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+    """Return the session's checkpoint folder, giving it a fresh one only if unset.
+
+    A folder named by ``spark.checkpoint.dir`` is used as it is.  Without
+    one, the SparkContext gets a new local folder once (the setting itself
+    cannot change on a running session); later calls find that folder.
+    """
+    named = spark.conf.get(CHECKPOINT_CONF, None)
+    if _context_checkpoint_dir(spark) is None:
+        spark.sparkContext.setCheckpointDir(named or tempfile.mkdtemp(prefix="sparkdim-ckpt-"))
+    return named or _context_checkpoint_dir(spark)
 
 
 def run_folder(spark: SparkSession, name: str, root: str | None = None) -> str:
