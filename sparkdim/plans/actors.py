@@ -180,15 +180,16 @@ def actors_snapshot_read(spark: SparkSession, source_dir: str,
 
 
 def actors_first_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The first credited year and its number of distinct credits."""
-    read_raw(spark, source_dir, "actor_films").createOrReplaceTempView("__actor_films")
-    return spark.sql("""
-        SELECT CAST(year AS INT) AS first_year,
-               COUNT(DISTINCT actorid, filmid) AS n_credits
-        FROM __actor_films
-        WHERE year = (SELECT MIN(year) FROM __actor_films)
-        GROUP BY year
-    """)
+    """The first credited year and its number of distinct credits.
+
+    The smallest year is a scalar subquery, evaluated once before the scan
+    that counts that year's credits.
+    """
+    raw = read_raw(spark, source_dir, "actor_films")
+    first = raw.select(F.min("year")).scalar()
+    year_rows = raw.where(F.col("year") == first)
+    return year_rows.groupBy(F.col("year").cast("int").alias("first_year")).agg(
+        F.count_distinct("actorid", "filmid").alias("n_credits"))
 
 
 def snapshots_for(spark: SparkSession, source_dir: str, actors_table: str | None) -> DataFrame:

@@ -253,11 +253,9 @@ def top_hosts_approx(spark: SparkSession, source_dir: str, share: float = 0.01)
     ev = hits(spark, source_dir).where(day_range("event_time", MONTH_START, MONTH_END))
     counts = ev.where(F.col("host").isNotNull()).groupBy("host").agg(
         F.count(F.lit(1)).alias("hits"))
-    counts.createOrReplaceTempView("__host_hits")
-    return spark.sql(f"""
-        SELECT host, CAST(hits AS DOUBLE) AS approx_hits FROM __host_hits
-        WHERE hits >= {share} * (SELECT SUM(hits) FROM __host_hits)
-    """)
+    total = counts.select(F.sum("hits")).scalar()
+    return counts.where(F.col("hits") >= F.lit(share) * total).select(
+        "host", F.col("hits").cast("double").alias("approx_hits"))
 
 
 # ---------------------------------------------------------------- users
