@@ -31,6 +31,13 @@ def to_vertices(df: DataFrame, identifier: Column, vtype: str,
                      json_object(properties).alias("properties"))
 
 
+def aggregate_vertices(df: DataFrame, identifier: str, vtype: str,
+                       aggs: dict[str, Column]) -> DataFrame:
+    """One vertex per ``identifier`` group, its properties the given aggregates."""
+    agg = df.groupBy(identifier).agg(*[e.alias(n) for n, e in aggs.items()])
+    return to_vertices(agg, F.col(identifier), vtype, {n: F.col(n) for n in aggs})
+
+
 def to_edges(df: DataFrame, subject: Column, subject_type: str, obj: Column, object_type: str,
              edge_type: Column | str, properties: dict[str, Column]) -> DataFrame:
     """One edge per row with a JSON property bag."""
@@ -81,6 +88,19 @@ def neighbors(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return edges.join(v, ["subject_identifier", "subject_type"], "inner")
 
 
+def aggregate_edges(vertices: DataFrame, edges: DataFrame, by: str, prop: str, dtype: str,
+                    agg=F.max) -> DataFrame:
+    """Aggregate an edge property per value of a subject-vertex property.
+
+    Edges are joined to their subject vertex; vertices sharing the ``by``
+    value merge.  Edges without the property contribute NULL.
+    """
+    n = neighbors(vertices, edges)
+    key = F.get_json_object("vertex_properties", f"$.{by}").alias(by)
+    value = F.get_json_object("properties", f"$.{prop}").cast(dtype)
+    return n.groupBy(key).agg(agg(value).alias(f"{agg.__name__}_{prop}"))
+
+
 def key_violations(df: DataFrame, keys: Sequence[str], domains: dict[str, list[str]]) -> DataFrame:
     """Rows breaking a unique key or an enum domain; empty when the table is valid."""
     dup = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)

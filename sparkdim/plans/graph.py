@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkdim.operators.facts import dedupe_copies, dedupe_first
-from sparkdim.operators.graph import (EDGE_KEY, EDGE_TYPES, VERTEX_KEY, VERTEX_TYPES, bfs_hops,
+from sparkdim.operators.graph import (EDGE_KEY, EDGE_TYPES, VERTEX_KEY, VERTEX_TYPES,
+                                      aggregate_edges, aggregate_vertices, bfs_hops,
                                       connected_components, cooccurrence_pairs, key_violations,
                                       neighbors, pagerank, to_edges, to_vertices)
 from sparkdim.plans.common import Warehouse
@@ -43,15 +44,11 @@ def game_vertices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def player_vertices(spark: SparkSession, source_dir: str) -> DataFrame:
     """One vertex per player over raw box-score rows, repeated rows counted."""
-    d = _details(spark, source_dir)
-    agg = d.groupBy("player_id").agg(
-        F.max("player_name").alias("player_name"),
-        F.count(F.lit(1)).alias("number_of_games"),
-        F.sum("pts").cast("bigint").alias("total_points"),
-        F.sort_array(F.collect_set("team_id")).alias("teams"))
-    return to_vertices(agg, F.col("player_id"), "player", {
-        "player_name": F.col("player_name"), "number_of_games": F.col("number_of_games"),
-        "total_points": F.col("total_points"), "teams": F.col("teams")})
+    return aggregate_vertices(_details(spark, source_dir), "player_id", "player", {
+        "player_name": F.max("player_name"),
+        "number_of_games": F.count(F.lit(1)),
+        "total_points": F.sum("pts").cast("bigint"),
+        "teams": F.sort_array(F.collect_set("team_id"))})
 
 
 def team_vertices(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,9 +183,8 @@ def graph_neighbors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def graph_max_points_per_player(spark: SparkSession, source_dir: str) -> DataFrame:
     """Highest single-game points per player name over plays_in edges, highest first."""
-    n = neighbors(player_vertices(spark, source_dir), plays_in_edges(spark, source_dir))
-    out = n.groupBy(F.get_json_object("vertex_properties", "$.player_name").alias("player_name")) \
-           .agg(F.max(_prop("pts", "int")).alias("max_pts"))
+    out = aggregate_edges(player_vertices(spark, source_dir), plays_in_edges(spark, source_dir),
+                          "player_name", "pts", "int", F.max)
     return out.orderBy(F.col("max_pts").desc_nulls_first(), F.col("player_name").asc_nulls_last())
 
 
