@@ -16,8 +16,8 @@ from sparkdim.operators.facts import build_fact, dedupe_copies, enrich, trailing
 from sparkdim.plans.common import Warehouse
 from sparkdim.sources.raw import read_raw
 from sparkdim.sources.schemas import MEASURES
-from sparkdim.sources.store import (read_table, replace_table, table_exists, upsert,
-                                    write_partitions)
+from sparkdim.sources.store import (read_table, recover_partitions, replace_partitions,
+                                    replace_table, table_exists, upsert, write_partitions)
 
 FACT_KEYS = ["game_id", "dim_team_id", "dim_player_id"]
 DETAIL_KEYS = ["game_id", "team_id", "player_id"]
@@ -88,6 +88,7 @@ def merge_fact(spark: SparkSession, path: str, updates: DataFrame) -> None:
     The touched seasons are the distinct seasons of the update (one value per
     partition), so only those folders are read, merged and replaced.
     """
+    recover_partitions(spark, path, "dim_season")
     if not table_exists(spark, path):
         write_partitions(updates, path, "dim_season")
         return
@@ -95,7 +96,8 @@ def merge_fact(spark: SparkSession, path: str, updates: DataFrame) -> None:
     if not seasons:
         return
     target = read_fact(spark, path).where(F.col("dim_season").isin(seasons))
-    write_partitions(upsert(target, updates.select(*FACT_COLUMNS), FACT_KEYS), path, "dim_season")
+    merged = upsert(target, updates.select(*FACT_COLUMNS), FACT_KEYS)
+    replace_partitions(spark, merged, path, "dim_season")
 
 
 def fact_game_details_merge(spark: SparkSession, source_dir: str,

@@ -18,8 +18,8 @@ from sparkdim.operators.activity import (active_counts, cohort_retention, dateli
                                          metric_arrays_step, sessionize)
 from sparkdim.plans.common import Warehouse
 from sparkdim.sources.raw import read_raw
-from sparkdim.sources.store import (ProgressLog, read_partition, read_table, replace_table,
-                                    write_partitions)
+from sparkdim.sources.store import (ProgressLog, read_partition, read_table, recover_partitions,
+                                    replace_partitions, replace_table, write_partitions)
 
 MONTH_START = dt.date(2023, 1, 1)
 MONTH_END = dt.date(2023, 1, 31)
@@ -210,6 +210,7 @@ def host_reduced_step(spark: SparkSession, source_dir: str, path: str, day: dt.d
     months are untouched.
     """
     month = day.replace(day=1)
+    recover_partitions(spark, path, "month")
     if day == month:
         prev = spark.createDataFrame([], "month date, host string, hit_array array<bigint>, "
                                          "unique_visitors array<bigint>")
@@ -219,9 +220,7 @@ def host_reduced_step(spark: SparkSession, source_dir: str, path: str, day: dt.d
     today = host_day_metrics(ev).select("host", F.col("hits").alias("hit_array"),
                                         F.col("visitors").alias("unique_visitors"))
     merged = metric_arrays_step(prev, today, ["host"], day, HOST_METRICS)
-    # Dynamic overwrite stages the new files and swaps the month's folder
-    # only when the job commits, after every read of the old files is done.
-    write_partitions(merged, path, "month")
+    replace_partitions(spark, merged, path, "month")
 
 
 def host_activity_reduced_step(spark: SparkSession, source_dir: str,

@@ -9,6 +9,7 @@ rerun of one period is idempotent and never touches its neighbours.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,3 +121,48 @@ class ProgressLog:
             return []
         return sorted(s.getPath().getName()[len("done-"):] for s in self._fs.listStatus(hpath)
                       if s.getPath().getName().startswith("done-"))
+
+
+def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
+                       partition_by: list[str] | str) -> None:
+    """Replace partitions of ``path`` with ``df`` when ``df`` was read from them.
+
+    Overwriting a partition deletes the old folder and then moves the new
+    files in; a crash between the two would lose the partition, and with it
+    the rows the next attempt needs to read.  So the new rows are first
+    written completely to a staging folder and recorded as pending, then
+    copied over the partitions, then recorded as applied.  Any pending stage
+    left by an interrupted run is applied again before new work starts
+    (see :func:`recover_partitions`).
+    """
+    recover_partitions(spark, path, partition_by)
+    stage_id = uuid.uuid4().hex
+    stage = os.path.join(path + "_staging", stage_id)
+    df.write.mode("errorifexists").parquet(stage)
+    log = ProgressLog(spark, path + "_staging_log")
+    log.mark_done(f"staged-{stage_id}")
+    _apply_stage(spark, stage, path, partition_by)
+    log.mark_done(f"applied-{stage_id}")
+    _delete(spark, stage)  # made above, in this same call
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def recover_partitions(spark: SparkSession, path: str, partition_by: list[str] | str) -> None:
+    """Apply any staged replacement of ``path`` that an interrupted run left pending."""
+    log = ProgressLog(spark, path + "_staging_log")
+    done = set(log.done())
+    for entry in sorted(done):
+        if entry.startswith("staged-"):
+            stage_id = entry[len("staged-"):]
+            if f"applied-{stage_id}" not in done:
+                _apply_stage(spark, os.path.join(path + "_staging", stage_id), path, partition_by)
+                log.mark_done(f"applied-{stage_id}")
+
+
+def _apply_stage(spark: SparkSession, stage: str, path: str, partition_by) -> None:
+    write_partitions(spark.read.parquet(stage), path, partition_by)

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from sparkdim.operators.activity import day_range, sessionize
 from sparkdim.plans.common import Warehouse
 from sparkdim.sources.raw import read_raw_stream
-from sparkdim.sources.store import read_table, table_exists, upsert, write_partitions
+from sparkdim.sources.store import (read_table, recover_partitions, replace_partitions,
+                                    table_exists, upsert, write_partitions)
 
 MONTH_START = dt.date(2023, 1, 1)
 MONTH_END = dt.date(2023, 1, 31)
@@ -59,6 +60,7 @@ def run_host_hits_stream(spark: SparkSession, stream: DataFrame, path: str,
                 F.size(F.collect_set("user_id")).cast("bigint").alias("visitors")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        recover_partitions(spark, path, "event_date")
         days = _touched(batch, "event_date")
         if not days:
             return
@@ -68,7 +70,7 @@ def run_host_hits_stream(spark: SparkSession, stream: DataFrame, path: str,
             merged = upsert(stored, batch, ["host", "event_date"])
         else:
             merged = batch
-        write_partitions(merged, path, "event_date")
+        replace_partitions(spark, merged, path, "event_date")
 
     _run(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
@@ -96,6 +98,7 @@ def run_host_cumulated_stream(spark: SparkSession, stream: DataFrame, path: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("host", F.sort_array("dates").alias("host_activity_datelist"))
         rows = rows.withColumn("__bucket", F.abs(F.hash("host")) % F.lit(64))
+        recover_partitions(spark, path, "__bucket")
         buckets = _touched(rows, "__bucket")
         if not buckets:
             return
@@ -103,7 +106,7 @@ def run_host_cumulated_stream(spark: SparkSession, stream: DataFrame, path: str,
             stored = read_table(spark, path).where(F.col("__bucket").isin(buckets))
             stored = stored.select("host", "host_activity_datelist", "__bucket")
             rows = upsert(stored, rows, ["host"])
-        write_partitions(rows, path, "__bucket")
+        replace_partitions(spark, rows, path, "__bucket")
 
     _run(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
@@ -137,6 +140,7 @@ def run_host_reduced_stream(spark: SparkSession, stream: DataFrame, path: str,
         upd = batch.groupBy("host").agg(
             F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("day"), F.col("hits")))).alias("__h"),
             F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("day"), F.col("visitors")))).alias("__v"))
+        recover_partitions(spark, path, "month")
         if table_exists(spark, path):
             stored = read_table(spark, path).select(F.col("month").cast("date"), "host",
                                                    "hit_array", "unique_visitors")
@@ -154,9 +158,7 @@ def run_host_reduced_stream(spark: SparkSession, stream: DataFrame, path: str,
         out = j.select(F.lit(MONTH_START).alias("month"), "host",
                        merged("hit_array", "__h").alias("hit_array"),
                        merged("unique_visitors", "__v").alias("unique_visitors"))
-        # Dynamic overwrite swaps the month folder only at commit, after the
-        # stored rows have been read.
-        write_partitions(out, path, "month")
+        replace_partitions(spark, out, path, "month")
 
     _run(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 

@@ -132,3 +132,27 @@ def test_fact_merge_twice_equals_full_load(spark, small, scratch_dir):
     got = games.fact_game_details_merge(spark, small, warehouse=scratch_dir + "/wh")
     want = games.fact(spark, small).select(*got.columns)
     assert sorted(map(repr, rows_of_spark(got))) == sorted(map(repr, rows_of_spark(want)))
+
+
+def test_interrupted_partition_replace_is_recovered(spark, scratch_dir):
+    from sparkdim.sources import store
+    path = os.path.join(scratch_dir, "t")
+    base = spark.createDataFrame([(1, "a", 1), (2, "b", 1), (3, "c", 2)], "k int, v string, p int")
+    store.write_partitions(base, path, "p")
+    # Stage a replacement of partition p=1 and stop before applying it, as a crash would.
+    stage_id = "interrupted"
+    new_rows = spark.createDataFrame([(1, "A", 1)], "k int, v string, p int")
+    new_rows.write.parquet(os.path.join(path + "_staging", stage_id))
+    store.ProgressLog(spark, path + "_staging_log").mark_done(f"staged-{stage_id}")
+    store.recover_partitions(spark, path, "p")
+    got = sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v", "p").collect())
+    assert got == [(1, "A", 1), (3, "c", 2)]
+    # A normal replace applies at once and leaves no pending stage behind.
+    store.replace_partitions(spark, spark.createDataFrame([(4, "d", 2)], "k int, v string, p int"),
+                             path, "p")
+    got = sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v", "p").collect())
+    assert got == [(1, "A", 1), (4, "d", 2)]
+    log = store.ProgressLog(spark, path + "_staging_log").done()
+    staged = {e[len("staged-"):] for e in log if e.startswith("staged-")}
+    applied = {e[len("applied-"):] for e in log if e.startswith("applied-")}
+    assert staged == applied
