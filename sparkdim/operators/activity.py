@@ -263,3 +263,27 @@ def sessionize(hits: DataFrame, user: str, ts: str, gap_minutes: int = 30,
     start = F.coalesce(F.max(F.when(F.col("__gap_start"), F.col(ts))).over(running),
                        F.col("__entry_start"))
     return j.withColumn("session_start", start).drop("__b", "__gap_start", "__entry_start")
+
+
+def array_period_sums(df: DataFrame, arrays: dict[str, str], period_days: int,
+                      month: str) -> DataFrame:
+    """Sum per-day metric arrays over consecutive periods of ``period_days`` days.
+
+    ``arrays`` maps each array column to the name of its sum.  Works on each
+    row alone (no shuffle): period ``w`` covers elements
+    ``w * period_days + 1`` onwards.  Returns the other columns, plus
+    ``period_start`` and one sum per array, one row per period the arrays reach.
+    """
+    first = next(iter(arrays))
+    n_periods = F.ceil(F.size(first) / F.lit(period_days)).cast("int")
+
+    def total(col: str, w: Column) -> Column:
+        part = F.slice(col, w * F.lit(period_days) + F.lit(1), F.lit(period_days))
+        return F.aggregate(part, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+
+    sums = F.transform(
+        F.sequence(F.lit(0), n_periods - F.lit(1)),
+        lambda w: F.struct(F.date_add(F.col(month), w * F.lit(period_days)).alias("period_start"),
+                           *[total(col, w).alias(name) for col, name in arrays.items()]))
+    keep = [c for c in df.columns if c not in arrays]
+    return df.select(*keep, F.inline(sums))

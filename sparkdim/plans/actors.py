@@ -330,3 +330,20 @@ def actors_scd_point_lookup(spark: SparkSession, source_dir: str,
     c = c.withColumn("__year", F.col("year") - F.lit(1))
     out = c.join(by_year, ["actorid", "__year"], "left")
     return out.select("actorid", "filmid", "year", "prior_class", "prior_active")
+
+
+def actor_career_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per actor: career span, films, active years, votes and mean rating.
+
+    A compact actor dimension from the distinct credits; the mean rating is
+    over credits with a rating, in double precision.
+    """
+    c = credits(spark, source_dir, by_actor=False)
+    return c.groupBy("actorid").agg(
+        F.max("actor").alias("actor"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count(F.lit(1)).alias("n_films"),
+        F.count_distinct("year").alias("active_years"),
+        F.sum("votes").cast("bigint").alias("total_votes"),
+        F.avg(F.col("rating").cast("double")).alias("mean_rating"))

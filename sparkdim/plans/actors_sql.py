@@ -120,3 +120,11 @@ FROM c LEFT JOIN h ON h.actorid = c.actorid AND c.year - 1 BETWEEN h.start_date
 """
 
 ACTORS_BACKFILL_RESTART = ACTORS_SNAPSHOTS
+
+ACTOR_CAREER_SUMMARY = """
+WITH c AS (SELECT DISTINCT ON (actorid, filmid) * FROM actor_films)
+SELECT actorid, max(actor) AS actor, min(year) AS first_year, max(year) AS last_year,
+       CAST(count(*) AS BIGINT) AS n_films, CAST(count(DISTINCT year) AS BIGINT) AS active_years,
+       CAST(sum(votes) AS BIGINT) AS total_votes, avg(CAST(rating AS DOUBLE)) AS mean_rating
+FROM c GROUP BY actorid
+"""

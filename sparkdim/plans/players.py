@@ -220,3 +220,12 @@ def player_history_unnest(spark: SparkSession, source_dir: str, season: int = 20
     """One snapshot's season history back as flat season rows."""
     snap = _players_table(spark, source_dir, players_table).where(F.col("current_season") == F.lit(season))
     return unnest_history(snap, ["player_name"], "season_stats")
+
+
+def players_class_counts(spark: SparkSession, source_dir: str,
+                         players_table: str | None = None) -> DataFrame:
+    """Players per season and scoring class, and how many of them played that season."""
+    snaps = _players_table(spark, source_dir, players_table)
+    return snaps.groupBy("current_season", "scoring_class").agg(
+        F.count(F.lit(1)).alias("n_players"),
+        F.count(F.when(F.col("is_active"), 1)).alias("n_active"))

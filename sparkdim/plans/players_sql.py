@@ -88,3 +88,9 @@ PLAYER_HISTORY_UNNEST = """
 SELECT DISTINCT player_name, season, gp, pts, reb, ast FROM player_seasons
 WHERE season <= 2001 AND season >= 1996
 """
+
+PLAYERS_CLASS_COUNTS = f"""
+SELECT current_season, scoring_class, CAST(count(*) AS BIGINT) AS n_players,
+       CAST(count(*) FILTER (WHERE is_active) AS BIGINT) AS n_active
+FROM ({PLAYERS_SNAPSHOTS}) GROUP BY ALL
+"""

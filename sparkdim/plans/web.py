@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkdim.operators.activity import (active_counts, cohort_retention, datelist_bitmap,
+from sparkdim.operators.activity import (active_counts, array_period_sums, cohort_retention, datelist_bitmap,
                                          datelist_snapshots, datelist_step, daily_activity,
                                          day_range, longest_streaks, metric_arrays_month,
                                          metric_arrays_step, sessionize)
@@ -234,6 +234,24 @@ def host_activity_reduced_step(spark: SparkSession, source_dir: str,
     return read_month_arrays(spark, path)
 
 
+def host_activity_weekly(spark: SparkSession, source_dir: str,
+                         warehouse: str | None = None) -> DataFrame:
+    """Weekly hits and visitor-days per host, read from the stored monthly arrays.
+
+    The reduced fact answers period rollups from one short row per host,
+    without scanning the hits again: week w holds days 7w+1 to 7w+7 of the
+    month (the fifth week of January is days 29-31).  Visitor-days add each
+    day's distinct visitors; distinct visitors over a week are not additive.
+    """
+    wh = Warehouse(spark, "host_activity_weekly", warehouse)
+    write_partitions(_month_arrays(spark, source_dir, MONTH_END), wh.path("host_activity_reduced"),
+                     "month")
+    stored = read_month_arrays(spark, wh.path("host_activity_reduced"))
+    weeks = array_period_sums(stored, {"hit_array": "hits", "unique_visitors": "visitor_days"},
+                              7, "month")
+    return weeks.select("host", F.col("period_start").alias("week_start"), "hits", "visitor_days")
+
+
 def host_monthly_visitors_approx(spark: SparkSession, source_dir: str,
                                  rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct visitors per host over January 2023."""

@@ -169,3 +169,17 @@ SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end
        CAST(count(*) AS BIGINT) AS hits, CAST(count(DISTINCT host) AS BIGINT) AS hosts
 FROM s GROUP BY user_id, sid
 """
+
+HOST_ACTIVITY_WEEKLY = f"""
+WITH daily AS (
+    SELECT host, CAST(event_time AS DATE) AS d, count(*) AS hits, count(DISTINCT user_id) AS visitors
+    FROM web_events WHERE host IS NOT NULL AND {JAN} GROUP BY ALL
+), weeks AS (SELECT CAST(range AS INTEGER) AS w FROM range(0, 5)),
+hosts AS (SELECT DISTINCT host FROM daily)
+SELECT h.host, DATE '2023-01-01' + 7 * weeks.w AS week_start,
+       CAST(coalesce(sum(daily.hits), 0) AS BIGINT) AS hits,
+       CAST(coalesce(sum(daily.visitors), 0) AS BIGINT) AS visitor_days
+FROM hosts h CROSS JOIN weeks
+LEFT JOIN daily ON daily.host = h.host AND (daily.d - DATE '2023-01-01') // 7 = weeks.w
+GROUP BY h.host, weeks.w
+"""
