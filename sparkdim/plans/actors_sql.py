@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the actor jobs, used by the tests.
+"""SQL (DuckDB dialect) stating what the actor jobs return, used by the tests.
 
 Each constant states what a job returns by a different method from the
 Spark code: snapshots come from a range join of a calendar against each

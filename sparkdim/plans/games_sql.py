@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the basketball jobs, used by the tests."""
+"""SQL (DuckDB dialect) stating what the basketball jobs return, used by the tests."""
 
 FACT_ROWS = """
 WITH d AS (SELECT DISTINCT ON (game_id, team_id, player_id) * FROM game_details),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the property-graph jobs, used by the tests.
+"""SQL (DuckDB dialect) stating what the property-graph jobs return, used by the tests.
 
 Components and hop counts use recursive CTEs over the shared-game links, a
 different method from the iterative label propagation of the Spark jobs.

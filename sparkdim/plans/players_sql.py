@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the player jobs, used by the tests.
+"""SQL (DuckDB dialect) stating what the player jobs return, used by the tests.
 
 Snapshots come from a range join of a season calendar against each
 player's seasons; carried attributes from a correlated latest-non-NULL

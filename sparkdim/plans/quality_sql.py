@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality report, used by the tests."""
+"""SQL (DuckDB dialect) stating what the data-quality report returns, used by the tests."""
 
 
 def _report(table: str, keys: list[str], domain: str) -> str:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the web activity jobs, used by the tests.
+"""SQL (DuckDB dialect) stating what the web activity jobs return, used by the tests.
 
 Snapshots use a calendar joined to each key's active days; rolling counts
 use a self-join over date ranges with COUNT(DISTINCT); sessions use LAG

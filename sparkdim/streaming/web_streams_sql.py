@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stream jobs: their final stored
+"""SQL (DuckDB dialect) stating what the stream jobs store: their final
 results equal these batch queries over the whole table."""
 
 from sparkdim.plans.web_sql import (HOST_ACTIVITY_REDUCED_MONTH, HOST_CUMULATED_BACKFILL,

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job with an SQL statement of its result returns the same rows as DuckDB does."""
 
 import importlib
 import inspect
@@ -43,7 +43,7 @@ def connection(folder):
 
 
 @pytest.mark.parametrize("job,sql,small", cases())
-def test_matches_reference_sql(spark, job, sql, small):
+def test_matches_sql_statement(spark, job, sql, small):
     folder = os.path.join(data_root(), "sf0.001" if small else "sf0.01")
     assert_same_rows(job(spark, folder), connection(folder), sql)
 
