@@ -287,3 +287,44 @@ def array_period_sums(df: DataFrame, arrays: dict[str, str], period_days: int,
                            *[total(col, w).alias(name) for col, name in arrays.items()]))
     keep = [c for c in df.columns if c not in arrays]
     return df.select(*keep, F.inline(sums))
+
+
+def sessions(hits: DataFrame, user: str, ts: str, group_distinct: str, gap_minutes: int = 30,
+             bucket_minutes: int = 60, distinct: bool = False) -> DataFrame:
+    """One row per session: a gap over ``gap_minutes`` between hits starts a session.
+
+    Returns ``user``, ``session_start``, ``session_end``, ``hits`` and the
+    number of distinct non-NULL ``group_distinct`` values (hosts, say).
+
+    Hits are cut into (user, time bucket) partitions and reduced there to
+    local sessions (one shuffle, one scan); local sessions are then linked
+    across buckets by a window per user over that small table (a few rows
+    per user and bucket at most), so a user holding a large share of all
+    hits is spread over many tasks and nothing joins back to the hits.
+    With ``distinct``, exact repeated hits count once.
+    """
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    minute_of_day = F.hour(ts) * F.lit(60) + F.minute(ts)
+    per_day = 1440 // bucket_minutes
+    h = hits.where(F.col(user).isNotNull() & F.col(ts).isNotNull())
+    h = h.withColumn("__b", F.datediff(F.to_date(ts), F.lit(dt.date(1970, 1, 1))).cast("bigint")
+                     * F.lit(per_day) + F.floor(minute_of_day / F.lit(bucket_minutes)))
+    h = h.repartition(user, "__b")
+    if distinct:
+        h = h.distinct()
+    w_in = Window.partitionBy(user, "__b").orderBy(ts)
+    starts = F.coalesce((F.col(ts) > F.lag(ts).over(w_in) + gap).cast("int"), F.lit(1))
+    h = h.withColumn("__local", F.sum(starts).over(
+        w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    local = h.groupBy(user, "__b", "__local").agg(
+        F.min(ts).alias("__first"), F.max(ts).alias("__last"),
+        F.count(F.lit(1)).alias("__n"), F.collect_set(group_distinct).alias("__set"))
+    w_u = Window.partitionBy(user).orderBy("__first", "__b")
+    new = F.coalesce((F.col("__first") > F.lag("__last").over(w_u) + gap).cast("int"), F.lit(1))
+    local = local.withColumn("__session", F.sum(new).over(
+        w_u.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    out = local.groupBy(user, "__session").agg(
+        F.min("__first").alias("session_start"), F.max("__last").alias("session_end"),
+        F.sum("__n").alias("hits"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("__set")))).cast("bigint").alias("__k"))
+    return out.select(user, "session_start", "session_end", "hits", F.col("__k").alias("n_distinct"))

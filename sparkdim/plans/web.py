@@ -12,10 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkdim.operators.activity import (active_counts, array_period_sums, cohort_retention, datelist_bitmap,
-                                         datelist_snapshots, datelist_step, daily_activity,
-                                         day_range, longest_streaks, metric_arrays_month,
-                                         metric_arrays_step, sessionize)
+from sparkdim.operators.activity import (active_counts, array_period_sums, cohort_retention,
+                                         datelist_bitmap, datelist_snapshots, datelist_step,
+                                         daily_activity, day_range, longest_streaks,
+                                         metric_arrays_month, metric_arrays_step, sessions)
 from sparkdim.plans.common import Warehouse
 from sparkdim.sources.raw import read_raw
 from sparkdim.sources.store import (ProgressLog, read_partition, read_table, recover_partitions,
@@ -25,6 +25,7 @@ MONTH_START = dt.date(2023, 1, 1)
 MONTH_END = dt.date(2023, 1, 31)
 USER_DEVICE_KEYS = ["user_id", "browser_type"]
 HOST_METRICS = ["hit_array", "unique_visitors"]
+WEB_COLUMNS = ["url", "referrer", "user_id", "device_id", "host", "event_time"]
 
 
 def hits(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -323,18 +324,13 @@ def user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sessions_of(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """One row per session of distinct hits with a known user."""
-    s = sessionize(events.where(F.col("user_id").isNotNull()), "user_id", "event_time",
-                   gap_minutes, distinct=True)
-    return s.groupBy("user_id", "session_start").agg(
-        F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("hits"),
-        F.count_distinct("host").alias("hosts"))
+    s = sessions(events.select(*WEB_COLUMNS), "user_id", "event_time", "host", gap_minutes,
+                 distinct=True)
+    return s.withColumnRenamed("n_distinct", "hosts")
 
 
 # ---------------------------------------------------------------- raw hits
 
-WEB_COLUMNS = ["url", "referrer", "user_id", "device_id", "host", "event_time"]
-
 
 def web_events_validate(spark: SparkSession, source_dir: str,
                         warehouse: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkdim.operators.activity import day_range, sessionize
+from sparkdim.operators.activity import day_range, sessions
 from sparkdim.plans.common import Warehouse
 from sparkdim.sources.raw import read_raw_stream
 from sparkdim.sources.store import (read_table, recover_partitions, replace_partitions,
@@ -234,12 +234,11 @@ def run_sessions_stream(spark: SparkSession, stream: DataFrame, hits_path: str,
         if not buckets:
             return
         stored = read_table(spark, hits_path).where(F.col("__bucket").isin(buckets))
-        s = sessionize(stored.select(*WEB_COLUMNS, "__bucket"), "user_id", "event_time",
-                       gap_minutes, distinct=True)
-        sessions = s.groupBy("__bucket", "user_id", "session_start").agg(
-            F.max("event_time").alias("session_end"), F.count(F.lit(1)).alias("hits"),
-            F.count_distinct("host").alias("hosts"))
-        write_partitions(sessions, sessions_path, "__bucket")
+        found = sessions(stored.select(*WEB_COLUMNS), "user_id", "event_time", "host",
+                         gap_minutes, distinct=True)
+        found = found.withColumnRenamed("n_distinct", "hosts").withColumn(
+            "__bucket", F.abs(F.hash("user_id")) % F.lit(SESSION_BUCKETS))
+        write_partitions(found, sessions_path, "__bucket")
 
     _run(stream.writeStream.foreachBatch(write), checkpoint)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import write_source
 from sparkdim.operators.activity import (active_counts, cohort_retention, datelist_bitmap,
-                                         longest_streaks, sessionize)
+                                         longest_streaks, sessionize, sessions)
 from sparkdim.plans import web
 
 D = dt.date
@@ -138,3 +138,18 @@ def test_sessions_against_brute_force(spark):
             if i == 0 or t - times[i - 1] > dt.timedelta(minutes=30):
                 want.append((user, t))
     assert got == sorted(want)
+
+    summary = sorted((r.user_id, r.session_start, r.hits) for r in
+                     sessions(df, "user_id", "event_time", "host", 30, distinct=True).collect())
+    counted = []
+    for user in range(4):
+        times = sorted({(t, hst) for u, t, hst in rows if u == user})
+        start, n = None, 0
+        for i, (t, _) in enumerate(times):
+            if i == 0 or t - times[i - 1][0] > dt.timedelta(minutes=30):
+                if start is not None:
+                    counted.append((user, start, n))
+                start, n = t, 0
+            n += 1
+        counted.append((user, start, n))
+    assert summary == sorted(counted)
