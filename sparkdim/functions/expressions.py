@@ -43,7 +43,7 @@ def parse_minutes(text: Column) -> Column:
     parts = F.split(text, ":", -1)
     first = F.get(parts, 0)
     second = F.get(parts, 1)
-    digits = "^[0-9]+$"
+    digits = r"^[0-9]+\z"  # \z: end of text, so a trailing newline does not pass
     ok = first.rlike(digits) & (second.isNull() | second.rlike(digits))
     value = first.cast("double") + F.coalesce(second.cast("double"), F.lit(0.0)) / F.lit(60.0)
     return F.when(text.isNotNull() & ok, value.cast("float"))

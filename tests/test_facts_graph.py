@@ -49,7 +49,7 @@ def test_minutes_rule(spark):
     from pyspark.sql import functions as F
     from sparkdim.functions.expressions import parse_minutes
     cases = {"30:30": 30.5, "12": 12.0, "05:00": 5.0, "40:00:00": 40.0, "": None, "1:x": None,
-             " 5:00": None, ":30": None, "7:": None, None: None}
+             " 5:00": None, ":30": None, "7:": None, "12\n": None, "1２": None, None: None}
     df = spark.createDataFrame([(k,) for k in cases], "m string")
     got = {r.m: r.v for r in df.select("m", parse_minutes(F.col("m")).alias("v")).collect()}
     assert got == cases
