@@ -22,9 +22,11 @@ def day_range(ts: str, first: dt.date, last: dt.date) -> Column:
 
     Written as a half-open timestamp range so the scan can skip row groups.
     """
-    lo = dt.datetime.combine(first, dt.time())
-    hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
-    return (F.col(ts) >= F.lit(lo).cast("timestamp_ntz")) & (F.col(ts) < F.lit(hi).cast("timestamp_ntz"))
+    # Bounds are cast from text so they mean wall-clock midnights whatever the
+    # session time zone.
+    lo = F.lit(f"{first.isoformat()} 00:00:00").cast("timestamp_ntz")
+    hi = F.lit(f"{(last + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
+    return (F.col(ts) >= lo) & (F.col(ts) < hi)
 
 
 def daily_activity(events: DataFrame, keys: Sequence[str], ts: str = "event_time",

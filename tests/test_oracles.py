@@ -63,3 +63,17 @@ def test_matches_on_odd_tables(spark, job_name):
             assert_same_rows(getattr(mod, job_name)(spark, folder), connection(folder), sql)
             return
     raise AssertionError(job_name)
+
+
+@pytest.mark.parametrize("job_name", ["host_activity_reduced_month", "user_sessions",
+                                      "active_user_counts_daily"])
+def test_day_boundaries_do_not_depend_on_session_time_zone(spark, job_name):
+    from sparkdim.plans import web, web_sql
+    folder = os.path.join(data_root(), "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = getattr(web, job_name)(spark, folder)
+        assert_same_rows(df, connection(folder), getattr(web_sql, job_name.upper()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
