@@ -96,7 +96,8 @@ def test_home_win_model_beats_constant_on_held_out_games(spark, sf01):
     p = np.array([r.p_home_win for r in scored])
     y = np.array([r.home_team_wins for r in scored], dtype=float)
     assert ((p > 0) & (p < 1)).all()
-    train_rate = np.clip(y.mean(), 1e-3, 1 - 1e-3)
+    # The best constant forecast for these games is their own home-win rate.
+    base_rate = np.clip(y.mean(), 1e-3, 1 - 1e-3)
     logloss = -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
-    constant = -np.mean(y * np.log(train_rate) + (1 - y) * np.log(1 - train_rate))
+    constant = -np.mean(y * np.log(base_rate) + (1 - y) * np.log(1 - base_rate))
     assert logloss <= constant + 0.05
