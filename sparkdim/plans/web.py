@@ -76,17 +76,38 @@ def user_devices_cumulated_backfill(spark: SparkSession, source_dir: str,
         *USER_DEVICE_KEYS, "device_activity_datelist", "date")
 
 
-def user_devices_step(spark: SparkSession, source_dir: str, path: str, day: dt.date) -> None:
-    """Append the snapshot of ``day`` from the stored one of the day before."""
+def day_rollup(events: DataFrame) -> DataFrame:
+    """One day's hits reduced to (host, user_id, device_id) with their number of hits.
+
+    Every daily table can be rolled forward from this instead of the hits:
+    hosts and users are its keys, hits add up, and distinct visitors per
+    host are distinct user_id values among its rows.
+    """
+    return events.groupBy("host", "user_id", "device_id").agg(
+        F.count(F.lit(1)).alias("hits"))
+
+
+def user_devices_step(spark: SparkSession, source_dir: str, path: str, day: dt.date,
+                      day_hits: DataFrame | None = None) -> None:
+    """Append the snapshot of ``day`` from the stored one of the day before.
+
+    ``day_hits`` is the day's :func:`day_rollup`; without it the day's hits
+    are read.
+    """
     prev_day = day - dt.timedelta(days=1)
     if day == MONTH_START:
         prev = spark.createDataFrame([], "user_id bigint, browser_type string, "
                                          "device_activity_datelist array<date>")
     else:
         prev = read_partition(spark, path, "date", prev_day)
-    ev = hits(spark, source_dir).where(day_range("event_time", day, day))
-    today = daily_activity(ev, USER_DEVICE_KEYS, "event_time",
-                           lookup=browsers(spark, source_dir), on="device_id")
+    if day_hits is not None:
+        today = (day_hits.where(F.col("user_id").isNotNull() & F.col("device_id").isNotNull())
+                 .select("user_id", "device_id").join(browsers(spark, source_dir), "device_id")
+                 .select(*USER_DEVICE_KEYS))
+    else:
+        ev = hits(spark, source_dir).where(day_range("event_time", day, day))
+        today = daily_activity(ev, USER_DEVICE_KEYS, "event_time",
+                               lookup=browsers(spark, source_dir), on="device_id")
     step = datelist_step(prev, today, USER_DEVICE_KEYS, day, dates="device_activity_datelist")
     write_partitions(step, path, "date")
 
@@ -143,14 +164,20 @@ def host_cumulated_backfill(spark: SparkSession, source_dir: str,
         "host", "host_activity_datelist", "date")
 
 
-def host_step(spark: SparkSession, source_dir: str, path: str, day: dt.date) -> None:
-    """Append the host snapshot of ``day`` from the stored one of the day before."""
+def host_step(spark: SparkSession, source_dir: str, path: str, day: dt.date,
+              day_hits: DataFrame | None = None) -> None:
+    """Append the host snapshot of ``day`` from the stored one of the day before.
+
+    ``day_hits`` is the day's :func:`day_rollup`; without it the day's hits
+    are read.
+    """
     if day == MONTH_START:
         prev = spark.createDataFrame([], "host string, host_activity_datelist array<date>")
     else:
         prev = read_partition(spark, path, "date", day - dt.timedelta(days=1))
-    ev = hits(spark, source_dir).where(day_range("event_time", day, day))
-    today = ev.where(F.col("host").isNotNull()).select("host")
+    if day_hits is None:
+        day_hits = hits(spark, source_dir).where(day_range("event_time", day, day))
+    today = day_hits.where(F.col("host").isNotNull()).select("host")
     write_partitions(datelist_step(prev, today, ["host"], day, dates="host_activity_datelist"),
                      path, "date")
 
@@ -203,12 +230,14 @@ def host_activity_reduced_month(spark: SparkSession, source_dir: str,
     return read_month_arrays(spark, wh.path("host_activity_reduced"))
 
 
-def host_reduced_step(spark: SparkSession, source_dir: str, path: str, day: dt.date) -> None:
+def host_reduced_step(spark: SparkSession, source_dir: str, path: str, day: dt.date,
+                      day_hits: DataFrame | None = None) -> None:
     """Upsert one day's hits and visitors into the stored month, safe to rerun.
 
     The stored month is read, the day is written at its position for every
     host, and the whole month partition is written back; rows of other
-    months are untouched.
+    months are untouched.  ``day_hits`` is the day's :func:`day_rollup`;
+    without it the day's hits are read.
     """
     month = day.replace(day=1)
     recover_partitions(spark, path, "month")
@@ -217,9 +246,14 @@ def host_reduced_step(spark: SparkSession, source_dir: str, path: str, day: dt.d
                                          "unique_visitors array<bigint>")
     else:
         prev = read_partition(spark, path, "month", month).select("month", "host", *HOST_METRICS)
-    ev = hits(spark, source_dir).where(day_range("event_time", day, day))
-    today = host_day_metrics(ev).select("host", F.col("hits").alias("hit_array"),
-                                        F.col("visitors").alias("unique_visitors"))
+    if day_hits is not None:
+        today = day_hits.where(F.col("host").isNotNull()).groupBy("host").agg(
+            F.sum("hits").cast("bigint").alias("hit_array"),
+            F.count_distinct("user_id").alias("unique_visitors"))
+    else:
+        ev = hits(spark, source_dir).where(day_range("event_time", day, day))
+        today = host_day_metrics(ev).select("host", F.col("hits").alias("hit_array"),
+                                            F.col("visitors").alias("unique_visitors"))
     merged = metric_arrays_step(prev, today, ["host"], day, HOST_METRICS)
     replace_partitions(spark, merged, path, "month")
 
@@ -366,18 +400,24 @@ def run_activity_days(spark: SparkSession, source_dir: str, root: str,
                       stop_after: dt.date | None = None) -> None:
     """Apply the three daily steps for each day in order, resumably.
 
-    Each day reads only the stored tables of the day before and that day's
-    hits; a day is recorded as done after all three tables are stored, so a
-    restart resumes after the last done day and a repeated day changes
-    nothing.
+    Each day's hits are scanned once, into a stored (host, user, device)
+    rollup partition of that day, and all three tables roll forward from it
+    and from their own stored day before.  A day is recorded as done after
+    all three tables are stored, so a restart resumes after the last done day
+    and a repeated day changes nothing.
     """
     log = ProgressLog(spark, f"{root}/_progress")
+    rollups = f"{root}/hits_daily_rollup"
     day = first
     while day <= last:
         if not log.is_done(day.isoformat()):
-            host_step(spark, source_dir, f"{root}/host_cumulated", day)
-            user_devices_step(spark, source_dir, f"{root}/user_devices_cumulated", day)
-            host_reduced_step(spark, source_dir, f"{root}/host_activity_reduced", day)
+            ev = hits(spark, source_dir).where(day_range("event_time", day, day))
+            write_partitions(day_rollup(ev).withColumn("event_date", F.lit(day)), rollups,
+                             "event_date")
+            day_hits = read_partition(spark, rollups, "event_date", day).drop("event_date")
+            host_step(spark, source_dir, f"{root}/host_cumulated", day, day_hits)
+            user_devices_step(spark, source_dir, f"{root}/user_devices_cumulated", day, day_hits)
+            host_reduced_step(spark, source_dir, f"{root}/host_activity_reduced", day, day_hits)
             log.mark_done(day.isoformat())
             if stop_after is not None and day >= stop_after:
                 return
