@@ -205,9 +205,10 @@ def snapshots_for(spark: SparkSession, source_dir: str, actors_table: str | None
 
 
 def _stored_scd(spark: SparkSession, source_dir: str, wh: Warehouse, as_of: int,
-                actors_table: str | None = None) -> str:
+                actors_table: str | None = None, snaps: DataFrame | None = None) -> str:
     """Store the actors' type-2 history as of ``as_of``; return its path."""
-    snaps = snapshots_for(spark, source_dir, actors_table)
+    if snaps is None:
+        snaps = snapshots_for(spark, source_dir, actors_table)
     hist = scd2_backfill(snaps, ["actorid"], ["quality_class", "is_active"], "current_year",
                          as_of, carry=["actor"])
     write_partitions(hist.select(*SCD_COLUMNS), wh.path("actors_history_scd"), "current_year")
@@ -232,13 +233,19 @@ def actors_history_scd_increment(spark: SparkSession, source_dir: str,
                                  actors_table: str | None = None) -> DataFrame:
     """Apply the ``as_of`` snapshot to the stored history of the year before."""
     wh = Warehouse(spark, "actors_scd_inc", warehouse)
-    path = _stored_scd(spark, source_dir, wh, as_of - 1, actors_table)
-    history = read_scd(spark, path, as_of - 1)
-    snaps = snapshots_for(spark, source_dir, actors_table)
-    snapshot = snaps.where(F.col("current_year") == F.lit(as_of))
-    nxt = scd2_increment(history, snapshot, ["actorid"], ["quality_class", "is_active"],
-                         as_of - 1, as_of, carry=["actor"])
-    write_partitions(nxt.select(*SCD_COLUMNS), path, "current_year")
+    # The class-and-activity snapshots feed both the stored history and the
+    # new year's snapshot; keep them for the two writes, then release them.
+    snaps = snapshots_for(spark, source_dir, actors_table).select(
+        "actorid", "current_year", "actor", "quality_class", "is_active").persist()
+    try:
+        path = _stored_scd(spark, source_dir, wh, as_of - 1, snaps=snaps)
+        history = read_scd(spark, path, as_of - 1)
+        snapshot = snaps.where(F.col("current_year") == F.lit(as_of))
+        nxt = scd2_increment(history, snapshot, ["actorid"], ["quality_class", "is_active"],
+                             as_of - 1, as_of, carry=["actor"])
+        write_partitions(nxt.select(*SCD_COLUMNS), path, "current_year")
+    finally:
+        snaps.unpersist()
     return read_scd(spark, path, as_of)
 
 

@@ -195,15 +195,21 @@ def players_scd_increment(spark: SparkSession, source_dir: str,
                           players_table: str | None = None) -> DataFrame:
     """Apply the ``as_of`` players snapshot to the stored history of the season before."""
     wh = Warehouse(spark, "players_scd_inc", warehouse)
-    snaps = _players_table(spark, source_dir, players_table)
+    # Used for the stored history and for the new season's snapshot; kept for
+    # the two writes, then released.
+    snaps = _players_table(spark, source_dir, players_table).select(
+        "player_name", "current_season", "scoring_class", "is_active").persist()
     path = wh.path("players_scd")
-    write_partitions(_scd(snaps, as_of - 1), path, "current_season")
-    history = read_players_scd(spark, path, as_of - 1)
-    snapshot = snaps.where(F.col("current_season") == F.lit(as_of))
-    nxt = scd2_increment(history, snapshot, ["player_name"], ["scoring_class", "is_active"],
-                         as_of - 1, as_of, start="start_season", end="end_season",
-                         as_of_col="current_season")
-    write_partitions(nxt.select(*SCD_COLUMNS), path, "current_season")
+    try:
+        write_partitions(_scd(snaps, as_of - 1), path, "current_season")
+        history = read_players_scd(spark, path, as_of - 1)
+        snapshot = snaps.where(F.col("current_season") == F.lit(as_of))
+        nxt = scd2_increment(history, snapshot, ["player_name"], ["scoring_class", "is_active"],
+                             as_of - 1, as_of, start="start_season", end="end_season",
+                             as_of_col="current_season")
+        write_partitions(nxt.select(*SCD_COLUMNS), path, "current_season")
+    finally:
+        snaps.unpersist()
     return read_players_scd(spark, path, as_of)
 
 
