@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkdim.functions.expressions import json_object
+from sparkdim.session import stored
 
 VERTEX_TYPES = ["player", "team", "game"]
 EDGE_TYPES = ["plays_against", "shares_team", "plays_in", "plays_on"]
@@ -118,26 +119,48 @@ def _every(i: int, n: int) -> bool:
     return i % n == 0
 
 
-def connected_components(membership: DataFrame, member: str, group: str,
-                         checkpoint_every: int = 3, max_rounds: int = 1000) -> DataFrame:
-    """Smallest member id reachable from each member through shared groups.
+def components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Connected components of an undirected graph: (node, component).
 
-    Min-label propagation on the bipartite member-group graph: each round a
-    group takes the least label of its members and each member the least
-    label of its groups.  Stops when no label changes.
+    ``component`` is the smallest node reachable.  Nodes appear only if they
+    have an edge to another node.  Each round replaces the edges by stars:
+    first every node links its greater neighbours to the least node it knows,
+    then its smaller ones, which at least halves long paths, so the rounds
+    grow with the logarithm of the longest path.  Runs until no edge changes.
     """
-    m = membership.select(member, group).distinct().checkpoint()
-    labels = m.select(member).distinct().select(member, F.col(member).alias("label")).checkpoint()
-    for i in range(1, max_rounds + 1):
-        g = m.join(labels, member).groupBy(group).agg(F.min("label").alias("label"))
-        new = m.join(g, group).groupBy(member).agg(F.min("label").alias("label"))
-        new = new.checkpoint() if _every(i, checkpoint_every) else new.cache()
-        changed = new.join(labels.withColumnRenamed("label", "__old"), member).where(
-            F.col("label") != F.col("__old")).limit(1).count()
-        labels = new
-        if changed == 0:
+    x, y = F.col(a), F.col(b)
+    links = edges.where(x != y).select(F.greatest(x, y).alias("u"), F.least(x, y).alias("v"))
+    links = stored(links.distinct(), "component_links")
+    before = None
+    while True:
+        mark = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if mark == before:
             break
-    return labels
+        before = mark
+        both = links.union(links.select("v", "u"))
+        least = both.groupBy("u").agg(F.min(F.least("u", "v")).alias("m"))
+        large = (both.where(F.col("v") > F.col("u")).join(least, "u")
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        root = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(root, "u").where(F.col("v") != F.col("m"))
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")))
+        links = stored(small.union(root.select("u", F.col("m").alias("v"))).distinct(), "component_links")
+    return (links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            .union(links.select("v", "v").distinct()))
+
+
+def connected_components(membership: DataFrame, member: str, group: str) -> DataFrame:
+    """Smallest member id reachable from each member through shared groups.
+
+    Every member is linked to the least member of each of its groups, so a
+    group costs as many links as it has members; see :func:`components`.
+    """
+    m = membership.select(member, group).distinct()
+    least = m.groupBy(group).agg(F.min(member).alias("__least"))
+    found = components(m.join(least, group), member, "__least")
+    return (m.select(member).distinct()
+            .join(found.withColumnRenamed("node", member), member, "left")
+            .select(member, F.coalesce("component", member).alias("label")))
 
 
 def bfs_hops(membership: DataFrame, member: str, group: str, source,

@@ -2,8 +2,9 @@
 
 Stored tables and lineage-cutting checkpoints live in the shared folder the
 cluster names in ``spark.checkpoint.dir``.  A job never picks a machine-local
-folder on its own: when the setting is missing (a laptop or a test session)
-:func:`ensure_checkpoint_dir` gives the session a fresh folder once.
+folder on a cluster: only a session that runs in one process (a laptop, a
+test) gets a fresh folder from :func:`ensure_checkpoint_dir` when the setting
+is missing; any other session gets an error that names the setting.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -34,9 +35,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     A folder named by ``spark.checkpoint.dir`` is used as it is.  Without
     one, the SparkContext gets a new local folder once (the setting itself
     cannot change on a running session); later calls find that folder.
+    Executors on other machines would not see a local folder, so a session
+    on a cluster must name one.
     """
     named = spark.conf.get(CHECKPOINT_CONF, None)
     if _context_checkpoint_dir(spark) is None:
+        master = spark.sparkContext.master
+        if not named and not (master == "local" or master.startswith("local[")):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(named or tempfile.mkdtemp(prefix="sparkdim-ckpt-"))
     return named or _context_checkpoint_dir(spark)
 
@@ -48,3 +54,15 @@ def run_folder(spark: SparkSession, name: str, root: str | None = None) -> str:
     """
     base = root or os.path.join(ensure_checkpoint_dir(spark), "warehouse")
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
+
+    Cuts lineage: a lost executor costs a reread, not a recomputation.  Spark
+    knows the size of what it rereads, so it broadcasts such a table in a join
+    only when the files are below the broadcast threshold.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
