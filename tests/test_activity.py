@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import write_source
+from source_data import write_source
 from sparkdim.operators.activity import (active_counts, cohort_retention, datelist_bitmap,
                                          longest_streaks, sessionize, sessions)
 from sparkdim.plans import web

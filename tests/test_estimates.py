@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from source_data import data_root
 from oracle import duck
 from sparkdim.plans import games, graph, models, web
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import write_source
+from source_data import write_source
 from sparkdim.plans import games, graph
 
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from source_data import data_root
 from oracle import assert_same_rows, duck
 
 MODULES = ["sparkdim.plans.actors", "sparkdim.plans.players", "sparkdim.plans.web",

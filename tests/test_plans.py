@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from source_data import data_root
 from sparkdim.plans import actors, games, graph, players, web
 
 

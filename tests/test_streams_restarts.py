@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from source_data import data_root
 from oracle import assert_same_rows, duck, rows_of_spark
 from sparkdim.plans import actors, players, web
 from sparkdim.streaming import web_streams as streams
