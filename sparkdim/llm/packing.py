@@ -195,7 +195,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
     return rows.mapInArrow(packed, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {PIECE}")
 
 
+def default_tokenizer() -> str:
+    """Path of the tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def documents_packed(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """All documents packed into sequences; the tokenizer defaults to one in the folder ``TOKENIZER_DIR``."""
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(spark.read.parquet(f"{source_dir}/documents.parquet"), path)
+    """All documents packed into sequences."""
+    return pack_documents(spark.read.parquet(f"{source_dir}/documents.parquet"), tokenizer or default_tokenizer())
