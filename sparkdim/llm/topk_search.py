@@ -182,12 +182,12 @@ def embeddings_top_k(spark: SparkSession, source_dir: str) -> DataFrame:
 
 EMBEDDINGS_TOP_K = """
 WITH rows AS (
-  SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)::BIGINT) AS v
+  SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)::BIGINT) AS v
   FROM embeddings
-  WHERE embedding IS NOT NULL AND len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0),
+  WHERE embedding IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0),
 scored AS (
   SELECT q.vec_id AS query_id, r.vec_id,
-         list_sum(list_transform(list_zip(q.v, r.v), p -> p[1] * p[2]))::BIGINT AS score
+         list_sum(list_transform(list_zip(q.v, r.v), lambda p: p[1] * p[2]))::BIGINT AS score
   FROM rows q JOIN rows r ON q.vec_id % 100 = 0 AND q.vec_id <> r.vec_id)
 SELECT query_id, row_number() OVER best AS rank, vec_id, score
 FROM scored WINDOW best AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
