@@ -92,8 +92,11 @@ class BKTree:
 
 
 def shard_links(members: list[int], radius: int) -> list[tuple[int, int]]:
-    """Links (number, number) that connect whatever lies within the radius; at most one per member."""
-    tree, root, links = BKTree(), {}, []
+    """Links from each member to the least number that chains of steps within the radius lead to.
+
+    A group of members thus comes out as a star, whatever the paths in it.
+    """
+    tree, root = BKTree(), {}
 
     def top(x: int) -> int:
         while root[x] != x:
@@ -105,11 +108,9 @@ def shard_links(members: list[int], radius: int) -> list[tuple[int, int]]:
         root.setdefault(value, value)
         for other in tree.within(value, radius):
             a, b = top(value), top(other)
-            if a != b:
-                root[a] = b
-                links.append((value, other))
+            root[max(a, b)] = min(a, b)
         tree.add(value)
-    return links
+    return [(value, top(value)) for value in root if root[value] != value]
 
 
 def _blocks(bits: list[int], parts: int) -> list[list[int]]:
