@@ -19,7 +19,7 @@ from sparkdim.operators.activity import (active_counts, array_period_sums, cohor
 from sparkdim.plans.common import Warehouse
 from sparkdim.sources.raw import read_raw
 from sparkdim.sources.store import (ProgressLog, read_partition, read_table, recover_partitions,
-                                    replace_partitions, replace_table, write_partitions)
+                                    replace_partitions, replace_table, table_exists, write_partitions)
 
 MONTH_START = dt.date(2023, 1, 1)
 MONTH_END = dt.date(2023, 1, 31)
@@ -241,7 +241,7 @@ def host_reduced_step(spark: SparkSession, source_dir: str, path: str, day: dt.d
     """
     month = day.replace(day=1)
     recover_partitions(spark, path, "month")
-    if day == month:
+    if not table_exists(spark, f"{path}/month={month}"):
         prev = spark.createDataFrame([], "month date, host string, hit_array array<bigint>, "
                                          "unique_visitors array<bigint>")
     else:
