@@ -7,7 +7,7 @@ through that depth: one that is alone in its group drops out, and groups that
 last through all passes are exactly the repeated strings.
 
 Neighbouring suffixes share most of their bytes and travel together.  Each is
-aligned to the 32 bytes with the least hash in its window, which equal windows
+aligned to the 64 bytes with the least hash in its window, which equal windows
 have at equal places.  A run of suffixes with one anchor is a row with two
 hashes: of the bytes that all its windows share (the digit of this pass) and of
 all bytes that any of them covers.  Rows equal in the latter repeat as a whole,
@@ -31,12 +31,13 @@ from pyspark.sql import functions as F
 from sparkdim.session import stored
 
 WINDOW_BYTES = 400
-ANCHOR_BYTES = 32
-#: Suffixes in a run, pass by pass; the last pass compares single suffixes.
-RUNS = (128, 16, 1)
+ANCHOR_BYTES = 64
+#: Suffixes in a run in the passes after the first, whose runs have all suffixes of an anchor.
+RUNS = (16, 1)
 #: Suffixes of a text that are hashed at a time.
 BLOCK = 1 << 20
-RUN_TYPE = "doc long, anchor long, first long, last long"
+#: A text is known by a hash and its length, so equal texts are one.
+TEXT_KEY = ["doc", "size"]
 ODD = np.random.default_rng(7).integers(0, 1 << 63, 4, np.uint64) * np.uint64(2) + np.uint64(1)
 BYTE_CODES = np.random.default_rng(8).integers(0, 1 << 63, 256, np.uint64)
 
@@ -90,55 +91,60 @@ def anchored_runs(hashes: ByteHashes, n: int, window: int) -> np.ndarray:
 def cut_runs(runs: np.ndarray, size: int) -> np.ndarray:
     """Runs cut where the distance to the anchor is a multiple of ``size``."""
     anchor, first, last = runs
-    low, high = (first - anchor) // size, (last - anchor) // size
+    low, high = (anchor - last) // size, (anchor - first) // size
     parts = high - low + 1
     row = np.repeat(np.arange(len(anchor)), parts)
     cell = low[row] + np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)
-    start = anchor[row] + cell * size
-    return np.stack([anchor[row], np.maximum(first[row], start), np.minimum(last[row], start + size - 1)])
+    end = anchor[row] - cell * size
+    return np.stack([anchor[row], np.maximum(first[row], end - size + 1), np.minimum(last[row], end)])
 
 
 def run_keys(hashes: ByteHashes, runs: np.ndarray, size: int, window: int) -> list[np.ndarray]:
-    """(digit, whole, check) of runs: a hash of what all windows share, and two of all they cover."""
+    """(digit, whole) of runs: hashes of what all windows share and of all they cover."""
     anchor, first, last = runs
-    cell = (first - anchor) // size
-    start = anchor + cell * size
-    digit = hashes.of(start + size - 1, start + window, 0) + cell.astype(np.uint64) * ODD[3]
-    place = ((first - anchor) * 4096 + last - first).astype(np.uint64)
-    whole = [hashes.of(first, last + window, which) + place * ODD[3] for which in (0, 1)]
-    return [x.view(np.int64) for x in (digit, *whole)]
+    cell = (anchor - first) // size
+    end = anchor - cell * size
+    digit = hashes.of(end, end - size + 1 + window, 0) + cell.astype(np.uint64) * ODD[3]
+    whole = hashes.of(first, last + window, 1) + pack_runs(runs - first).astype(np.uint64) * ODD[3]
+    return [digit.view(np.int64), whole.view(np.int64)]
+
+
+def pack_runs(runs: np.ndarray) -> np.ndarray:
+    """Each run as one number: its first suffix, then 12 bits each for the way to the anchor and to the last."""
+    anchor, first, last = runs
+    return first << 24 | (anchor - first) << 12 | last - first
+
+
+def unpack_runs(places: np.ndarray) -> np.ndarray:
+    """(anchor, first, last) of packed runs."""
+    first = places >> 24
+    return np.stack([first + (places >> 12 & 4095), first, first + (places & 4095)])
 
 
 def _hash_runs(texts: DataFrame, size: int, window: int) -> DataFrame:
     """Runs of every text, or of those in its list ``runs``, with their keys."""
     listed = "runs" in texts.columns
+    names = [*TEXT_KEY, "place", "digit", "whole"]
 
     def of_text(doc: int, text: np.ndarray, runs: np.ndarray | None) -> Iterator[pa.RecordBatch]:
         for at in range(0, len(text) - window + 1, BLOCK):
             # Anchors lie inside the windows, so a block needs no bytes beyond those of its windows.
             part = text[at:at + BLOCK + window - 1]
-            if listed:
-                here = runs[:, (runs[1] >= at) & (runs[1] < at + BLOCK)] - at
-                if not here.shape[1]:
-                    continue
-                hashes = ByteHashes(part)
-            else:
-                hashes = ByteHashes(part)
-                here = anchored_runs(hashes, len(part), window)
-            here = cut_runs(here, size)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (np.full(here.shape[1], doc), *(here + at), *run_keys(hashes, here, size, window))],
-                ["doc", "anchor", "first", "last", "digit", "whole", "check"])
+            here = runs[:, (runs[1] >= at) & (runs[1] < at + BLOCK)] - at if listed else None
+            if listed and not here.shape[1]:
+                continue
+            hashes = ByteHashes(part)
+            here = cut_runs(here if listed else anchored_runs(hashes, len(part), window), size)
+            n = here.shape[1]
+            columns = np.full(n, doc), np.full(n, len(text)), pack_runs(here + at), *run_keys(hashes, here, size, window)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             waiting, rows = [], 0
             for i, doc in enumerate(batch["doc"].to_pylist()):
-                text = np.frombuffer(batch["body"][i].as_buffer(), np.uint8)
-                runs = None
-                if listed:
-                    runs = np.stack([x.to_numpy() for x in batch["runs"][i].values.flatten()])
-                for found in of_text(doc, text, runs):
+                runs = unpack_runs(batch["runs"][i].values.to_numpy()) if listed else None
+                for found in of_text(doc, np.frombuffer(batch["body"][i].as_buffer(), np.uint8), runs):
                     waiting.append(found)
                     rows += found.num_rows
                     if rows > BLOCK // 8:
@@ -147,32 +153,34 @@ def _hash_runs(texts: DataFrame, size: int, window: int) -> DataFrame:
             if waiting:
                 yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
 
-    return texts.mapInArrow(of_batches, f"{RUN_TYPE}, digit long, whole long, check long")
+    return texts.mapInArrow(of_batches, ", ".join(f"{name} long" for name in names))
 
 
 def _per_text(runs: DataFrame) -> DataFrame:
-    return runs.groupBy("doc").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
+    """The distinct runs of each text in a list, which is no longer than the text."""
+    return runs.distinct().groupBy(TEXT_KEY).agg(F.collect_list("place").alias("runs"))
 
 
 def repeated_runs(texts: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
-    """Runs (doc, anchor, first, last) of suffixes whose first ``window`` bytes also start elsewhere.
+    """Runs (doc, size, place) of suffixes whose first ``window`` bytes also start elsewhere.
 
-    ``texts`` has a unique ``doc`` and the bytes ``body``.
+    ``texts`` has the bytes ``body`` and their hash ``doc`` and length ``size``.
     """
-    out, open_ = None, texts
-    long_enough = texts.where(F.length("body") >= window)
-    for size in RUNS:
-        source = long_enough if open_ is texts else long_enough.join(_per_text(open_), "doc")
+    texts = texts.where(F.col("size") >= window).select(*TEXT_KEY, "body")
+    out, source = None, texts
+    for size in (window - ANCHOR_BYTES + 1, *RUNS):
         rows = stored(_hash_runs(source, size, window), "passage_runs")
-        one = F.struct("doc", "anchor", "first", "last")
-        groups = stored(rows.groupBy("digit", "whole", "check").agg(F.count(F.lit(1)).alias("n"), F.min(one).alias("one")),
-                        "passage_groups")
-        again = groups.where("n > 1").select("whole", "check")
-        found = rows.join(again, ["whole", "check"], "left_semi").select("doc", "anchor", "first", "last")
+        # One run stands for all that are equal to it.
+        groups = stored(rows.groupBy("digit", "whole").agg(
+            F.count(F.lit(1)).alias("n"), *(F.first(c).alias(c) for c in (*TEXT_KEY, "place"))), "passage_groups")
+        again = groups.where("n > 1").select("digit", "whole")
+        found = rows.join(again, ["digit", "whole"], "left_semi").select(*TEXT_KEY, "place")
         out = found if out is None else out.union(found)
+        if size == 1:
+            return out
         split = groups.groupBy("digit").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select("digit")
-        open_ = groups.join(split, "digit", "left_semi").select("one.*")
-    return out
+        open_ = stored(_per_text(groups.join(split, "digit", "left_semi").select(*TEXT_KEY, "place")), "passage_open")
+        source = texts.groupBy(TEXT_KEY).agg(F.first("body").alias("body")).join(open_, TEXT_KEY)
 
 
 def _without(body: bytes, first: np.ndarray, last: np.ndarray, window: int) -> tuple[int, int, str]:
@@ -201,20 +209,19 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     their ids, and each is answered.  Other columns are ignored; an empty
     table gives an empty result.
     """
-    if window < RUNS[0] + ANCHOR_BYTES:
-        raise ValueError(f"window must be at least {RUNS[0] + ANCHOR_BYTES} bytes")
+    if not RUNS[0] + ANCHOR_BYTES <= window <= 4096:
+        raise ValueError(f"window must be from {RUNS[0] + ANCHOR_BYTES} to 4096 bytes")
     body = F.coalesce(F.col(text).cast("binary"), F.lit("").cast("binary"))
-    texts = stored(docs.select(F.monotonically_increasing_id().alias("doc"), F.col(doc_id).alias("doc_id"),
-                               body.alias("body")), "passage_texts")
-    runs = _per_text(repeated_runs(texts.select("doc", "body"), window))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), body.alias("body")).select(
+        "doc_id", "body", F.xxhash64("body").alias("doc"), F.length("body").cast("long").alias("size"))
+    runs = stored(_per_text(repeated_runs(texts, window)), "passage_repeats")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for i in range(batch.num_rows):
                 here = batch["runs"][i].values
-                _, first, last = ([x.to_numpy() for x in here.flatten()] if here is not None
-                                  else [np.zeros(0, np.int64)] * 3)
+                _, first, last = unpack_runs(np.zeros(0, np.int64) if here is None else here.to_numpy())
                 value = batch["body"][i].as_buffer()
                 rows.append((len(value), *_without(value, first, last, window)))
             columns = zip(*rows) if rows else [[]] * 4
@@ -223,7 +230,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return texts.join(runs, "doc", "left").select("doc_id", "body", "runs").mapInArrow(
+    return texts.join(runs, TEXT_KEY, "left").select("doc_id", "body", "runs").mapInArrow(
         cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
