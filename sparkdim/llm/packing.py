@@ -45,8 +45,8 @@ class WordIds(dict):
 
     White space separates words for the tokenizer, so the ids of a text are
     those of its words in turn.  Letters and the marks after them are separate
-    pieces too.  A word of plain letters goes through the vocabulary's merges,
-    any other through the whole tokenizer.
+    pieces too.  A word of plain lower-case letters goes through the
+    vocabulary's merges, any other through the whole tokenizer.
     """
 
     def __init__(self, path: str) -> None:
@@ -58,9 +58,10 @@ class WordIds(dict):
         self.byte_letters = {b: b for b in printable} | {b: 256 + i for i, b in enumerate(rest)}
 
     def __missing__(self, word: str) -> bytes:
-        if word.isalpha() and word.isascii():
+        plain = word.isalpha() and word == word.lower()
+        if plain and word.isascii():
             ids = [t.id for t in self.merges(word)]
-        elif word.isalpha() and max(word) < "\u0180" and unicodedata.is_normalized("NFC", word):
+        elif plain and max(word) < "\u0180" and unicodedata.is_normalized("NFC", word):
             ids = [t.id for t in self.merges(word.encode().decode("latin-1").translate(self.byte_letters))]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids

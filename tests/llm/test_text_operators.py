@@ -162,6 +162,9 @@ def test_packing_is_an_exact_round_trip(docs, rows, empty):
     from tokenizers import Tokenizer
     path = packing.default_tokenizer()
     plain = Tokenizer.from_file(path)
+    marked = ["Hello World <|x", "Hello \u03a3 \u00c9cole", "Quoted <|endoftext|> Mark, Twice<|endoftext|>Over", "\u039f\u0394\u039f\u03a3 Street"]
+    rows = rows + list(enumerate(marked, 1000))
+    docs = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(rows[-len(marked):], "doc_id long, text string"))
     pieces = packing.pack_documents(docs, path, group_tokens=30_000).collect()
     ids = {i: plain.encode(t or "", add_special_tokens=False).ids + [2] for i, t in rows}
     covered, sequences = {}, {}
