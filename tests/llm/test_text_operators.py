@@ -144,6 +144,19 @@ def test_personal_data(spark, empty):
     assert pii.find_personal_data(empty).collect() == []
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    """Made-up texts around the sample numbers that IBAN guides print."""
+    ibans = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947",
+             "FR14 2004 1010 0505 0001 3M02 606", "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "BE68 5390 0754 7034"]
+    after = ["", " Bank", " BIC COBADEFF", " 2024", " 7", " A", ", Bank", " " + ibans[0]]
+    texts = [f"Pay {i}{a}" for i in ibans for a in after] + [ibans[0] + "7", "X" + ibans[0], ibans[0].replace("89", "88")]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "iban"]
+             for r in pii.find_personal_data(table).collect()}
+    want = [[i, ibans[0]] if a == after[-1] else [i] for i in ibans for a in after] + [[], [], []]
+    assert found == dict(enumerate(want))
+
+
 def test_languages_of_held_out_documents(spark, sf001, docs, rows, empty):
     found = language_id.documents_languages(spark, sf001).where("held_out").join(
         spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id").where("lang is not null")
