@@ -9,18 +9,16 @@ same rows instead of adding them again.
 
 No watermark is used: the hits include broken clocks far in the future,
 which would push any event-time watermark past every real row and drop
-them as late.  State that must cover the whole stream (per host and day) is
-held by Spark's state store; state that only needs neighbouring rows (exact
-copies arrive next to each other) is bounded to the previous batch.
+them as late.  Counts that must cover the whole stream (per host and day) are
+held by Spark's state store; exact copies are found in the stored clean rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkdim.operators.activity import day_range, sessions
@@ -176,27 +174,44 @@ def host_activity_reduced_stream(spark: SparkSession, source_dir: str,
 
 # ---------------------------------------------------------------- dedupe
 
+#: Time ranges in which stored rows are looked up for one batch.
+LOOKUP_RANGES = 32
+
+
 def _same_row(a: DataFrame, b: DataFrame):
     return reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in WEB_COLUMNS])
 
 
-def run_dedupe_stream(spark: SparkSession, stream: DataFrame, out_path: str, seen_path: str,
-                      checkpoint: str) -> None:
-    """Append each distinct hit row once, dropping copies split across batches.
+def _around(ts: str, days: list[int | None]) -> Column:
+    """Rows whose timestamp may fall on one of ``days``, counted from 1970, or is null like a null day.
 
-    Copies arrive next to each other, so a batch only needs the distinct
-    rows of the batch before it: state is one batch, not the whole stream.
-    Output and the seen rows are written under ``batch_id`` partitions, so a
-    replayed batch replaces its own output.
+    The days are joined to a few ranges, split at the widest gaps, so the scan
+    can skip row groups even when broken clocks scatter a batch over decades.
+    """
+    known = sorted(d for d in days if d is not None)
+    gaps = sorted(range(1, len(known)), key=lambda i: known[i - 1] - known[i])
+    starts = [0, *sorted(gaps[:LOOKUP_RANGES - 1])] if known else []
+    midnight = lambda day: F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz")
+    near = F.col(ts).isNull() if None in days else F.lit(False)
+    for first, end in zip(starts, [*starts[1:], len(known)]):
+        near |= (F.col(ts) >= midnight(known[first])) & (F.col(ts) < midnight(known[end - 1] + 1))
+    return near
+
+
+def run_dedupe_stream(spark: SparkSession, stream: DataFrame, out_path: str, checkpoint: str) -> None:
+    """Append each distinct hit row once, however far apart its copies arrive.
+
+    A batch leaves out the rows that other batches have stored for the days
+    it touches.  Output is written under ``batch_id`` partitions and a batch
+    never looks at its own, so a replayed batch replaces its own output.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*WEB_COLUMNS).distinct()
-        prev_dir = os.path.join(seen_path, f"batch_id={batch_id - 1}")
-        fresh = rows
-        if batch_id > 0 and table_exists(spark, prev_dir):
-            prev = spark.read.parquet(prev_dir).select(*WEB_COLUMNS)
-            fresh = rows.join(prev, _same_row(rows, prev), "left_anti")
-        write_partitions(rows.withColumn("batch_id", F.lit(batch_id)), seen_path, "batch_id")
+        fresh = batch.select(*WEB_COLUMNS).distinct()
+        if table_exists(spark, out_path):
+            days = _touched(batch.select(F.unix_date(F.to_date("event_time")).alias("day")), "day")
+            stored = spark.read.schema(batch.select(*WEB_COLUMNS, F.lit(0).alias("batch_id")).schema).parquet(out_path)
+            stored = stored.where((F.col("batch_id") != batch_id) & _around("event_time", days))
+            fresh = fresh.join(stored, _same_row(fresh, stored), "left_anti")
         write_partitions(fresh.withColumn("batch_id", F.lit(batch_id)), out_path, "batch_id")
 
     _run(stream.writeStream.foreachBatch(write), checkpoint)
@@ -207,8 +222,7 @@ def web_events_dedupe_stream(spark: SparkSession, source_dir: str, warehouse: st
     """Stream hits, drop exact copies, and return the appended clean rows."""
     wh = Warehouse(spark, "dedupe_stream", warehouse)
     stream = read_raw_stream(spark, source_dir, "web_events", max_files_per_trigger)
-    run_dedupe_stream(spark, stream, wh.path("web_events_clean"), wh.path("_seen"),
-                      wh.path("_checkpoint"))
+    run_dedupe_stream(spark, stream, wh.path("web_events_clean"), wh.path("_checkpoint"))
     return read_table(spark, wh.path("web_events_clean")).select(*WEB_COLUMNS)
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +71,34 @@ def test_dedupe_stream_split_copies(spark, small, scratch_dir):
     assert_same_rows(out, duck(small), streams_sql.WEB_EVENTS_DEDUPE_STREAM)
 
 
+def test_dedupe_stream_copies_far_apart(spark, small, scratch_dir):
+    """Copies several files apart, split by an empty file, or in a later run are stored once, also by a replayed batch."""
+    src, wh = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "wh")
+    folder = os.path.join(src, "web_events.parquet")
+    os.makedirs(folder)
+    table = pq.read_table(os.path.join(small, "web_events.parquet")).slice(0, 60)
+    undated = table.slice(0, 5).set_column(table.schema.get_field_index("event_time"), table.schema.field("event_time"),
+                                           pa.nulls(5, table.schema.field("event_time").type))
+    a, b, c = pa.concat_tables([table.slice(0, 20), undated]), table.slice(20, 20), table.slice(40)
+    files = [a.slice(0, 0), a, a.slice(0, 0), b, c.slice(0, 9), pa.concat_tables([a, b]), c]
+
+    def deliver(first: int, end: int) -> list:
+        for i in range(first, end):
+            path = os.path.join(folder, f"part-{i}.parquet")
+            pq.write_table(files[i], path)
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        return rows_of_spark(streams.web_events_dedupe_stream(spark, src, warehouse=wh, max_files_per_trigger=1))
+
+    deliver(0, 5)
+    got = deliver(5, 7)
+    commits = os.path.join(wh, "_checkpoint", "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):     # as if the job had stopped between the last batch's write and its commit
+        os.remove(os.path.join(commits, name))
+    assert sorted(map(repr, deliver(7, 7))) == sorted(map(repr, got))
+    assert len(got) == len(set(map(repr, got))) == pa.concat_tables([a, b, c]).group_by(table.column_names).aggregate([]).num_rows
+
+
 def test_sessions_stream_batches(spark, small, scratch_dir):
     src = os.path.join(scratch_dir, "src")
     split_hits(small, src, parts=4)
