@@ -31,12 +31,11 @@ END_TOKEN = 2
 GROUP_TOKENS = 4_000_000
 #: Relative cost of a token and of a pair of tokens of one document.
 LINEAR_COST, QUADRATIC_COST = 1.0, 1.0 / 2048
-#: Sequences that are asked to take a document whole before it is cut.
-TRIES = 8
 #: Words whose ids a worker remembers.
 REMEMBERED_WORDS = 600_000
 
 PIECE = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+_NONE = (float("inf"), -1)
 _MARK_AFTER_LETTER = re.compile(r"[.,;:!?*#$%&](?<=[a-z\u00df-\u00f6\u00f8-\u00ff].)")
 
 
@@ -103,14 +102,53 @@ def room(total: int, size: int = SEQUENCE_TOKENS) -> list[int]:
     return [size] * (total // size) + [1 << b for b in reversed(range(left.bit_length())) if left >> b & 1]
 
 
+class OpenSequences:
+    """Sequences by their free tokens, under a tree of least costs that finds the cheapest with enough room."""
+
+    def __init__(self, size: int) -> None:
+        self.width = 1 << size.bit_length()
+        self.by_free: list[list[tuple[float, int]]] = [[] for _ in range(self.width)]
+        self.least = [_NONE] * (2 * self.width)
+
+    def _update(self, free: int) -> None:
+        least, at = self.least, free + self.width
+        least[at] = self.by_free[free][0] if self.by_free[free] else _NONE
+        while at > 1:
+            at >>= 1
+            best = min(least[2 * at], least[2 * at + 1])
+            if best == least[at]:
+                break
+            least[at] = best
+
+    def add(self, free: int, spent: float, i: int) -> None:
+        heapq.heappush(self.by_free[free], (spent, i))
+        self._update(free)
+
+    def take(self, tokens: int, free: list[int]) -> tuple[float, int]:
+        """Remove and return the cheapest sequence with room for ``tokens``, or else the roomiest."""
+        least, at = self.least, tokens + self.width
+        found = least[at]
+        while at > 1:
+            if not at & 1:
+                found = min(found, least[at + 1])
+            at >>= 1
+        if found is _NONE:
+            while at < self.width:
+                at = 2 * at + (least[2 * at + 1] is not _NONE)
+            found = least[at]
+        room_left = free[found[1]]
+        heapq.heappop(self.by_free[room_left])
+        self._update(room_left)
+        return found
+
+
 def pack(lengths: list[int], size: int = SEQUENCE_TOKENS) -> list[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) that fill :func:`room` exactly.
 
-    Longest first, a document goes to the sequence of lowest cost, among the
-    ``TRIES`` cheapest with room, that takes it whole.  Where none does, the
-    roomiest of them takes a part and the rest looks on.  A short sequence
-    starts with the cost of the tokens it lacks.  Ties go to the earlier
-    document and the earlier sequence.
+    Longest first, a document goes to the sequence of lowest cost that takes
+    it whole.  Where none does, the roomiest takes a part and the rest looks
+    on.  A short sequence starts with the cost of the tokens it lacks.  Ties
+    go to the earlier document and the earlier sequence.
     """
     pieces, rest = [], []
     full = 0
@@ -122,24 +160,18 @@ def pack(lengths: list[int], size: int = SEQUENCE_TOKENS) -> list[tuple[int, int
             rest.append((-(tokens % size), doc))
     free = room(-sum(x for x, _ in rest), size)
     used = [0] * len(free)
-    open_ = [(cost(size - n), i) for i, n in enumerate(free)]
-    heapq.heapify(open_)
+    open_ = OpenSequences(size)
+    for i, n in enumerate(free):
+        open_.add(n, cost(size - n), i)
     for tokens, doc in sorted(rest):
         tokens, start = -tokens, lengths[doc] // size * size
         while tokens:
-            tried = []
-            while open_ and len(tried) < TRIES and free[open_[0][1]] < tokens:
-                tried.append(heapq.heappop(open_))
-            if open_ and free[open_[0][1]] >= tokens:
-                spent, i = heapq.heappop(open_)
-            else:
-                spent, i = max(tried, key=lambda x: free[x[1]])
-                tried.remove((spent, i))
+            spent, i = open_.take(tokens, free)
             part = min(free[i], tokens)
             pieces.append((doc, start, part, full + i, used[i]))
             used[i], free[i], start, tokens = used[i] + part, free[i] - part, start + part, tokens - part
-            for x in [*tried, *([(spent + cost(part), i)] if free[i] else [])]:
-                heapq.heappush(open_, x)
+            if free[i]:
+                open_.add(free[i], spent + cost(part), i)
     return pieces
 
 

@@ -197,6 +197,23 @@ def test_packing_is_an_exact_round_trip(docs, rows, empty):
     assert packing.pack_documents(empty, path).collect() == []
 
 
+def test_a_document_is_cut_only_where_no_sequence_takes_it_whole():
+    draw = random.Random(3)
+    for size in [64] * 20 + [4096] * 3:
+        lengths = [int(size * draw.random() ** draw.choice([1, 3])) + draw.choice([0, 0, size]) for _ in range(400)]
+        pieces = packing.pack(lengths, size)
+        whole = sum(n // size for n in lengths)
+        free = dict(enumerate(packing.room(sum(n % size for n in lengths), size), whole))
+        spent = {i: packing.cost(size - n) for i, n in free.items()}
+        for doc, start, length, sequence, _ in pieces[whole:]:
+            left = lengths[doc] - start
+            roomy = [i for i in free if free[i] >= left] or [i for i in free if free[i] == max(free.values())]
+            assert sequence == min(roomy, key=lambda i: (spent[i], i)) and length == min(left, free[sequence])
+            free[sequence] -= length
+            spent[sequence] += packing.cost(length)
+        assert not any(free.values())
+
+
 def test_budget_goes_to_siblings_before_ancestors(spark):
     from pyspark.sql import functions as F
     leaves = spark.createDataFrame([("d", "en", "small", 10), ("d", "en", "big", 1000), ("d", "fr", "x", 1000), ("e", "en", "y", 20)],
