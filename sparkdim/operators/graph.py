@@ -12,6 +12,7 @@ the session's checkpoint folder every few rounds so lineage stays short.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -164,19 +165,25 @@ def connected_components(membership: DataFrame, member: str, group: str) -> Data
 
 
 def bfs_hops(membership: DataFrame, member: str, group: str, source,
-             checkpoint_every: int = 3, max_rounds: int = 100000) -> DataFrame:
-    """Least number of shared-group links from ``source`` to each reachable member."""
+             checkpoint_every: int = 3, max_rounds: int | None = None) -> DataFrame:
+    """Least number of shared-group links from ``source`` to each reachable member.
+
+    Runs until no new member is reached; if ``max_rounds`` is given and does
+    not suffice, an error is raised.
+    """
     m = membership.select(member, group).distinct().checkpoint()
     spark = membership.sparkSession
     visited = spark.createDataFrame([(source, 0)], f"{member} bigint, hops int")
     frontier = visited.select(member)
-    for hop in range(1, max_rounds + 1):
+    for hop in count(1):
         groups = frontier.join(m, member).select(group).distinct()
         reached = groups.join(m, group).select(member).distinct()
         new = reached.join(visited, member, "left_anti")
         new = new.checkpoint() if _every(hop, checkpoint_every) else new.cache()
         if new.limit(1).count() == 0:
             break
+        if hop == max_rounds:
+            raise RuntimeError(f"more members are reachable after {max_rounds} rounds")
         visited = visited.unionByName(new.select(member, F.lit(hop).alias("hops")))
         if _every(hop, checkpoint_every):
             visited = visited.checkpoint()
@@ -193,6 +200,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame, vertex: str, src: str, dst:
     Every ``check_every`` rounds the ranks are checkpointed and iteration
     stops once the largest change in one round is below ``tol`` times the
     mean rank; the remaining error is then a few times ``tol`` relative.
+    Each round shrinks the total change by ``damping``; at its default, the
+    default rounds suffice for any number of vertices.  If ranks still change
+    after ``max_rounds``, an error is raised.
     """
     n = vertices.count()
     deg = edges.groupBy(src).agg(F.count(F.lit(1)).alias("__deg"))
@@ -218,4 +228,6 @@ def pagerank(vertices: DataFrame, edges: DataFrame, vertex: str, src: str, dst:
                 break
         else:
             ranks = new.cache()
+    else:
+        raise RuntimeError(f"ranks still change by more than the tolerance after {max_rounds} rounds")
     return ranks

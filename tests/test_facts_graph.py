@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from source_data import write_source
+from sparkdim.operators.graph import bfs_hops, pagerank
 from sparkdim.plans import games, graph
 
 
@@ -84,6 +85,16 @@ def test_graph(spark, source):
                        ("edges", "plays_against"): 2}
 
 
+def test_too_few_rounds_are_an_error(spark):
+    chain = spark.createDataFrame([(m, g) for g in range(5) for m in (g, g + 1)], "member bigint, team bigint")
+    assert {r.member: r.hops for r in bfs_hops(chain, "member", "team", 0).collect()} == {i: i for i in range(6)}
+    with pytest.raises(RuntimeError, match="reachable"):
+        bfs_hops(chain, "member", "team", 0, max_rounds=3)
+    links = spark.createDataFrame([x for i in range(5) for x in ((i, i + 1), (i + 1, i))], "src bigint, dst bigint")
+    with pytest.raises(RuntimeError, match="change"):
+        pagerank(chain.select("member").distinct(), links, "member", "src", "dst", max_rounds=5)
+
+
 def test_components_hops_pagerank(spark, source):
     comp = {r.player_id: (r.component_id, r.n_members)
             for r in graph.player_components(spark, source).collect()}
