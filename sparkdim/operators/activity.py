@@ -92,6 +92,57 @@ def datelist_step(prev: DataFrame, today_keys: DataFrame, keys: Sequence[str],
                     F.lit(day).alias(snapshot))
 
 
+def datelist_extend(prev: DataFrame, active: DataFrame, keys: Sequence[str], day: str, first: dt.date, last: dt.date,
+                    dates: str = "dates", snapshot: str = "date") -> DataFrame:
+    """Roll date lists forward over every day of ``[first, last]`` in one pass.
+
+    ``prev`` is the snapshot of the day before ``first``, empty at the start
+    of a table; ``active`` holds (keys, day) rows, and other days are ignored.
+    The same rows come out as from :func:`datelist_step` day by day.
+    """
+    keys = list(keys)
+    new = active.where(F.col(day).between(F.lit(first), F.lit(last))).groupBy(*keys).agg(
+        F.sort_array(F.collect_set(day)).alias("__new"))
+    j = prev.select(*keys, dates).join(new, keys, "full")
+    start = F.when(F.col(dates).isNull(), F.col("__new")[0]).otherwise(F.lit(first))
+    snaps = j.withColumn(snapshot, F.explode(F.sequence(start, F.lit(last))))
+    empty = F.array().cast("array<date>")
+    so_far = F.filter(F.coalesce("__new", empty), lambda d: d <= F.col(snapshot))
+    return snaps.select(*keys, F.concat(F.coalesce(dates, empty), so_far).alias(dates), snapshot)
+
+
+def late_days(latest: DataFrame, active: DataFrame, keys: Sequence[str], day: str, dates: str = "dates") -> DataFrame:
+    """Active days that the latest snapshot lacks: (keys, late, first_stored), one row per key with any.
+
+    ``late`` is sorted; ``first_stored`` is the first day of the stored list,
+    NULL for a key that isn't stored.
+    """
+    keys = list(keys)
+    found = active.groupBy(*keys).agg(F.collect_set(day).alias("__found"))
+    j = found.join(latest.select(*keys, dates), keys, "left")
+    late = F.sort_array(F.array_except("__found", F.coalesce(dates, F.array().cast("array<date>"))))
+    return j.select(*keys, late.alias("late"), F.get(dates, F.lit(0)).alias("first_stored")).where(F.size("late") > 0)
+
+
+def datelist_corrected(snapshots: DataFrame, late: DataFrame, keys: Sequence[str], last: dt.date,
+                       dates: str = "dates", snapshot: str = "date") -> DataFrame:
+    """Stored snapshots with late days put into the lists that they belong to.
+
+    ``late`` comes from :func:`late_days` and is joined by key alone, so
+    ``snapshots`` needn't move if it is stored in buckets by key.  A key whose
+    first day moves forward also gets the snapshots that it lacked, up to
+    ``last``, the day of the latest one.
+    """
+    keys = list(keys)
+    by = lambda d: d <= F.col(snapshot)
+    kept = snapshots.select(*keys, dates, snapshot).join(late.select(*keys, "late"), keys, "left")
+    kept = kept.select(*keys, F.when(F.col("late").isNull(), F.col(dates)).otherwise(
+        F.sort_array(F.concat(dates, F.filter("late", by)))).alias(dates), snapshot)
+    until = F.coalesce(F.date_sub("first_stored", 1), F.lit(last))
+    new = late.where(F.col("late")[0] <= until).withColumn(snapshot, F.explode(F.sequence(F.col("late")[0], until)))
+    return kept.unionByName(new.select(*keys, F.filter("late", by).alias(dates), snapshot))
+
+
 def datelist_bitmap(snapshot: DataFrame, dates: str, as_of: dt.date, start: dt.date,
                     top_bit_age: int = 0) -> DataFrame:
     """Add a 32-bit activity mask, newest day leftmost, and its flags.
@@ -164,6 +215,26 @@ def metric_arrays_step(prev: DataFrame, today: DataFrame, keys: Sequence[str],
                     *[merged(m).alias(m) for m in metrics])
 
 
+def metric_arrays_patch(prev: DataFrame, daily: DataFrame, keys: Sequence[str], day: str, month: dt.date, length: int,
+                        metrics: Sequence[str]) -> DataFrame:
+    """Write any days' metrics of one month into its arrays, which become ``length`` long.
+
+    ``prev`` holds the month's stored rows; ``daily`` one row per (keys, day)
+    with the metrics as they now are.  All other days keep their values, days
+    never written are 0, and writing the same days again changes nothing.
+    """
+    keys = list(keys)
+    new = daily.groupBy(*keys).agg(*[
+        F.map_from_entries(F.collect_list(F.struct(F.dayofmonth(day), F.col(m)))).alias(f"__t_{m}") for m in metrics])
+    j = prev.select(*keys, *metrics).join(new, keys, "full")
+
+    def merged(m: str) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.lit(length)), lambda i: F.coalesce(
+            F.try_element_at(F.col(f"__t_{m}"), i), F.try_element_at(F.col(m), i), F.lit(0)).cast("bigint"))
+
+    return j.select(F.lit(month).alias("month"), *keys, *[merged(m).alias(m) for m in metrics])
+
+
 def active_counts(active: DataFrame, user: str, day: str, first: dt.date, last: dt.date,
                   windows: dict[str, int]) -> DataFrame:
     """Distinct active users per day over trailing windows of days, exactly.

@@ -77,11 +77,6 @@ def cooccurrence_pairs(rows: DataFrame, group: str, member: str, side: str,
         F.sum(f"b_{measure}").cast("bigint").alias("object_points"))
 
 
-def vertex_counts(vertices: DataFrame) -> DataFrame:
-    """Number of vertices per type."""
-    return vertices.groupBy("type").agg(F.count(F.lit(1)).alias("num_vertices"))
-
-
 def neighbors(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Each edge joined to its subject vertex on (identifier, type)."""
     v = vertices.select(F.col("identifier").alias("subject_identifier"),
@@ -164,6 +159,32 @@ def connected_components(membership: DataFrame, member: str, group: str) -> Data
             .select(member, F.coalesce("component", member).alias("label")))
 
 
+def triangle_counts(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Links and triangles of each node that has a link: (node, n_links, triangles).
+
+    ``links`` has each undirected link at least once, in either direction.
+    Every link is directed from the node with fewer links to that with more,
+    so a node with very many links has few that start there.  Two links that
+    start at one node close a triangle if their ends are linked; each triangle
+    is found once, from its node with the fewest links.
+    """
+    x, y = F.col(a), F.col(b)
+    pairs = stored(links.where(x != y).select(F.least(x, y).alias("u"), F.greatest(x, y).alias("v")).distinct(), "graph_links")
+    degree = pairs.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
+    degree = stored(degree, "graph_degrees")
+    of_u, of_v = (degree.select(F.col("node").alias(c), F.struct("n_links", "node").alias(f"of_{c}")) for c in ("u", "v"))
+    ranked = pairs.join(of_u, "u").join(of_v, "v")
+    low, high = F.least("of_u", "of_v"), F.greatest("of_u", "of_v")
+    out = stored(ranked.select(low["node"].alias("start"), high["node"].alias("end"), high["n_links"].alias("rank")), "graph_directed")
+    first = out.select("start", F.col("end").alias("p"), F.struct("rank", "end").alias("at_p"))
+    second = out.select("start", F.col("end").alias("q"), F.struct("rank", "end").alias("at_q"))
+    wedges = first.join(second, "start").where(F.col("at_p") < F.col("at_q")).select("start", "p", "q")
+    closed = wedges.join(out.select(F.col("start").alias("p"), F.col("end").alias("q")), ["p", "q"], "left_semi")
+    corners = closed.select(F.explode(F.array("start", "p", "q")).alias("node")).groupBy("node").agg(
+        F.count(F.lit(1)).alias("triangles"))
+    return degree.join(corners, "node", "left").select("node", "n_links", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"))
+
+
 def bfs_hops(membership: DataFrame, member: str, group: str, source,
              checkpoint_every: int = 3, max_rounds: int | None = None) -> DataFrame:
     """Least number of shared-group links from ``source`` to each reachable member.

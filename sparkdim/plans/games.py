@@ -16,8 +16,7 @@ from sparkdim.operators.facts import build_fact, dedupe_copies, enrich, trailing
 from sparkdim.plans.common import Warehouse
 from sparkdim.sources.raw import read_raw
 from sparkdim.sources.schemas import MEASURES
-from sparkdim.sources.store import (read_table, recover_partitions, replace_partitions,
-                                    replace_table, table_exists, upsert, write_partitions)
+from sparkdim.sources.store import merge_partitions, read_table, replace_table, write_partitions
 
 FACT_KEYS = ["game_id", "dim_team_id", "dim_player_id"]
 DETAIL_KEYS = ["game_id", "team_id", "player_id"]
@@ -85,19 +84,10 @@ def fact_game_details_enriched(spark: SparkSession, source_dir: str) -> DataFram
 def merge_fact(spark: SparkSession, path: str, updates: DataFrame) -> None:
     """Upsert fact rows by key into the stored fact, rewriting only touched seasons.
 
-    The touched seasons are the distinct seasons of the update (one value per
-    partition), so only those folders are read, merged and replaced.
+    Touched are the seasons of the update and those in which its games stood
+    before: a game whose season is corrected leaves the old one.
     """
-    recover_partitions(spark, path, "dim_season")
-    if not table_exists(spark, path):
-        write_partitions(updates, path, "dim_season")
-        return
-    seasons = [r[0] for r in updates.select("dim_season").distinct().collect()]
-    if not seasons:
-        return
-    target = read_fact(spark, path).where(F.col("dim_season").isin(seasons))
-    merged = upsert(target, updates.select(*FACT_COLUMNS), FACT_KEYS)
-    replace_partitions(spark, merged, path, "dim_season")
+    merge_partitions(spark, path, updates.select(*FACT_COLUMNS), FACT_KEYS, "dim_season", "game_id")
 
 
 def fact_game_details_merge(spark: SparkSession, source_dir: str,
@@ -261,6 +251,30 @@ def player_rolling_points(spark: SparkSession, source_dir: str, games_back: int
                       F.col("n_rows").alias("n_games"))
 
 
+def game_details_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games, points and wins by player and team, by player and season, and by team.
+
+    All three groupings come from one scan.  Rows are first reduced to one per
+    group and game, so a game that a player spent on both teams counts once
+    and no distinct count is left for the groups themselves.
+    """
+    winner = games(spark, source_dir).select("game_id", F.when(F.col("home_team_wins") == 1, F.col("home_team_id")).when(
+        F.col("home_team_wins") == 0, F.col("visitor_team_id")).alias("winner"))
+    rows = fact(spark, source_dir).join(winner, "game_id").select(
+        "game_id", F.col("dim_player_id").alias("player_id"), F.col("dim_team_id").alias("team_id"),
+        F.col("dim_season").alias("season"), "m_pts", F.coalesce(F.col("dim_team_id") == F.col("winner"), F.lit(False)).alias("won"))
+    groupings = {"player_team": ["player_id", "team_id"], "player_season": ["player_id", "season"], "team": ["team_id"]}
+    keys = ["player_id", "team_id", "season"]
+    per_game = rows.groupingSets([[*g, "game_id"] for g in groupings.values()], *keys, "game_id").agg(
+        F.grouping_id(*keys, "game_id").alias("unused"), F.sum("m_pts").alias("pts"), F.max("won").alias("won"))
+    # A key that a grouping doesn't use sets its bit; the game is always used.
+    names = {sum(8 >> i for i, k in enumerate(keys) if k not in g): name for name, g in groupings.items()}
+    name = F.element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), F.col("unused").cast("int"))
+    return per_game.groupBy(name.alias("grouping"), *keys).agg(
+        F.count(F.lit(1)).alias("games"), F.coalesce(F.sum("pts"), F.lit(0)).cast("bigint").alias("total_pts"),
+        F.count_if("won").alias("wins"))
+
+
 def points_quantiles_approx(spark: SparkSession, source_dir: str,
                             accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of points per player-game by season."""

@@ -114,3 +114,15 @@ FROM ({FACT_ROWS}) WHERE m_pts IS NOT NULL
 WINDOW w AS (PARTITION BY dim_player_id ORDER BY dim_game_date, game_id, dim_team_id
              ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
 """
+
+GAME_DETAILS_DASHBOARD = f"""
+WITH g AS (
+  SELECT DISTINCT game_id, CASE home_team_wins WHEN 1 THEN home_team_id WHEN 0 THEN visitor_team_id END AS winner
+  FROM games),
+f AS (SELECT *, CASE WHEN dim_team_id = winner THEN game_id END AS won FROM ({FACT_GAME_DETAILS_LOAD}) JOIN g USING (game_id))
+SELECT CASE WHEN grouping(dim_player_id) = 1 THEN 'team' WHEN grouping(dim_team_id) = 1 THEN 'player_season'
+            ELSE 'player_team' END AS grouping,
+       dim_player_id AS player_id, dim_team_id AS team_id, dim_season AS season, count(DISTINCT game_id) AS games,
+       CAST(coalesce(sum(m_pts), 0) AS BIGINT) AS total_pts, count(DISTINCT won) AS wins
+FROM f GROUP BY GROUPING SETS ((dim_player_id, dim_team_id), (dim_player_id, dim_season), (dim_team_id))
+"""

@@ -16,12 +16,12 @@ from sparkdim.operators.facts import dedupe_copies, dedupe_first
 from sparkdim.operators.graph import (EDGE_KEY, EDGE_TYPES, VERTEX_KEY, VERTEX_TYPES,
                                       aggregate_edges, aggregate_vertices, bfs_hops,
                                       connected_components, cooccurrence_pairs, key_violations,
-                                      neighbors, pagerank, to_edges, to_vertices)
+                                      neighbors, pagerank, to_edges, to_vertices, triangle_counts)
 from sparkdim.plans.common import Warehouse
 from sparkdim.plans.games import games
 from sparkdim.sources.raw import read_raw
 from sparkdim.sources.store import read_table, write_partitions
-from sparkdim.session import ensure_checkpoint_dir
+from sparkdim.session import ensure_checkpoint_dir, stored
 
 
 def _details(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -188,16 +188,26 @@ def graph_max_points_per_player(spark: SparkSession, source_dir: str) -> DataFra
     return out.orderBy(F.col("max_pts").desc_nulls_first(), F.col("player_name").asc_nulls_last())
 
 
+def all_vertices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Game, player and team vertices."""
+    return (game_vertices(spark, source_dir).unionByName(player_vertices(spark, source_dir))
+            .unionByName(team_vertices(spark, source_dir)))
+
+
+def all_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Edges between players and games, and between players."""
+    return plays_in_edges(spark, source_dir).unionByName(player_pair_edges(spark, source_dir))
+
+
 def graph_load(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build, check and store the whole graph; return row counts per vertex and edge type.
 
     Refuses to write when a vertex or edge key repeats or a type is unknown.
     """
     wh = Warehouse(spark, "graph", warehouse)
-    vertices = (game_vertices(spark, source_dir)
-                .unionByName(player_vertices(spark, source_dir))
-                .unionByName(team_vertices(spark, source_dir)))
-    edges = plays_in_edges(spark, source_dir).unionByName(player_pair_edges(spark, source_dir))
+    # Computed once for the checks and the write.
+    vertices = stored(all_vertices(spark, source_dir), "graph_vertices")
+    edges = stored(all_edges(spark, source_dir), "graph_edges")
     vbad = key_violations(vertices, VERTEX_KEY, {"type": VERTEX_TYPES})
     ebad = key_violations(edges, EDGE_KEY, {"edge_type": EDGE_TYPES, "subject_type": VERTEX_TYPES,
                                             "object_type": VERTEX_TYPES})
@@ -249,6 +259,17 @@ def player_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
     return pagerank(players, links, "player_id", "src", "dst")
 
 
+def player_clustering(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of the players that each player met also met each other."""
+    m = _membership(spark, source_dir)
+    links = m.select("game_id", F.col("player_id").alias("u")).join(m.select("game_id", F.col("player_id").alias("v")), "game_id")
+    counts = triangle_counts(links.where(F.col("u") < F.col("v")), "u", "v").withColumnRenamed("node", "player_id")
+    out = m.select("player_id").distinct().join(counts, "player_id", "left").select(
+        "player_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_links", "triangles")])
+    pairs = F.col("n_links") * (F.col("n_links") - 1) / F.lit(2.0)
+    return out.withColumn("clustering", F.when(F.col("n_links") < 2, F.lit(0.0)).otherwise(F.col("triangles") / pairs))
+
+
 def player_teammate_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct teammates and opponents each player shared a game with."""
     d = _details(spark, source_dir).select("game_id", "team_id", "player_id").distinct()

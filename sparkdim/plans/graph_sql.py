@@ -134,3 +134,14 @@ SELECT e.player_id, CAST(coalesce(c.teammates, 0) AS BIGINT) AS teammates,
        CAST(coalesce(c.opponents, 0) AS BIGINT) AS opponents
 FROM (SELECT DISTINCT player_id FROM d) e LEFT JOIN c ON c.p = e.player_id
 """
+
+PLAYER_CLUSTERING = """
+WITH links AS (SELECT DISTINCT a.player_id AS u, b.player_id AS v
+               FROM game_details a JOIN game_details b ON a.game_id = b.game_id AND a.player_id <> b.player_id),
+counts AS (SELECT u, count(*) AS n FROM links GROUP BY u),
+closed AS (SELECT x.u, count(*) // 2 AS t FROM links x JOIN links y ON x.u = y.u JOIN links z ON z.u = x.v AND z.v = y.v GROUP BY x.u)
+SELECT player_id, coalesce(n, 0) AS n_links, coalesce(t, 0) AS triangles,
+       CASE WHEN coalesce(n, 0) < 2 THEN 0.0 ELSE coalesce(t, 0) / (n * (n - 1) / 2.0) END::DOUBLE AS clustering
+FROM (SELECT DISTINCT player_id FROM game_details)
+LEFT JOIN counts ON counts.u = player_id LEFT JOIN closed ON closed.u = player_id
+"""

@@ -55,9 +55,10 @@ def user_devices_deduped(spark: SparkSession, source_dir: str,
     return out.select("user_id", "browser_type", F.col("event_date").cast("date"), "num_events")
 
 
-def _user_device_snapshots(spark, source_dir, start, end, emit_from=None) -> DataFrame:
-    return datelist_snapshots(user_device_days(spark, source_dir), USER_DEVICE_KEYS,
-                              "event_date", start, end, emit_from=emit_from,
+def user_device_snapshots(days: DataFrame, start: dt.date = MONTH_START, end: dt.date = MONTH_END,
+                          emit_from: dt.date | None = None) -> DataFrame:
+    """Daily (user, browser) date lists from :func:`user_device_days`."""
+    return datelist_snapshots(days, USER_DEVICE_KEYS, "event_date", start, end, emit_from=emit_from,
                               dates="device_activity_datelist", snapshot="date")
 
 
@@ -70,7 +71,7 @@ def user_devices_cumulated_backfill(spark: SparkSession, source_dir: str,
                                     warehouse: str | None = None) -> DataFrame:
     """Store every daily (user, browser) date-list snapshot of January 2023."""
     wh = Warehouse(spark, "user_devices_cumulated", warehouse)
-    write_partitions(_user_device_snapshots(spark, source_dir, MONTH_START, MONTH_END),
+    write_partitions(user_device_snapshots(user_device_days(spark, source_dir)),
                      wh.path("user_devices_cumulated"), "date")
     return read_dated(spark, wh.path("user_devices_cumulated")).select(
         *USER_DEVICE_KEYS, "device_activity_datelist", "date")
@@ -118,15 +119,15 @@ def user_devices_cumulated_step(spark: SparkSession, source_dir: str,
     """Roll the stored (user, browser) date lists forward to ``day``."""
     wh = Warehouse(spark, "user_devices_step", warehouse)
     path = wh.path("user_devices_cumulated")
-    write_partitions(_user_device_snapshots(spark, source_dir, MONTH_START,
-                                            day - dt.timedelta(days=1)), path, "date")
+    write_partitions(user_device_snapshots(user_device_days(spark, source_dir), MONTH_START,
+                                           day - dt.timedelta(days=1)), path, "date")
     user_devices_step(spark, source_dir, path, day)
     return read_dated(spark, path, F.col("date") == F.lit(day)).select(
         *USER_DEVICE_KEYS, "device_activity_datelist", "date")
 
 
 def _bitmap(spark: SparkSession, source_dir: str, top_bit_age: int) -> DataFrame:
-    snap = _user_device_snapshots(spark, source_dir, MONTH_START, MONTH_END, emit_from=MONTH_END)
+    snap = user_device_snapshots(user_device_days(spark, source_dir), emit_from=MONTH_END)
     out = datelist_bitmap(snap, "device_activity_datelist", MONTH_END, MONTH_START, top_bit_age)
     return out.select(*USER_DEVICE_KEYS, "days_active", "days_active_bits",
                       "dim_is_monthly_active", "dim_is_weekly_active")
@@ -149,7 +150,8 @@ def host_days(events: DataFrame) -> DataFrame:
     return daily_activity(events, ["host"], "event_time")
 
 
-def _host_snapshots(spark, source_dir, start, end) -> DataFrame:
+def host_snapshots(spark: SparkSession, source_dir: str, start: dt.date = MONTH_START, end: dt.date = MONTH_END) -> DataFrame:
+    """Daily host date lists."""
     return datelist_snapshots(host_days(hits(spark, source_dir)), ["host"], "event_date",
                               start, end, dates="host_activity_datelist", snapshot="date")
 
@@ -158,7 +160,7 @@ def host_cumulated_backfill(spark: SparkSession, source_dir: str,
                             warehouse: str | None = None) -> DataFrame:
     """Store every daily host date-list snapshot of January 2023."""
     wh = Warehouse(spark, "host_cumulated", warehouse)
-    write_partitions(_host_snapshots(spark, source_dir, MONTH_START, MONTH_END),
+    write_partitions(host_snapshots(spark, source_dir),
                      wh.path("host_cumulated"), "date")
     return read_dated(spark, wh.path("host_cumulated")).select(
         "host", "host_activity_datelist", "date")
@@ -187,7 +189,7 @@ def host_cumulated_step(spark: SparkSession, source_dir: str, warehouse: str | N
     """Roll the stored host date lists forward to ``day``."""
     wh = Warehouse(spark, "host_step", warehouse)
     path = wh.path("host_cumulated")
-    write_partitions(_host_snapshots(spark, source_dir, MONTH_START, day - dt.timedelta(days=1)),
+    write_partitions(host_snapshots(spark, source_dir, MONTH_START, day - dt.timedelta(days=1)),
                      path, "date")
     host_step(spark, source_dir, path, day)
     return read_dated(spark, path, F.col("date") == F.lit(day)).select(
@@ -208,7 +210,8 @@ def host_daily_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return host_day_metrics(hits(spark, source_dir))
 
 
-def _month_arrays(spark, source_dir, through: dt.date) -> DataFrame:
+def month_arrays(spark: SparkSession, source_dir: str, through: dt.date = MONTH_END) -> DataFrame:
+    """Per host, one array of daily hits and one of daily visitors, from day 1 to ``through``."""
     ev = hits(spark, source_dir).where(day_range("event_time", MONTH_START, through))
     daily = host_day_metrics(ev).select("host", "event_date", F.col("hits").alias("hit_array"),
                                         F.col("visitors").alias("unique_visitors"))
@@ -225,7 +228,7 @@ def host_activity_reduced_month(spark: SparkSession, source_dir: str,
                                 through: dt.date = MONTH_END) -> DataFrame:
     """Store per-host daily hit and visitor arrays for January 2023."""
     wh = Warehouse(spark, "host_activity_reduced", warehouse)
-    write_partitions(_month_arrays(spark, source_dir, through), wh.path("host_activity_reduced"),
+    write_partitions(month_arrays(spark, source_dir, through), wh.path("host_activity_reduced"),
                      "month")
     return read_month_arrays(spark, wh.path("host_activity_reduced"))
 
@@ -264,7 +267,7 @@ def host_activity_reduced_step(spark: SparkSession, source_dir: str,
     """Upsert ``day`` into the stored arrays built through the day before."""
     wh = Warehouse(spark, "host_reduced_step", warehouse)
     path = wh.path("host_activity_reduced")
-    write_partitions(_month_arrays(spark, source_dir, day - dt.timedelta(days=1)), path, "month")
+    write_partitions(month_arrays(spark, source_dir, day - dt.timedelta(days=1)), path, "month")
     host_reduced_step(spark, source_dir, path, day)
     return read_month_arrays(spark, path)
 
@@ -279,7 +282,7 @@ def host_activity_weekly(spark: SparkSession, source_dir: str,
     day's distinct visitors; distinct visitors over a week are not additive.
     """
     wh = Warehouse(spark, "host_activity_weekly", warehouse)
-    write_partitions(_month_arrays(spark, source_dir, MONTH_END), wh.path("host_activity_reduced"),
+    write_partitions(month_arrays(spark, source_dir, MONTH_END), wh.path("host_activity_reduced"),
                      "month")
     stored = read_month_arrays(spark, wh.path("host_activity_reduced"))
     weeks = array_period_sums(stored, {"hit_array": "hits", "unique_visitors": "visitor_days"},
@@ -363,6 +366,23 @@ def sessions_of(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return s.withColumnRenamed("n_distinct", "hosts")
 
 
+def signup_conversion_by_page(spark: SparkSession, source_dir: str, goal: str = "/signup") -> DataFrame:
+    """How often a user who opened a page went on to ``goal`` later the same day.
+
+    Order within a day needs two times only: a user's first hit on the page
+    and its last on the goal.  Hits are reduced to those before anything is
+    joined, so a user with very many hits costs one row per page and day.
+    """
+    ev = hits(spark, source_dir).where(day_range("event_time", MONTH_START, MONTH_END) & F.col("user_id").isNotNull())
+    pages = ev.groupBy("user_id", F.to_date("event_time").alias("day"), F.substring_index("url", "?", 1).alias("page")).agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+    reached = pages.where(F.col("page") == goal).select("user_id", "day", F.col("last").alias("reached"))
+    days = pages.where(F.col("page") != goal).join(reached, ["user_id", "day"], "left")
+    out = days.groupBy("page").agg(F.count(F.lit(1)).alias("user_days"),
+                                   F.count_if(F.col("reached") > F.col("first")).alias("converted"))
+    return out.withColumn("conversion_rate", F.col("converted").cast("double") / F.col("user_days"))
+
+
 # ---------------------------------------------------------------- raw hits
 
 

@@ -183,3 +183,15 @@ FROM hosts h CROSS JOIN weeks
 LEFT JOIN daily ON daily.host = h.host AND (daily.d - DATE '2023-01-01') // 7 = weeks.w
 GROUP BY h.host, weeks.w
 """
+
+SIGNUP_CONVERSION_BY_PAGE = f"""
+WITH h AS (
+  SELECT user_id, CAST(event_time AS DATE) AS d, event_time AS t, split_part(url, '?', 1) AS page
+  FROM web_events WHERE user_id IS NOT NULL AND {JAN}),
+days AS (SELECT user_id, d, page, min(t) AS first FROM h WHERE page <> '/signup' GROUP BY ALL)
+SELECT page, count(*) AS user_days, count(*) FILTER (WHERE went) AS converted,
+       count(*) FILTER (WHERE went) / count(*)::DOUBLE AS conversion_rate
+FROM (SELECT page, EXISTS (SELECT 1 FROM h WHERE h.user_id = days.user_id AND h.d = days.d AND h.page = '/signup'
+                             AND h.t > days.first) AS went FROM days)
+GROUP BY page
+"""

@@ -1,4 +1,4 @@
-"""Declared schemas of the seven raw tables.
+"""Declared schemas of the raw tables.
 
 Reading with a declared schema keeps every load typed the same way whatever
 the files say, and lets the scan prune columns without inferring anything.
@@ -126,6 +126,7 @@ RAW_SCHEMAS = {
     "game_details": GAME_DETAILS,
     "devices": DEVICES,
     "web_events": WEB_EVENTS,
+    "web_events_next": WEB_EVENTS,
 }
 
 # Natural keys of the raw tables: rows equal on these are copies of one another.

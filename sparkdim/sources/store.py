@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +31,6 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str] | str) ->
        .parquet(path))
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append ``df`` to an unpartitioned stored table."""
-    df.write.mode("append").parquet(path)
-
-
 def replace_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as the whole content of an unpartitioned table."""
     df.write.mode("overwrite").parquet(path)
@@ -123,8 +119,8 @@ class ProgressLog:
                       if s.getPath().getName().startswith("done-"))
 
 
-def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
-                       partition_by: list[str] | str) -> None:
+def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | str,
+                       write: Callable[[DataFrame], None] | None = None) -> None:
     """Replace partitions of ``path`` with ``df`` when ``df`` was read from them.
 
     Overwriting a partition deletes the old folder and then moves the new
@@ -133,26 +129,67 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
     written completely to a staging folder and recorded as pending, then
     copied over the partitions, then recorded as applied.  Any pending stage
     left by an interrupted run is applied again before new work starts
-    (see :func:`recover_partitions`).
+    (see :func:`recover_partitions`).  ``write`` stores the staged rows, by
+    default with :func:`write_partitions`.
     """
-    recover_partitions(spark, path, partition_by)
+    recover_partitions(spark, path, partition_by, write)
     stage_id = uuid.uuid4().hex
     stage = os.path.join(path + "_staging", stage_id)
     df.write.mode("errorifexists").parquet(stage)
     log = ProgressLog(spark, path + "_staging_log")
     log.mark_done(f"staged-{stage_id}")
-    _apply_stage(spark, stage, path, partition_by)
+    _apply_stage(spark, stage, path, partition_by, write)
     log.mark_done(f"applied-{stage_id}")
     _delete(spark, stage)  # made above, in this same call
 
 
+def merge_partitions(spark: SparkSession, path: str, updates: DataFrame, keys: list[str], partition: str,
+                     placed_by: str) -> None:
+    """Upsert ``updates`` by key into a partitioned table, also where a key changes its partition.
+
+    A small table beside it records in which partitions each value of the key
+    column ``placed_by`` has ever had rows.  It tells where older rows of the
+    updated keys may lie, so only those partitions and the updates' own are
+    read and written.  ``updates`` has one row per key.  If a merge is
+    interrupted, running it again completes it; merging the same rows twice
+    changes nothing.
+    """
+    recover_partitions(spark, path, partition)
+    places, known = path + "_places", None
+    pairs = lambda rows: rows.select(placed_by, F.col(partition).alias("place")).distinct()
+    if not table_exists(spark, path):
+        write_partitions(updates, path, partition)
+        pairs(updates).write.mode("append").parquet(places)
+        return
+    stored = read_table(spark, path)
+    stored = stored.withColumn(partition, F.col(partition).cast(updates.schema[partition].dataType)).select(*updates.columns)
+    if not table_exists(spark, places):
+        pairs(stored).write.mode("append").parquet(places)
+    known = read_table(spark, places)
+    of_updates = [r[0] for r in updates.select(partition).distinct().collect()]
+    touched = known.join(updates.select(placed_by).distinct(), placed_by, "left_semi").select("place").distinct()
+    elsewhere = [r[0] for r in touched.collect() if r[0] not in of_updates]
+    if not of_updates:
+        return
+    # Places come first: one too many costs a partition's rewrite, one missing would leave an old row behind.
+    pairs(updates).join(known, [placed_by, "place"], "left_anti").write.mode("append").parquet(places)
+    merged = upsert(stored.where(F.col(partition).isin(of_updates + elsewhere)), updates, keys)
+    left = {r[0] for r in merged.select(partition).distinct().collect()} if elsewhere else set()
+    replace_partitions(spark, merged, path, partition)
+    for value in elsewhere:
+        if value not in left:  # all its rows have moved, so nothing was written over them
+            nothing = spark.createDataFrame([], updates.drop(partition).schema)
+            nothing.write.mode("overwrite").parquet(os.path.join(path, f"{partition}={value}"))
+
+
 def _delete(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def recover_partitions(spark: SparkSession, path: str, partition_by: list[str] | str) -> None:
+def recover_partitions(spark: SparkSession, path: str, partition_by: list[str] | str,
+                       write: Callable[[DataFrame], None] | None = None) -> None:
     """Apply any staged replacement of ``path`` that an interrupted run left pending."""
     log = ProgressLog(spark, path + "_staging_log")
     done = set(log.done())
@@ -160,9 +197,13 @@ def recover_partitions(spark: SparkSession, path: str, partition_by: list[str] |
         if entry.startswith("staged-"):
             stage_id = entry[len("staged-"):]
             if f"applied-{stage_id}" not in done:
-                _apply_stage(spark, os.path.join(path + "_staging", stage_id), path, partition_by)
+                _apply_stage(spark, os.path.join(path + "_staging", stage_id), path, partition_by, write)
                 log.mark_done(f"applied-{stage_id}")
 
 
-def _apply_stage(spark: SparkSession, stage: str, path: str, partition_by) -> None:
-    write_partitions(spark.read.parquet(stage), path, partition_by)
+def _apply_stage(spark: SparkSession, stage: str, path: str, partition_by, write) -> None:
+    rows = spark.read.parquet(stage)
+    if write is None:
+        write_partitions(rows, path, partition_by)
+    else:
+        write(rows)
