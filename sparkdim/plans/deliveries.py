@@ -23,14 +23,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sparkdim.operators.activity import (datelist_corrected, datelist_extend, day_range, late_days,
                                          metric_arrays_month, metric_arrays_patch)
 from sparkdim.operators.visitors import count_members, member_bitmaps, merge_bitmaps, number_members
 from sparkdim.plans.common import Warehouse
 from sparkdim.plans.web import (HOST_METRICS, MONTH_END, MONTH_START, USER_DEVICE_KEYS, browsers, host_day_metrics,
-                                host_reduced_step, read_month_arrays)
+                                host_reduced_step, host_table, read_month_arrays, user_device_table)
 from sparkdim.session import stored
 from sparkdim.sources.bucketed import SnapshotTable
 from sparkdim.sources.raw import read_raw
@@ -39,12 +38,6 @@ from sparkdim.sources.store import (ProgressLog, read_table, recover_partitions,
 
 NEXT_END = dt.date(2023, 2, 28)
 HIT_DAYS = "hits_daily_rollup"
-HOST_DATES = T.StructType([T.StructField("host", T.StringType()),
-                           T.StructField("host_activity_datelist", T.ArrayType(T.DateType())),
-                           T.StructField("date", T.DateType())])
-USER_DATES = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("browser_type", T.StringType()),
-                           T.StructField("device_activity_datelist", T.ArrayType(T.DateType())),
-                           T.StructField("date", T.DateType())])
 
 
 def both_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -140,13 +133,13 @@ def apply_delivery(spark: SparkSession, root: str, events: DataFrame, devices: D
     days = hit_days(spark, f"{root}/{HIT_DAYS}", first, last)
 
     hosts = days.where(F.col("host").isNotNull()).select("host", "event_date", "delivery").distinct()
-    table = SnapshotTable(spark, f"{root}/host_cumulated", HOST_DATES, ["host"])
+    table = host_table(spark, f"{root}/host_cumulated")
     advance_dates(table, hosts, hosts.where(F.col("delivery") == delivery), "host_activity_datelist", first, newest, last)
 
     users = days.where(F.col("user_id").isNotNull() & F.col("device_id").isNotNull()).select(
         "user_id", "device_id", "event_date", "delivery").distinct()
     users = users.join(devices, "device_id").select(*USER_DEVICE_KEYS, "event_date", "delivery").distinct()
-    table = SnapshotTable(spark, f"{root}/user_devices_cumulated", USER_DATES, USER_DEVICE_KEYS)
+    table = user_device_table(spark, f"{root}/user_devices_cumulated")
     advance_dates(table, users, users.where(F.col("delivery") == delivery), "device_activity_datelist", first, newest, last)
 
     advance_arrays(spark, f"{root}/host_activity_reduced", days, delivery, first, newest, last)
@@ -187,7 +180,7 @@ def host_cumulated_months(spark: SparkSession, source_dir: str, warehouse: str |
                           first: dt.date = MONTH_START, last: dt.date = NEXT_END) -> DataFrame:
     """Store the daily host date lists of ``[first, last]`` from the hits of both deliveries."""
     wh = Warehouse(spark, "host_cumulated_months", warehouse)
-    table = SnapshotTable(spark, wh.path("host_cumulated"), HOST_DATES, ["host"])
+    table = host_table(spark, wh.path("host_cumulated"))
     days = both_deliveries(spark, source_dir).where(F.col("host").isNotNull()).select(
         "host", F.to_date("event_time").alias("event_date")).distinct()
     advance_dates(table, days, days, "host_activity_datelist", first, None, last)

@@ -13,7 +13,6 @@ from sparkdim.operators.graph import EDGE_KEY, VERTEX_KEY
 from sparkdim.operators.scd import scd2_backfill
 from sparkdim.plans import actors, games, graph, players, web
 from sparkdim.plans.common import Warehouse
-from sparkdim.plans.deliveries import HOST_DATES, USER_DATES
 from sparkdim.sources.checked import write_checked
 from sparkdim.sources.schemas import MEASURES
 from sparkdim.sources.store import read_table
@@ -45,8 +44,8 @@ TABLES: dict[str, tuple[T.StructType, list[str], str | None]] = {
                 **{games.MEASURE_NAMES[m]: INT for m in MEASURES}), games.FACT_KEYS, "dim_season"),
     "deduped": (_struct(user_id=LONG, browser_type=STRING, event_date=DATE, num_events=LONG),
                 ["user_id", "browser_type", "event_date"], "event_date"),
-    "user_devices_cumulated": (USER_DATES, ["user_id", "browser_type", "date"], "date"),
-    "host_cumulated": (HOST_DATES, ["host", "date"], "date"),
+    "user_devices_cumulated": (web.USER_DATES, ["user_id", "browser_type", "date"], "date"),
+    "host_cumulated": (web.HOST_DATES, ["host", "date"], "date"),
     "host_activity_reduced": (
         _struct(month=DATE, host=STRING, hit_array=LONGS, unique_visitors=LONGS),
         ["month", "host"], "month"),
@@ -77,7 +76,7 @@ def builders(spark: SparkSession, source_dir: str, wh: Warehouse) -> dict[str, C
         "fact_game_details": lambda: games.fact(spark, source_dir),
         "deduped": lambda: web.user_device_days(spark, source_dir),
         "user_devices_cumulated": lambda: web.user_device_snapshots(read_stored(spark, wh, "deduped")),
-        "host_cumulated": lambda: web.host_snapshots(spark, source_dir),
+        "host_cumulated": lambda: web.host_snapshots(web.host_days(web.hits(spark, source_dir))),
         "host_activity_reduced": lambda: web.month_arrays(spark, source_dir),
         "vertices": lambda: graph.all_vertices(spark, source_dir),
         "edges": lambda: graph.all_edges(spark, source_dir),

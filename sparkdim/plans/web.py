@@ -11,12 +11,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkdim.operators.activity import (active_counts, array_period_sums, cohort_retention,
                                          datelist_bitmap, datelist_snapshots, datelist_step,
                                          daily_activity, day_range, longest_streaks,
                                          metric_arrays_month, metric_arrays_step, sessions)
 from sparkdim.plans.common import Warehouse
+from sparkdim.sources.bucketed import SnapshotTable
 from sparkdim.sources.raw import read_raw
 from sparkdim.sources.store import (ProgressLog, read_partition, read_table, recover_partitions,
                                     replace_partitions, replace_table, table_exists, write_partitions)
@@ -25,6 +27,12 @@ MONTH_START = dt.date(2023, 1, 1)
 MONTH_END = dt.date(2023, 1, 31)
 USER_DEVICE_KEYS = ["user_id", "browser_type"]
 HOST_METRICS = ["hit_array", "unique_visitors"]
+HOST_DATES = T.StructType([T.StructField("host", T.StringType()),
+                           T.StructField("host_activity_datelist", T.ArrayType(T.DateType())),
+                           T.StructField("date", T.DateType())])
+USER_DATES = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("browser_type", T.StringType()),
+                           T.StructField("device_activity_datelist", T.ArrayType(T.DateType())),
+                           T.StructField("date", T.DateType())])
 WEB_COLUMNS = ["url", "referrer", "user_id", "device_id", "host", "event_time"]
 
 
@@ -32,6 +40,32 @@ def hits(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_raw(spark, source_dir, "web_events")
 
 
+def host_table(spark: SparkSession, path: str, **layout: int) -> SnapshotTable:
+    """The stored daily date lists of hosts."""
+    return SnapshotTable(spark, path, HOST_DATES, ["host"], **layout)
+
+
+def user_device_table(spark: SparkSession, path: str, **layout: int) -> SnapshotTable:
+    """The stored daily date lists of users and browsers."""
+    return SnapshotTable(spark, path, USER_DATES, USER_DEVICE_KEYS, **layout)
+
+
+def append_day(table: SnapshotTable, today: DataFrame, day: dt.date, dates: str) -> None:
+    """Append the snapshot of ``day``, for the keys of the day before and of ``today``.
+
+    Only today's keys are shuffled; the stored snapshot is joined in its
+    buckets.  A new table starts with ``day``; any other must hold the day before.
+    """
+    before = day - dt.timedelta(days=1)
+    if table.has(before):
+        prev = table.read(before)
+    elif table.is_empty():
+        prev = table.spark.createDataFrame([], table.schema)
+    else:
+        raise ValueError(f"{table.path} holds no snapshot of {before}")
+    table.write(datelist_step(prev, table.by_bucket(today.select(*table.keys).distinct()), table.keys, day, dates=dates))
+
+
 def browsers(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per device with a known browser; repeated device rows are copies."""
     dev = read_raw(spark, source_dir, "devices").select("device_id", "browser_type")
@@ -95,12 +129,6 @@ def user_devices_step(spark: SparkSession, source_dir: str, path: str, day: dt.d
     ``day_hits`` is the day's :func:`day_rollup`; without it the day's hits
     are read.
     """
-    prev_day = day - dt.timedelta(days=1)
-    if day == MONTH_START:
-        prev = spark.createDataFrame([], "user_id bigint, browser_type string, "
-                                         "device_activity_datelist array<date>")
-    else:
-        prev = read_partition(spark, path, "date", prev_day)
     if day_hits is not None:
         today = (day_hits.where(F.col("user_id").isNotNull() & F.col("device_id").isNotNull())
                  .select("user_id", "device_id").join(browsers(spark, source_dir), "device_id")
@@ -109,21 +137,23 @@ def user_devices_step(spark: SparkSession, source_dir: str, path: str, day: dt.d
         ev = hits(spark, source_dir).where(day_range("event_time", day, day))
         today = daily_activity(ev, USER_DEVICE_KEYS, "event_time",
                                lookup=browsers(spark, source_dir), on="device_id")
-    step = datelist_step(prev, today, USER_DEVICE_KEYS, day, dates="device_activity_datelist")
-    write_partitions(step, path, "date")
+    append_day(user_device_table(spark, path), today, day, "device_activity_datelist")
 
 
 def user_devices_cumulated_step(spark: SparkSession, source_dir: str,
                                 warehouse: str | None = None,
                                 day: dt.date = MONTH_END) -> DataFrame:
-    """Roll the stored (user, browser) date lists forward to ``day``."""
+    """Roll the stored (user, browser) date lists forward to ``day``.
+
+    The snapshot of the day before is used as it is stored, and made from the
+    hits only if it isn't.
+    """
     wh = Warehouse(spark, "user_devices_step", warehouse)
-    path = wh.path("user_devices_cumulated")
-    write_partitions(user_device_snapshots(user_device_days(spark, source_dir), MONTH_START,
-                                           day - dt.timedelta(days=1)), path, "date")
-    user_devices_step(spark, source_dir, path, day)
-    return read_dated(spark, path, F.col("date") == F.lit(day)).select(
-        *USER_DEVICE_KEYS, "device_activity_datelist", "date")
+    table, before = user_device_table(spark, wh.path("user_devices_cumulated")), day - dt.timedelta(days=1)
+    if not table.has(before):
+        table.write(user_device_snapshots(table.by_bucket(user_device_days(spark, source_dir)), MONTH_START, before, before))
+    user_devices_step(spark, source_dir, table.path, day)
+    return table.read(day)
 
 
 def _bitmap(spark: SparkSession, source_dir: str, top_bit_age: int) -> DataFrame:
@@ -150,17 +180,18 @@ def host_days(events: DataFrame) -> DataFrame:
     return daily_activity(events, ["host"], "event_time")
 
 
-def host_snapshots(spark: SparkSession, source_dir: str, start: dt.date = MONTH_START, end: dt.date = MONTH_END) -> DataFrame:
-    """Daily host date lists."""
-    return datelist_snapshots(host_days(hits(spark, source_dir)), ["host"], "event_date",
-                              start, end, dates="host_activity_datelist", snapshot="date")
+def host_snapshots(days: DataFrame, start: dt.date = MONTH_START, end: dt.date = MONTH_END,
+                   emit_from: dt.date | None = None) -> DataFrame:
+    """Daily host date lists from :func:`host_days`."""
+    return datelist_snapshots(days, ["host"], "event_date", start, end, emit_from=emit_from,
+                              dates="host_activity_datelist", snapshot="date")
 
 
 def host_cumulated_backfill(spark: SparkSession, source_dir: str,
                             warehouse: str | None = None) -> DataFrame:
     """Store every daily host date-list snapshot of January 2023."""
     wh = Warehouse(spark, "host_cumulated", warehouse)
-    write_partitions(host_snapshots(spark, source_dir),
+    write_partitions(host_snapshots(host_days(hits(spark, source_dir))),
                      wh.path("host_cumulated"), "date")
     return read_dated(spark, wh.path("host_cumulated")).select(
         "host", "host_activity_datelist", "date")
@@ -173,27 +204,24 @@ def host_step(spark: SparkSession, source_dir: str, path: str, day: dt.date,
     ``day_hits`` is the day's :func:`day_rollup`; without it the day's hits
     are read.
     """
-    if day == MONTH_START:
-        prev = spark.createDataFrame([], "host string, host_activity_datelist array<date>")
-    else:
-        prev = read_partition(spark, path, "date", day - dt.timedelta(days=1))
     if day_hits is None:
         day_hits = hits(spark, source_dir).where(day_range("event_time", day, day))
-    today = day_hits.where(F.col("host").isNotNull()).select("host")
-    write_partitions(datelist_step(prev, today, ["host"], day, dates="host_activity_datelist"),
-                     path, "date")
+    append_day(host_table(spark, path), day_hits.where(F.col("host").isNotNull()), day, "host_activity_datelist")
 
 
 def host_cumulated_step(spark: SparkSession, source_dir: str, warehouse: str | None = None,
                         day: dt.date = MONTH_END) -> DataFrame:
-    """Roll the stored host date lists forward to ``day``."""
+    """Roll the stored host date lists forward to ``day``.
+
+    The snapshot of the day before is used as it is stored, and made from the
+    hits only if it isn't.
+    """
     wh = Warehouse(spark, "host_step", warehouse)
-    path = wh.path("host_cumulated")
-    write_partitions(host_snapshots(spark, source_dir, MONTH_START, day - dt.timedelta(days=1)),
-                     path, "date")
-    host_step(spark, source_dir, path, day)
-    return read_dated(spark, path, F.col("date") == F.lit(day)).select(
-        "host", "host_activity_datelist", "date")
+    table, before = host_table(spark, wh.path("host_cumulated")), day - dt.timedelta(days=1)
+    if not table.has(before):
+        table.write(host_snapshots(table.by_bucket(host_days(hits(spark, source_dir))), MONTH_START, before, before))
+    host_step(spark, source_dir, table.path, day)
+    return table.read(day)
 
 
 def host_day_metrics(events: DataFrame) -> DataFrame:
@@ -211,11 +239,12 @@ def host_daily_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def month_arrays(spark: SparkSession, source_dir: str, through: dt.date = MONTH_END) -> DataFrame:
-    """Per host, one array of daily hits and one of daily visitors, from day 1 to ``through``."""
-    ev = hits(spark, source_dir).where(day_range("event_time", MONTH_START, through))
+    """Per host, one array of daily hits and one of daily visitors, from day 1 of the month to ``through``."""
+    month = through.replace(day=1)
+    ev = hits(spark, source_dir).where(day_range("event_time", month, through))
     daily = host_day_metrics(ev).select("host", "event_date", F.col("hits").alias("hit_array"),
                                         F.col("visitors").alias("unique_visitors"))
-    return metric_arrays_month(daily, ["host"], "event_date", MONTH_START, through, HOST_METRICS)
+    return metric_arrays_month(daily, ["host"], "event_date", month, through, HOST_METRICS)
 
 
 def read_month_arrays(spark: SparkSession, path: str) -> DataFrame:
@@ -264,10 +293,11 @@ def host_reduced_step(spark: SparkSession, source_dir: str, path: str, day: dt.d
 def host_activity_reduced_step(spark: SparkSession, source_dir: str,
                                warehouse: str | None = None,
                                day: dt.date = MONTH_END) -> DataFrame:
-    """Upsert ``day`` into the stored arrays built through the day before."""
+    """Upsert ``day`` into the stored arrays, which are built through the day before if there are none."""
     wh = Warehouse(spark, "host_reduced_step", warehouse)
     path = wh.path("host_activity_reduced")
-    write_partitions(month_arrays(spark, source_dir, day - dt.timedelta(days=1)), path, "month")
+    if not table_exists(spark, f"{path}/month={day.replace(day=1)}") and day.day > 1:
+        write_partitions(month_arrays(spark, source_dir, day - dt.timedelta(days=1)), path, "month")
     host_reduced_step(spark, source_dir, path, day)
     return read_month_arrays(spark, path)
 
@@ -282,8 +312,8 @@ def host_activity_weekly(spark: SparkSession, source_dir: str,
     day's distinct visitors; distinct visitors over a week are not additive.
     """
     wh = Warehouse(spark, "host_activity_weekly", warehouse)
-    write_partitions(month_arrays(spark, source_dir, MONTH_END), wh.path("host_activity_reduced"),
-                     "month")
+    if not table_exists(spark, wh.path("host_activity_reduced")):
+        write_partitions(month_arrays(spark, source_dir, MONTH_END), wh.path("host_activity_reduced"), "month")
     stored = read_month_arrays(spark, wh.path("host_activity_reduced"))
     weeks = array_period_sums(stored, {"hit_array": "hits", "unique_visitors": "visitor_days"},
                               7, "month")
@@ -432,9 +462,9 @@ def run_activity_days(spark: SparkSession, source_dir: str, root: str,
     while day <= last:
         if not log.is_done(day.isoformat()):
             ev = hits(spark, source_dir).where(day_range("event_time", day, day))
-            write_partitions(day_rollup(ev).withColumn("event_date", F.lit(day)), rollups,
-                             "event_date")
-            day_hits = read_partition(spark, rollups, "event_date", day).drop("event_date")
+            write_partitions(day_rollup(ev).withColumn("event_date", F.lit(day)).withColumn("delivery", F.lit("web_events")),
+                             rollups, ["event_date", "delivery"])
+            day_hits = read_partition(spark, rollups, "event_date", day).drop("event_date", "delivery")
             host_step(spark, source_dir, f"{root}/host_cumulated", day, day_hits)
             user_devices_step(spark, source_dir, f"{root}/user_devices_cumulated", day, day_hits)
             host_reduced_step(spark, source_dir, f"{root}/host_activity_reduced", day, day_hits)

@@ -55,6 +55,10 @@ class SnapshotTable:
         """True if rows of ``period`` are stored."""
         return table_exists(self.spark, f"{self.path}/{self.period}={period}")
 
+    def is_empty(self) -> bool:
+        """True if no period was ever stored."""
+        return not table_exists(self.spark, self.path) or not self.spark.sql(f"SHOW PARTITIONS {self.name}").limit(1).count()
+
     def read(self, period=None) -> DataFrame:
         """All rows, or those of one period."""
         rows = self.spark.table(self.name)
