@@ -10,6 +10,7 @@ agree on sparse as well as dense snapshots.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,3 +121,27 @@ def scd2_increment(history: DataFrame, snapshot: DataFrame, keys: Sequence[str],
     cols = [*keys, *carry, *tracked, start, end]
     result = changed.select(*cols).unionByName(closed.select(*cols))
     return result.withColumn(as_of_col, F.lit(as_of))
+
+
+def covering_rows(points: DataFrame, history: DataFrame, keys: Sequence[str], point: str, start: str = "start_date",
+                  end: str = "end_date", width: int | None = None) -> DataFrame:
+    """Each row of ``points`` with the columns of its key's history row that covers ``point``, or NULLs.
+
+    Periods are whole numbers or dates, ``end`` included; a key's history
+    rows must not overlap.  Time is cut into bins of ``width`` periods, by
+    default the mean length of a history row.  A history row is copied to the
+    bins it touches, about two, and a point has one bin, so the rest is an
+    equality join on key and bin that spreads a busy key over many tasks.
+    """
+    keys = list(keys)
+    number = lambda df, c: F.unix_date(c) if df.schema[c].dataType.typeName() == "date" else F.col(c)
+    first, last = number(history, start), number(history, end)
+    if width is None:
+        width = int(history.agg(F.ceil(F.avg(last - first + 1))).first()[0] or 1)
+    bin_of = lambda x: F.floor(x / F.lit(width))
+    h = history.select(*keys, *[c for c in history.columns if c not in keys], first.alias("__first"), last.alias("__last"),
+                       F.explode(F.sequence(bin_of(first), bin_of(last))).alias("__bin"))
+    p = points.withColumn("__at", number(points, point)).withColumn("__bin", bin_of(F.col("__at")))
+    same = [p[k] == h[k] for k in [*keys, "__bin"]] + [F.col("__at").between(F.col("__first"), F.col("__last"))]
+    out = p.join(h, reduce(lambda a, b: a & b, same), "left")
+    return out.select(*[p[c] for c in points.columns], *[h[c] for c in history.columns if c not in keys])

@@ -12,8 +12,9 @@ from pyspark.sql import types as T
 
 from sparkdim.functions.expressions import classify_tiers
 from sparkdim.operators.cumulative import cumulative_backfill, cumulative_step, period_rollup
-from sparkdim.operators.scd import scd2_backfill, scd2_increment, state_spans
+from sparkdim.operators.scd import covering_rows, scd2_backfill, scd2_increment, state_spans
 from sparkdim.plans.common import Warehouse
+from sparkdim.sources.bucketed import SnapshotTable
 from sparkdim.sources.raw import read_raw
 from sparkdim.sources.store import (ProgressLog, read_partition, read_table, replace_table,
                                     write_partitions)
@@ -43,6 +44,17 @@ ACTORS_SCHEMA = T.StructType([
     T.StructField("is_active", T.BooleanType()),
     T.StructField("quality_class", T.StringType()),
 ])
+#: Stored tables keep their period last.
+ACTORS_STORED = T.StructType([f for f in ACTORS_SCHEMA if f.name != "current_year"] + [ACTORS_SCHEMA["current_year"]])
+SCD_STORED = T.StructType([
+    T.StructField("actorid", T.StringType()),
+    T.StructField("actor", T.StringType()),
+    T.StructField("quality_class", T.StringType()),
+    T.StructField("is_active", T.BooleanType()),
+    T.StructField("start_date", T.IntegerType()),
+    T.StructField("end_date", T.IntegerType()),
+    T.StructField("current_year", T.IntegerType()),
+])
 SCD_COLUMNS = ["actorid", "actor", "quality_class", "is_active", "start_date", "end_date",
                "current_year"]
 
@@ -121,16 +133,37 @@ def actors_cumulative_backfill(spark: SparkSession, source_dir: str,
     return read_actors(spark, wh.path("actors"))
 
 
+def actors_tables(spark: SparkSession, wh: Warehouse) -> tuple[SnapshotTable, SnapshotTable]:
+    """The stored yearly snapshots and the stored type-2 histories, one version per year."""
+    return (SnapshotTable(spark, wh.path("actors"), ACTORS_STORED, ["actorid"]),
+            SnapshotTable(spark, wh.path("actors_history_scd"), SCD_STORED, ["actorid"]))
+
+
+def append_year(spark: SparkSession, source_dir: str, table: SnapshotTable, year: int) -> None:
+    """Append the actors snapshot of ``year`` from the stored year before and that year's credits alone."""
+    prev = table.read(year - 1) if table.has(year - 1) else spark.createDataFrame([], ACTORS_SCHEMA)
+    rows = table.by_bucket(credits(spark, source_dir, year, year, by_actor=False))
+    table.write(actors_year_step(prev, rows, year))
+
+
+def store_year(spark: SparkSession, source_dir: str, table: SnapshotTable, year: int) -> None:
+    """Store the actors snapshot of one year from all credits up to it, unless it is stored."""
+    if not table.has(year):
+        rows = table.by_bucket(credits(spark, source_dir, FIRST_YEAR, year, by_actor=False))
+        table.write(actors_snapshots(rows, FIRST_YEAR, year).where(F.col("current_year") == F.lit(year)))
+
+
 def actors_cumulative_step(spark: SparkSession, source_dir: str,
                            warehouse: str | None = None, year: int = LAST_YEAR) -> DataFrame:
-    """Roll the stored actors table forward to ``year`` and append that year."""
-    wh = Warehouse(spark, "actors_step", warehouse)
-    path = wh.path("actors")
-    build_actors(spark, source_dir, path, FIRST_YEAR, year - 1)
-    prev = read_partition(spark, path, "current_year", year - 1)
-    step = actors_year_step(prev, credits(spark, source_dir), year)
-    write_partitions(step, path, "current_year")
-    return read_actors(spark, path).where(F.col("current_year") == F.lit(year))
+    """Roll the stored actors table forward to ``year`` and append that year.
+
+    The snapshot of the year before is used as it is stored, and made from
+    the credits only if it isn't.
+    """
+    table, _ = actors_tables(spark, Warehouse(spark, "actors_step", warehouse))
+    store_year(spark, source_dir, table, year - 1)
+    append_year(spark, source_dir, table, year)
+    return table.read(year).select(*ACTORS_COLUMNS)
 
 
 def run_actors_yearly(spark: SparkSession, source_dir: str, path: str,
@@ -144,15 +177,11 @@ def run_actors_yearly(spark: SparkSession, source_dir: str, path: str,
     ``stop_after`` ends the run after that year, as a stop would.
     """
     log = ProgressLog(spark, path + "_progress")
-    credit_rows = credits(spark, source_dir)
+    table = SnapshotTable(spark, path, ACTORS_STORED, ["actorid"])
     for year in range(start, end + 1):
         if log.is_done(year):
             continue
-        if year == start:
-            prev = spark.createDataFrame([], ACTORS_SCHEMA)
-        else:
-            prev = read_partition(spark, path, "current_year", year - 1)
-        write_partitions(actors_year_step(prev, credit_rows, year), path, "current_year")
+        append_year(spark, source_dir, table, year)
         log.mark_done(year)
         if stop_after is not None and year >= stop_after:
             return
@@ -171,11 +200,9 @@ def actors_backfill_restart(spark: SparkSession, source_dir: str,
 def actors_snapshot_read(spark: SparkSession, source_dir: str,
                          warehouse: str | None = None, year: int = 2010) -> DataFrame:
     """One stored year of the actors table, ordered by actor then actorid."""
-    wh = Warehouse(spark, "actors_read", warehouse)
-    build_actors(spark, source_dir, wh.path("actors"))
-    snap = read_partition(spark, wh.path("actors"), "current_year", year)
-    return (snap.select("actor", "actorid", F.col("current_year").cast("int").alias("current_year"),
-                        "is_active")
+    table, _ = actors_tables(spark, Warehouse(spark, "actors_read", warehouse))
+    store_year(spark, source_dir, table, year)
+    return (table.read(year).select("actor", "actorid", "current_year", "is_active")
                 .orderBy(F.col("actor").asc_nulls_last(), F.col("actorid").asc_nulls_last()))
 
 
@@ -205,10 +232,9 @@ def snapshots_for(spark: SparkSession, source_dir: str, actors_table: str | None
 
 
 def _stored_scd(spark: SparkSession, source_dir: str, wh: Warehouse, as_of: int,
-                actors_table: str | None = None, snaps: DataFrame | None = None) -> str:
+                actors_table: str | None = None) -> str:
     """Store the actors' type-2 history as of ``as_of``; return its path."""
-    if snaps is None:
-        snaps = snapshots_for(spark, source_dir, actors_table)
+    snaps = snapshots_for(spark, source_dir, actors_table)
     hist = scd2_backfill(snaps, ["actorid"], ["quality_class", "is_active"], "current_year",
                          as_of, carry=["actor"])
     write_partitions(hist.select(*SCD_COLUMNS), wh.path("actors_history_scd"), "current_year")
@@ -231,22 +257,82 @@ def actors_history_scd_backfill(spark: SparkSession, source_dir: str,
 def actors_history_scd_increment(spark: SparkSession, source_dir: str,
                                  warehouse: str | None = None, as_of: int = LAST_YEAR,
                                  actors_table: str | None = None) -> DataFrame:
-    """Apply the ``as_of`` snapshot to the stored history of the year before."""
-    wh = Warehouse(spark, "actors_scd_inc", warehouse)
-    # The class-and-activity snapshots feed both the stored history and the
-    # new year's snapshot; keep them for the two writes, then release them.
-    snaps = snapshots_for(spark, source_dir, actors_table).select(
-        "actorid", "current_year", "actor", "quality_class", "is_active").persist()
-    try:
-        path = _stored_scd(spark, source_dir, wh, as_of - 1, snaps=snaps)
-        history = read_scd(spark, path, as_of - 1)
-        snapshot = snaps.where(F.col("current_year") == F.lit(as_of))
-        nxt = scd2_increment(history, snapshot, ["actorid"], ["quality_class", "is_active"],
-                             as_of - 1, as_of, carry=["actor"])
-        write_partitions(nxt.select(*SCD_COLUMNS), path, "current_year")
-    finally:
-        snaps.unpersist()
-    return read_scd(spark, path, as_of)
+    """Apply the ``as_of`` snapshot to the stored history of the year before.
+
+    Both are used as they are stored.  A missing history is made from the
+    snapshots, and a missing snapshot from the credits.
+    """
+    snapshots, histories = actors_tables(spark, Warehouse(spark, "actors_scd_inc", warehouse))
+    if not histories.has(as_of - 1):
+        seen = snapshots_for(spark, source_dir, actors_table).select("actorid", "current_year", "actor", "quality_class", "is_active")
+        histories.write(scd2_backfill(histories.by_bucket(seen), ["actorid"], ["quality_class", "is_active"], "current_year",
+                                      as_of - 1, carry=["actor"]))
+    if actors_table is not None:
+        snapshot = read_actors(spark, actors_table).where(F.col("current_year") == F.lit(as_of))
+    else:
+        store_year(spark, source_dir, snapshots, as_of)
+        snapshot = snapshots.read(as_of)
+    append_history(histories, snapshot, as_of)
+    return histories.read(as_of).select(*SCD_COLUMNS)
+
+
+def append_history(histories: SnapshotTable, snapshot: DataFrame, as_of: int) -> None:
+    """Store the history as of ``as_of`` beside the one of the year before, from that and the year's snapshot."""
+    if histories.has(as_of - 1):
+        history = histories.read(as_of - 1)
+    else:
+        history = histories.spark.createDataFrame([], SCD_STORED)
+    histories.write(scd2_increment(history, snapshot, ["actorid"], ["quality_class", "is_active"], as_of - 1, as_of,
+                                   carry=["actor"]))
+
+
+def actors_history_scd_as_of(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                             as_of: int | None = None) -> DataFrame:
+    """The stored actors histories: the version of one as-of year, or all versions.
+
+    A year that was never stored gives no rows.  Without stored versions, those
+    of 2021 and 2022 are written first, one after the other.
+    """
+    wh = Warehouse(spark, "actors_versions", warehouse)
+    _, histories = actors_tables(spark, wh)
+    if histories.is_empty():
+        actors_history_scd_increment(spark, source_dir, wh.root)
+    return histories.read(as_of).select(*SCD_COLUMNS)
+
+
+def run_actors_years(spark: SparkSession, source_dir: str, root: str, start: int = FIRST_YEAR, end: int = LAST_YEAR,
+                     stop_after: int | None = None) -> None:
+    """For each year append the actors snapshot and the history as of it, resumably.
+
+    A year is recorded as done once both are stored.  It reads the stored year
+    before and its own credits, nothing else.
+    """
+    wh = Warehouse(spark, "actors_yearly", root)
+    log = ProgressLog(spark, wh.path("_progress"))
+    snapshots, histories = actors_tables(spark, wh)
+    for year in range(start, end + 1):
+        if log.is_done(year):
+            continue
+        append_year(spark, source_dir, snapshots, year)
+        if snapshots.has(year):
+            append_history(histories, snapshots.read(year), year)
+        log.mark_done(year)
+        if stop_after is not None and year >= stop_after:
+            return
+
+
+def actors_yearly_run(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                      year: int = LAST_YEAR) -> DataFrame:
+    """Bring the actors table and its history up to ``year``, year by year; summarise what each year stored."""
+    wh = Warehouse(spark, "actors_yearly", warehouse)
+    run_actors_years(spark, source_dir, wh.root, end=year)
+    snapshots, histories = actors_tables(spark, wh)
+    years = spark.range(FIRST_YEAR, year + 1).select(F.col("id").cast("int").alias("current_year"))
+    actors = snapshots.read().groupBy("current_year").agg(F.count(F.lit(1)).alias("n_actors"), F.count_if("is_active").alias("n_active"))
+    rows = histories.read().groupBy("current_year").agg(
+        F.count(F.lit(1)).alias("n_history_rows"), F.count_if(F.col("start_date") == F.col("current_year")).alias("n_opened"))
+    found = years.join(actors, "current_year", "left").join(rows, "current_year", "left")
+    return found.fillna(0)
 
 
 def actors_state_spans(spark: SparkSession, source_dir: str, as_of: int = SCD_AS_OF,
@@ -321,22 +407,14 @@ def actors_scd_point_lookup(spark: SparkSession, source_dir: str,
                             actors_table: str | None = None) -> DataFrame:
     """Each credit with the class and activity its actor held the year before.
 
-    The history is expanded to one row per (actor, year) it covers (at most
-    one row per year of a key), so the lookup is an equi-join on
-    (actorid, year) that spreads a busy actor over many join keys.
+    See :func:`covering_rows` for how a year finds the history row it lies in.
     """
     wh = Warehouse(spark, "actors_lookup", warehouse)
     hist = read_scd(spark, _stored_scd(spark, source_dir, wh, as_of, actors_table), as_of)
-    by_year = hist.select(
-        "actorid",
-        F.explode(F.sequence("start_date", "end_date")).alias("__year"),
-        F.col("quality_class").alias("prior_class"),
-        F.col("is_active").alias("prior_active"),
-    )
-    c = credits(spark, source_dir, by_actor=False).select("actorid", "filmid", "year")
-    c = c.withColumn("__year", F.col("year") - F.lit(1))
-    out = c.join(by_year, ["actorid", "__year"], "left")
-    return out.select("actorid", "filmid", "year", "prior_class", "prior_active")
+    c = credits(spark, source_dir, by_actor=False).select("actorid", "filmid", "year", (F.col("year") - 1).alias("before"))
+    out = covering_rows(c, hist.select("actorid", "start_date", "end_date", "quality_class", "is_active"), ["actorid"], "before")
+    return out.select("actorid", "filmid", "year", F.col("quality_class").alias("prior_class"),
+                      F.col("is_active").alias("prior_active"))
 
 
 def actor_career_summary(spark: SparkSession, source_dir: str) -> DataFrame:

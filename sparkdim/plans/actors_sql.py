@@ -128,3 +128,16 @@ SELECT actorid, max(actor) AS actor, min(year) AS first_year, max(year) AS last_
        CAST(sum(votes) AS BIGINT) AS total_votes, avg(CAST(rating AS DOUBLE)) AS mean_rating
 FROM c GROUP BY actorid
 """
+
+ACTORS_HISTORY_SCD_AS_OF = f"SELECT * FROM ({ACTORS_HISTORY_SCD_BACKFILL}) UNION ALL SELECT * FROM ({ACTORS_HISTORY_SCD_INCREMENT})"
+
+# A streak stands in the version of every year from its start on.
+ACTORS_YEARLY_RUN = f"""
+WITH years AS (SELECT CAST(range AS INTEGER) AS y FROM range(1970, 2023)), streaks AS ({ACTORS_HISTORY_SCD_INCREMENT}),
+actors AS (SELECT current_year AS y, count(*) AS n, count(*) FILTER (WHERE is_active) AS active
+           FROM ({ACTORS_SNAPSHOTS}) GROUP BY current_year)
+SELECT y AS current_year, coalesce(n, 0) AS n_actors, coalesce(active, 0) AS n_active,
+       (SELECT count(*) FROM streaks WHERE start_date <= y) AS n_history_rows,
+       (SELECT count(*) FROM streaks WHERE start_date = y) AS n_opened
+FROM years LEFT JOIN actors USING (y)
+"""

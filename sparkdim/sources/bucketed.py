@@ -80,13 +80,17 @@ class SnapshotTable:
             self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
             self.spark.catalog.refreshTable(self.name)
             return
-        mode = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(mode)
-        self.spark.conf.set(mode, "dynamic")
+        # Stored rows that pass through without a join are read by bucket too, or each task would write to every bucket.
+        settings = {"spark.sql.sources.partitionOverwriteMode": "dynamic",
+                    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
+        before = {key: self.spark.conf.get(key) for key in settings}
+        for key, value in settings.items():
+            self.spark.conf.set(key, value)
         try:
             rows.write.insertInto(self.name, overwrite=True)
         finally:
-            self.spark.conf.set(mode, before)
+            for key, value in before.items():
+                self.spark.conf.set(key, value)
 
     def replace(self, rows: DataFrame) -> None:
         """Like :meth:`write`, for rows that were read from the periods that they replace; survives a stop at any point."""
