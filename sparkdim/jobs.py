@@ -7,8 +7,8 @@ import inspect
 from collections.abc import Callable
 
 JOB_MODULES = ["sparkdim.plans.actors", "sparkdim.plans.players", "sparkdim.plans.web",
-               "sparkdim.plans.games", "sparkdim.plans.models", "sparkdim.plans.graph",
-               "sparkdim.plans.quality", "sparkdim.streaming.web_streams"]
+               "sparkdim.plans.deliveries", "sparkdim.plans.games", "sparkdim.plans.models", "sparkdim.plans.graph",
+               "sparkdim.plans.quality", "sparkdim.plans.warehouse", "sparkdim.streaming.web_streams"]
 
 
 def catalogue() -> dict[str, Callable]:

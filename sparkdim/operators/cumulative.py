@@ -124,8 +124,3 @@ def history_growth(history: str, field: str) -> Column:
 def unnest_history(snapshot: DataFrame, keys: Sequence[str], history: str) -> DataFrame:
     """Turn a history array back into one flat row per element."""
     return snapshot.select(*keys, F.inline(F.col(history)))
-
-
-def first_period(source: DataFrame, period: str) -> Column:
-    """The smallest period present in ``source``, as an aggregate expression."""
-    return F.min(F.col(period))

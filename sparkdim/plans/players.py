@@ -15,6 +15,7 @@ from sparkdim.operators.cumulative import (SINCE, cumulative_backfill, cumulativ
                                            history_growth, period_rollup, unnest_history)
 from sparkdim.operators.scd import scd2_backfill, scd2_increment, scd2_streaks
 from sparkdim.plans.common import Warehouse
+from sparkdim.sources.bucketed import SnapshotTable
 from sparkdim.sources.raw import read_raw
 from sparkdim.sources.store import ProgressLog, read_partition, read_table, write_partitions
 
@@ -45,17 +46,31 @@ PLAYERS_SCHEMA = T.StructType(
        T.StructField("years_since_last_season", T.IntegerType()),
        T.StructField("is_active", T.BooleanType())]
 )
+#: Stored tables keep their period last.
+PLAYERS_STORED = T.StructType([f for f in PLAYERS_SCHEMA if f.name != "current_season"] + [PLAYERS_SCHEMA["current_season"]])
+SCD_STORED = T.StructType([
+    T.StructField("player_name", T.StringType()),
+    T.StructField("scoring_class", T.StringType()),
+    T.StructField("is_active", T.BooleanType()),
+    T.StructField("start_season", T.IntegerType()),
+    T.StructField("end_season", T.IntegerType()),
+    T.StructField("current_season", T.IntegerType()),
+])
 SCD_COLUMNS = ["player_name", "scoring_class", "is_active", "start_season", "end_season",
                "current_season"]
 
 
-def seasons(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct player seasons, hash-partitioned by player.
+def seasons(spark: SparkSession, source_dir: str, first: int | None = None, last: int | None = None) -> DataFrame:
+    """Distinct player seasons of a range, by default all, hash-partitioned by player.
 
     One shuffle by player_name serves deduplication, the per-season rollup
     and the per-player window.
     """
     raw = read_raw(spark, source_dir, "player_seasons")
+    if first is not None:
+        raw = raw.where(F.col("season") >= F.lit(first))
+    if last is not None:
+        raw = raw.where(F.col("season") <= F.lit(last))
     return raw.repartition("player_name").dropDuplicates(["player_name", "season"])
 
 
@@ -108,16 +123,31 @@ def players_cumulative_backfill(spark: SparkSession, source_dir: str,
     return read_players(spark, wh.path("players"))
 
 
+def append_season(spark: SparkSession, source_dir: str, table: SnapshotTable, season: int) -> None:
+    """Append the players snapshot of ``season`` from the stored season before and that season's rows alone."""
+    prev = table.read(season - 1) if table.has(season - 1) else spark.createDataFrame([], PLAYERS_SCHEMA)
+    table.write(players_season_step(prev, table.by_bucket(seasons(spark, source_dir, season, season)), season))
+
+
+def store_season(spark: SparkSession, source_dir: str, table: SnapshotTable, season: int) -> None:
+    """Store the players snapshot of one season from all rows up to it, unless it is stored."""
+    if not table.has(season):
+        rows = table.by_bucket(seasons(spark, source_dir, FIRST_SEASON, season))
+        table.write(players_snapshots(rows, FIRST_SEASON, season).where(F.col("current_season") == F.lit(season)))
+
+
 def players_cumulative_step(spark: SparkSession, source_dir: str,
                             warehouse: str | None = None, season: int = 2022) -> DataFrame:
-    """Roll the stored players table forward to ``season`` and append it."""
+    """Roll the stored players table forward to ``season`` and append it.
+
+    The snapshot of the season before is used as it is stored, and made from
+    the raw rows only if it isn't.
+    """
     wh = Warehouse(spark, "players_step", warehouse)
-    path = wh.path("players")
-    build_players(spark, source_dir, path, FIRST_SEASON, season - 1)
-    prev = read_partition(spark, path, "current_season", season - 1)
-    write_partitions(players_season_step(prev, seasons(spark, source_dir), season), path,
-                     "current_season")
-    return read_players(spark, path).where(F.col("current_season") == F.lit(season))
+    table = SnapshotTable(spark, wh.path("players"), PLAYERS_STORED, ["player_name"])
+    store_season(spark, source_dir, table, season - 1)
+    append_season(spark, source_dir, table, season)
+    return table.read(season).select(*PLAYERS_COLUMNS)
 
 
 def run_players_seasonal(spark: SparkSession, source_dir: str, path: str,
@@ -125,15 +155,11 @@ def run_players_seasonal(spark: SparkSession, source_dir: str, path: str,
                          stop_after: int | None = None) -> None:
     """Build the players table season by season from stored snapshots, resumably."""
     log = ProgressLog(spark, path + "_progress")
-    rows = seasons(spark, source_dir)
+    table = SnapshotTable(spark, path, PLAYERS_STORED, ["player_name"])
     for season in range(start, end + 1):
         if log.is_done(season):
             continue
-        if season == start:
-            prev = spark.createDataFrame([], PLAYERS_SCHEMA)
-        else:
-            prev = read_partition(spark, path, "current_season", season - 1)
-        write_partitions(players_season_step(prev, rows, season), path, "current_season")
+        append_season(spark, source_dir, table, season)
         log.mark_done(season)
         if stop_after is not None and season >= stop_after:
             return
@@ -193,24 +219,26 @@ def players_scd_backfill(spark: SparkSession, source_dir: str,
 def players_scd_increment(spark: SparkSession, source_dir: str,
                           warehouse: str | None = None, as_of: int = 2022,
                           players_table: str | None = None) -> DataFrame:
-    """Apply the ``as_of`` players snapshot to the stored history of the season before."""
+    """Apply the ``as_of`` players snapshot to the stored history of the season before.
+
+    Both are used as they are stored.  A missing history is made from the
+    snapshots, and a missing snapshot from the raw rows.
+    """
     wh = Warehouse(spark, "players_scd_inc", warehouse)
-    # Used for the stored history and for the new season's snapshot; kept for
-    # the two writes, then released.
-    snaps = _players_table(spark, source_dir, players_table).select(
-        "player_name", "current_season", "scoring_class", "is_active").persist()
-    path = wh.path("players_scd")
-    try:
-        write_partitions(_scd(snaps, as_of - 1), path, "current_season")
-        history = read_players_scd(spark, path, as_of - 1)
-        snapshot = snaps.where(F.col("current_season") == F.lit(as_of))
-        nxt = scd2_increment(history, snapshot, ["player_name"], ["scoring_class", "is_active"],
-                             as_of - 1, as_of, start="start_season", end="end_season",
-                             as_of_col="current_season")
-        write_partitions(nxt.select(*SCD_COLUMNS), path, "current_season")
-    finally:
-        snaps.unpersist()
-    return read_players_scd(spark, path, as_of)
+    histories = SnapshotTable(spark, wh.path("players_scd"), SCD_STORED, ["player_name"])
+    if not histories.has(as_of - 1):
+        seen = _players_table(spark, source_dir, players_table).select("player_name", "current_season", "scoring_class", "is_active")
+        histories.write(_scd(histories.by_bucket(seen), as_of - 1))
+    if players_table is not None:
+        snapshot = read_players(spark, players_table).where(F.col("current_season") == F.lit(as_of))
+    else:
+        snapshots = SnapshotTable(spark, wh.path("players"), PLAYERS_STORED, ["player_name"])
+        store_season(spark, source_dir, snapshots, as_of)
+        snapshot = snapshots.read(as_of)
+    histories.write(scd2_increment(
+        histories.read(as_of - 1), snapshot, ["player_name"], ["scoring_class", "is_active"], as_of - 1, as_of,
+        start="start_season", end="end_season", as_of_col="current_season"))
+    return histories.read(as_of).select(*SCD_COLUMNS)
 
 
 def player_points_growth(spark: SparkSession, source_dir: str, season: int = 2001,

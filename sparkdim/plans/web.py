@@ -464,7 +464,10 @@ def run_activity_days(spark: SparkSession, source_dir: str, root: str,
             ev = hits(spark, source_dir).where(day_range("event_time", day, day))
             write_partitions(day_rollup(ev).withColumn("event_date", F.lit(day)).withColumn("delivery", F.lit("web_events")),
                              rollups, ["event_date", "delivery"])
-            day_hits = read_partition(spark, rollups, "event_date", day).drop("event_date", "delivery")
+            if table_exists(spark, f"{rollups}/event_date={day}"):
+                day_hits = read_partition(spark, rollups, "event_date", day).drop("event_date", "delivery")
+            else:
+                day_hits = day_rollup(ev)  # a day without hits
             host_step(spark, source_dir, f"{root}/host_cumulated", day, day_hits)
             user_devices_step(spark, source_dir, f"{root}/user_devices_cumulated", day, day_hits)
             host_reduced_step(spark, source_dir, f"{root}/host_activity_reduced", day, day_hits)

@@ -10,10 +10,10 @@ from source_data import data_root
 from oracle import assert_same_rows, duck
 
 MODULES = ["sparkdim.plans.actors", "sparkdim.plans.players", "sparkdim.plans.web",
-           "sparkdim.plans.games", "sparkdim.plans.graph", "sparkdim.plans.quality",
+           "sparkdim.plans.deliveries", "sparkdim.plans.games", "sparkdim.plans.graph", "sparkdim.plans.quality",
            "sparkdim.streaming.web_streams"]
 # Year-by-year and day-by-day loops run many small jobs; check them on the smallest tables.
-LOOPS = {"actors_backfill_restart", "players_backfill_restart"}
+LOOPS = {"actors_backfill_restart", "players_backfill_restart", "actors_yearly_run"}
 
 
 def cases():

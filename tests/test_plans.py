@@ -23,9 +23,8 @@ def src():
 BUILDERS = {
     "actors": lambda s, d: actors.actors_snapshots(actors.credits(s, d)),
     "players": lambda s, d: players.players_snapshots(players.seasons(s, d)),
-    "user_devices": lambda s, d: web._user_device_snapshots(s, d, dt.date(2023, 1, 1),
-                                                            dt.date(2023, 1, 31)),
-    "month_arrays": lambda s, d: web._month_arrays(s, d, dt.date(2023, 1, 31)),
+    "user_devices": lambda s, d: web.user_device_snapshots(web.user_device_days(s, d)),
+    "month_arrays": lambda s, d: web.month_arrays(s, d, dt.date(2023, 1, 31)),
     "active_counts": web.active_user_counts_daily,
     "sessions": web.user_sessions,
     "fact": games.fact,
@@ -46,7 +45,7 @@ def test_no_python_or_cartesian(spark, src, name):
 
 
 def test_day_filter_and_columns_reach_the_scan(spark, src):
-    plan = plan_of(web._month_arrays(spark, src, dt.date(2023, 1, 31)))
+    plan = plan_of(web.month_arrays(spark, src, dt.date(2023, 1, 31)))
     assert "PushedFilters: [IsNotNull(event_time), GreaterThanOrEqual(event_time" in plan
     assert "ReadSchema: struct<user_id:bigint,host:string,event_time:timestamp_ntz>" in plan
 

@@ -139,16 +139,16 @@ def test_daily_run_resumes_and_equals_backfills(spark, small, scratch_dir):
     web.run_activity_days(spark, small, root, first, last, stop_after=dt.date(2023, 1, 4))
     web.run_activity_days(spark, small, root, first, last)
     hosts = web.read_dated(spark, root + "/host_cumulated")
-    want_hosts = web._host_snapshots(spark, small, first, last)
+    want_hosts = web.host_snapshots(web.host_days(web.hits(spark, small)), first, last)
     assert sorted(map(repr, rows_of_spark(hosts.select("host", "host_activity_datelist", "date")))) \
         == sorted(map(repr, rows_of_spark(want_hosts)))
     users = web.read_dated(spark, root + "/user_devices_cumulated")
-    want_users = web._user_device_snapshots(spark, small, first, last)
+    want_users = web.user_device_snapshots(web.user_device_days(spark, small), first, last)
     assert sorted(map(repr, rows_of_spark(users.select(
         "user_id", "browser_type", "device_activity_datelist", "date")))) \
         == sorted(map(repr, rows_of_spark(want_users)))
     arrays = web.read_month_arrays(spark, root + "/host_activity_reduced")
-    want_arrays = web._month_arrays(spark, small, last)
+    want_arrays = web.month_arrays(spark, small, last)
     assert sorted(map(repr, rows_of_spark(arrays))) == sorted(map(repr, rows_of_spark(want_arrays)))
     # Rerunning a finished day through its step leaves the table unchanged.
     web.host_reduced_step(spark, small, root + "/host_activity_reduced", last)
