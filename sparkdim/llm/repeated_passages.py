@@ -183,28 +183,26 @@ def repeated_runs(texts: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
         source = texts.groupBy(TEXT_KEY).agg(F.first("body").alias("body")).join(open_, TEXT_KEY)
 
 
-def _without(body: bytes, first: np.ndarray, last: np.ndarray, window: int) -> tuple[int, int, str]:
-    """(removed bytes, removed spans, SHA-256 of the rest)."""
+def _without(body: bytes, first: np.ndarray, last: np.ndarray, window: int) -> tuple[int, int, bytes]:
+    """(removed bytes, removed spans, the rest)."""
     order = np.argsort(first)
     start, end = first[order], np.maximum.accumulate(last[order] + window)
     opens = np.append(True, start[1:] > end[:-1]) if len(start) else np.zeros(0, bool)
     starts, ends = start[opens], end[np.append(opens[1:], True)] if len(start) else end
-    rest, at = hashlib.sha256(), 0
     view = memoryview(body)
-    for a, b in zip(starts.tolist(), ends.tolist()):
-        rest.update(view[at:a])
-        at = b
-    rest.update(view[at:])
-    return int((ends - starts).sum()), len(starts), rest.hexdigest()
+    rest = b"".join(view[a:b] for a, b in zip([0, *ends.tolist()], [*starts.tolist(), len(body)]))
+    return int((ends - starts).sum()), len(starts), rest
 
 
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                              window: int = WINDOW_BYTES) -> DataFrame:
-    """One row per document: (doc_id, n_bytes, n_removed, n_spans, kept_sha256).
+    """One row per document: (doc_id, n_bytes, n_removed, n_spans, kept_sha256, text).
 
     Each byte covered by a string of ``window`` UTF-8 bytes that also starts
     anywhere else, in the same text or another, is removed; all strings are
-    judged on the input.  Null texts count as empty, and texts shorter than
+    judged on the input.  ``kept_sha256`` is that of the remaining bytes, and
+    ``text`` is what they spell, without characters that lost some of their
+    bytes.  Null texts count as empty, and texts shorter than
     the window stay whole.  Repeated rows are copies of each other, whatever
     their ids, and each is answered.  Other columns are ignored; an empty
     table gives an empty result.
@@ -223,15 +221,16 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
                 here = batch["runs"][i].values
                 _, first, last = unpack_runs(np.zeros(0, np.int64) if here is None else here.to_numpy())
                 value = batch["body"][i].as_buffer()
-                rows.append((len(value), *_without(value, first, last, window)))
-            columns = zip(*rows) if rows else [[]] * 4
+                removed, spans, rest = _without(value, first, last, window)
+                rows.append((len(value), removed, spans, hashlib.sha256(rest).hexdigest(), rest.decode("utf-8", "ignore")))
+            columns = zip(*rows) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.string()]))],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                [batch["doc_id"], *(pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.string()] * 2))],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return texts.join(runs, TEXT_KEY, "left").select("doc_id", "body", "runs").mapInArrow(
-        cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+        cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def plain_result(texts, window):
                 gone[i:i + window] = b"\1" * window
         spans = sum(1 for i, g in enumerate(gone) if g and (i == 0 or not gone[i - 1]))
         rest = bytes(x for x, g in zip(b, gone) if not g)
-        out.append((len(b), sum(gone), spans, hashlib.sha256(rest).hexdigest()))
+        out.append((len(b), sum(gone), spans, hashlib.sha256(rest).hexdigest(), rest.decode("utf-8", "ignore")))
     return out
 
 
