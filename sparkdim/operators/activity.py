@@ -9,7 +9,7 @@ after the map side instead of one row per hit.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -265,6 +265,36 @@ def active_counts(active: DataFrame, user: str, day: str, first: dt.date, last:
                                       F.lit(0)).cast("bigint").alias(n) for n in windows])
 
 
+GROWTH_STATES = ["new", "retained", "resurrected", "churned", "stale"]
+
+
+def growth_states(active: DataFrame, user: str, day: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Users in each growth state on each day: (day, state, users), zeros included.
+
+    An active user is new, retained from the day before, or resurrected; one
+    seen earlier is churned on its first idle day and stale on further ones.
+    An active day decides the states up to the user's next one, so each gives
+    a few rows however long the user stays away: a stale period is one entry
+    and one exit.
+    """
+    a = active.select(user, day).distinct().where(F.col(day).between(F.lit(first), F.lit(last)))
+    w = Window.partitionBy(user).orderBy(day)
+    a = a.select(day, F.lag(day).over(w).alias("__prev"), F.coalesce(F.lead(day).over(w), F.date_add(F.lit(last), 1)).alias("__next"))
+    came = F.when(F.col("__prev").isNull(), F.lit("new")).when(
+        F.datediff(day, "__prev") == 1, F.lit("retained")).otherwise(F.lit("resurrected"))
+    away = F.datediff("__next", day)
+    change = lambda at, state, by: F.struct(at.alias("__d"), state.alias("state"), F.lit(by).alias("__by"))
+    changes = F.array(change(F.col(day), came, 1), F.when(away > 1, change(F.date_add(day, 1), F.lit("churned"), 1)),
+                      F.when(away > 2, change(F.date_add(day, 2), F.lit("stale"), 1)),
+                      F.when(away > 2, change(F.col("__next"), F.lit("stale"), -1)))
+    sums = a.select(F.inline(F.filter(changes, lambda c: c.isNotNull()))).groupBy("__d", "state").agg(F.sum("__by").alias("__n"))
+    grid = active.sparkSession.range(0, (last - first).days + 1).select(
+        F.date_add(F.lit(first), F.col("id").cast("int")).alias(day), F.explode(F.array(*map(F.lit, GROWTH_STATES))).alias("state"))
+    j = grid.join(sums.withColumnRenamed("__d", day), [day, "state"], "left").withColumn("__n", F.coalesce("__n", F.lit(0)))
+    so_far = F.sum("__n").over(Window.partitionBy("state").orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return j.select(day, "state", F.when(F.col("state") == "stale", so_far).otherwise(F.col("__n")).cast("bigint").alias("users"))
+
+
 def longest_streaks(active: DataFrame, user: str, day: str) -> DataFrame:
     """Each user's active-day count, longest run of consecutive days and its first day."""
     a = active.select(user, day).distinct()
@@ -362,8 +392,29 @@ def array_period_sums(df: DataFrame, arrays: dict[str, str], period_days: int,
     return df.select(*keep, F.inline(sums))
 
 
-def sessions(hits: DataFrame, user: str, ts: str, group_distinct: str, gap_minutes: int = 30,
-             bucket_minutes: int = 60, distinct: bool = False) -> DataFrame:
+def last_seen(rows: DataFrame, thing: str, ts: str, who: str) -> DataFrame:
+    """For each (thing, time): who was last known with it until then, and when.
+
+    Returns (thing, ts, unknown, last_ts, last_who): one row per distinct time
+    of each thing, ``unknown`` if some row of that time names nobody.  Of
+    several known at one time the smallest counts.  Rows are ordered within
+    each day of a thing, and only the last one known per day is ordered over
+    all days, so a thing with very many rows is spread over many tasks.
+    """
+    moments = rows.where(F.col(thing).isNotNull()).groupBy(thing, ts).agg(
+        F.min(who).alias("__who"), F.max(F.col(who).isNull()).alias("unknown")).withColumn("__day", F.to_date(ts))
+    known = F.when(F.col("__who").isNotNull(), F.struct(F.col(ts).alias("at"), F.col("__who").alias("who")))
+    until_now = Window.partitionBy(thing, "__day").orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(thing).orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy(thing, "__day").agg(F.max(known).alias("__last"))
+    days = days.select(thing, "__day", F.max("__last").over(before).alias("__before"))
+    found = moments.withColumn("__today", F.max(known).over(until_now)).join(days, [thing, "__day"])
+    last = F.coalesce("__today", "__before")
+    return found.select(thing, ts, "unknown", last["at"].alias("last_ts"), last["who"].alias("last_who"))
+
+
+def sessions(hits: DataFrame, user: str, ts: str, group_distinct: str, gap_minutes: int = 30, bucket_minutes: int = 60,
+             distinct: bool = False, extra: dict[str, tuple[Callable[[Column], Column], Column]] | None = None) -> DataFrame:
     """One row per session: a gap over ``gap_minutes`` between hits starts a session.
 
     Returns ``user``, ``session_start``, ``session_end``, ``hits`` and the
@@ -374,8 +425,11 @@ def sessions(hits: DataFrame, user: str, ts: str, group_distinct: str, gap_minut
     across buckets by a window per user over that small table (a few rows
     per user and bucket at most), so a user holding a large share of all
     hits is spread over many tasks and nothing joins back to the hits.
-    With ``distinct``, exact repeated hits count once.
+    With ``distinct``, exact repeated hits count once.  ``extra`` adds columns,
+    each given as an aggregate that may be applied to its own results, such as
+    ``F.min``, and what it is applied to.
     """
+    extra = extra or {}
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
     minute_of_day = F.hour(ts) * F.lit(60) + F.minute(ts)
     per_day = 1440 // bucket_minutes
@@ -391,7 +445,8 @@ def sessions(hits: DataFrame, user: str, ts: str, group_distinct: str, gap_minut
         w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     local = h.groupBy(user, "__b", "__local").agg(
         F.min(ts).alias("__first"), F.max(ts).alias("__last"),
-        F.count(F.lit(1)).alias("__n"), F.collect_set(group_distinct).alias("__set"))
+        F.count(F.lit(1)).alias("__n"), F.collect_set(group_distinct).alias("__set"),
+        *[of(value).alias(name) for name, (of, value) in extra.items()])
     w_u = Window.partitionBy(user).orderBy("__first", "__b")
     new = F.coalesce((F.col("__first") > F.lag("__last").over(w_u) + gap).cast("int"), F.lit(1))
     local = local.withColumn("__session", F.sum(new).over(
@@ -399,5 +454,6 @@ def sessions(hits: DataFrame, user: str, ts: str, group_distinct: str, gap_minut
     out = local.groupBy(user, "__session").agg(
         F.min("__first").alias("session_start"), F.max("__last").alias("session_end"),
         F.sum("__n").alias("hits"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("__set")))).cast("bigint").alias("__k"))
-    return out.select(user, "session_start", "session_end", "hits", F.col("__k").alias("n_distinct"))
+        F.size(F.array_distinct(F.flatten(F.collect_list("__set")))).cast("bigint").alias("__k"),
+        *[of(F.col(name)).alias(name) for name, (of, _) in extra.items()])
+    return out.select(user, "session_start", "session_end", "hits", F.col("__k").alias("n_distinct"), *extra)

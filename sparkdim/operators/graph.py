@@ -214,9 +214,11 @@ def bfs_hops(membership: DataFrame, member: str, group: str, source,
 
 def pagerank(vertices: DataFrame, edges: DataFrame, vertex: str, src: str, dst: str,
              damping: float = 0.85, tol: float = 1e-6, max_rounds: int = 500,
-             check_every: int = 5) -> DataFrame:
+             check_every: int = 5, weight: str | None = None) -> DataFrame:
     """PageRank of an undirected graph given as directed edges in both directions.
 
+    A vertex passes its rank on in equal parts, or in proportion to the column
+    ``weight`` of its edges.
     Vertices without edges spread their rank evenly over all vertices.
     Every ``check_every`` rounds the ranks are checkpointed and iteration
     stops once the largest change in one round is below ``tol`` times the
@@ -226,8 +228,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame, vertex: str, src: str, dst:
     after ``max_rounds``, an error is raised.
     """
     n = vertices.count()
-    deg = edges.groupBy(src).agg(F.count(F.lit(1)).alias("__deg"))
-    w = edges.join(deg, src).select(src, dst, (F.lit(1.0) / F.col("__deg")).alias("__w")).checkpoint()
+    part = F.lit(1) if weight is None else F.col(weight)
+    deg = edges.groupBy(src).agg(F.sum(part).alias("__deg"))
+    w = edges.join(deg, src).select(src, dst, (part.cast("double") / F.col("__deg")).alias("__w")).checkpoint()
     ranks = vertices.select(vertex, F.lit(1.0 / n).alias("rank")).checkpoint()
     has_out = deg.select(F.col(src).alias(vertex), F.lit(True).alias("__out"))
     for i in range(1, max_rounds + 1):

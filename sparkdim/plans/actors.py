@@ -224,11 +224,12 @@ def snapshots_for(spark: SparkSession, source_dir: str, actors_table: str | None
 
     Jobs that only need class and activity select a few columns, so when the
     snapshots are defined rather than read, Catalyst drops the film-list
-    accumulation from the plan altogether.
+    accumulation from the plan altogether.  Credits are then averaged per actor
+    and year before they meet by actor, so a very busy actor sends few rows.
     """
     if actors_table is not None:
         return read_actors(spark, actors_table)
-    return actors_snapshots(credits(spark, source_dir, FIRST_YEAR, LAST_YEAR))
+    return actors_snapshots(credits(spark, source_dir, FIRST_YEAR, LAST_YEAR, by_actor=False))
 
 
 def _stored_scd(spark: SparkSession, source_dir: str, wh: Warehouse, as_of: int,

@@ -252,11 +252,21 @@ def player_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
     """PageRank (damping 0.85) of players on the undirected shared-game graph."""
     ensure_checkpoint_dir(spark)
     m = _membership(spark, source_dir)
-    a = m.select(F.col("game_id"), F.col("player_id").alias("src"))
-    b = m.select(F.col("game_id"), F.col("player_id").alias("dst"))
-    links = a.join(b, "game_id").where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    players = m.select("player_id").distinct()
-    return pagerank(players, links, "player_id", "src", "dst")
+    return pagerank(m.select("player_id").distinct(), _shared_games(m).select("src", "dst"), "player_id", "src", "dst")
+
+
+def player_pagerank_weighted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PageRank of players where a link weighs as many games as the two players shared."""
+    ensure_checkpoint_dir(spark)
+    m = _membership(spark, source_dir)
+    return pagerank(m.select("player_id").distinct(), _shared_games(m), "player_id", "src", "dst", weight="games")
+
+
+def _shared_games(membership: DataFrame) -> DataFrame:
+    """(src, dst, games) for every two players with a common game, in both directions."""
+    a = membership.select("game_id", F.col("player_id").alias("src"))
+    b = membership.select("game_id", F.col("player_id").alias("dst"))
+    return a.join(b, "game_id").where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("games"))
 
 
 def player_clustering(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from sparkdim.operators.activity import (active_counts, array_period_sums, cohort_retention,
                                          datelist_bitmap, datelist_snapshots, datelist_step,
-                                         daily_activity, day_range, longest_streaks,
+                                         daily_activity, day_range, growth_states, last_seen, longest_streaks,
                                          metric_arrays_month, metric_arrays_step, sessions)
 from sparkdim.plans.common import Warehouse
 from sparkdim.sources.bucketed import SnapshotTable
@@ -40,14 +40,14 @@ def hits(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_raw(spark, source_dir, "web_events")
 
 
-def host_table(spark: SparkSession, path: str, **layout: int) -> SnapshotTable:
+def host_table(spark: SparkSession, path: str) -> SnapshotTable:
     """The stored daily date lists of hosts."""
-    return SnapshotTable(spark, path, HOST_DATES, ["host"], **layout)
+    return SnapshotTable(spark, path, HOST_DATES, ["host"])
 
 
-def user_device_table(spark: SparkSession, path: str, **layout: int) -> SnapshotTable:
+def user_device_table(spark: SparkSession, path: str) -> SnapshotTable:
     """The stored daily date lists of users and browsers."""
-    return SnapshotTable(spark, path, USER_DATES, USER_DEVICE_KEYS, **layout)
+    return SnapshotTable(spark, path, USER_DATES, USER_DEVICE_KEYS)
 
 
 def append_day(table: SnapshotTable, today: DataFrame, day: dt.date, dates: str) -> None:
@@ -362,6 +362,11 @@ def user_longest_streak(spark: SparkSession, source_dir: str) -> DataFrame:
     return longest_streaks(active_user_days(spark, source_dir), "user_id", "event_date")
 
 
+def user_growth_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New, retained, resurrected, churned and stale users on each day of January 2023."""
+    return growth_states(active_user_days(spark, source_dir), "user_id", "event_date", MONTH_START, MONTH_END)
+
+
 def retention_by_first_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Day-N retention of users grouped by their first active day in January 2023."""
     return cohort_retention(active_user_days(spark, source_dir), "user_id", "event_date", MONTH_END)
@@ -413,6 +418,26 @@ def signup_conversion_by_page(spark: SparkSession, source_dir: str, goal: str =
     return out.withColumn("conversion_rate", F.col("converted").cast("double") / F.col("user_days"))
 
 
+def traffic_sources(spark: SparkSession, source_dir: str, goal: str = "/signup") -> DataFrame:
+    """Sessions, users and sessions with a sign-up, by the site that the session's first hit was referred from."""
+    ev = hits(spark, source_dir).where(day_range("event_time", MONTH_START, MONTH_END)).select(*WEB_COLUMNS)
+    address = F.when(F.contains("referrer", F.lit("://")), F.expr("substring(referrer, locate('://', referrer) + 3)")).otherwise(F.col("referrer"))
+    site = F.nullif(F.substring_index(address, "/", 1), F.lit(""))
+    # Of hits at the same first time, one that names a site comes before one that doesn't.
+    first = F.struct("event_time", site.isNull().alias("direct"), site.alias("site"))
+    found = sessions(ev, "user_id", "event_time", "host", distinct=True, extra={
+        "first": (F.min, first), "reached": (F.max, F.substring_index("url", "?", 1) == goal)})
+    return found.groupBy(F.coalesce("first.site", F.lit("(direct)")).alias("source")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_distinct("user_id").alias("users"), F.count_if("reached").alias("signups"))
+
+
+def anonymous_hit_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each anonymous hit, the user last seen on its device until then, if any."""
+    ev = hits(spark, source_dir).where(day_range("event_time", MONTH_START, MONTH_END))
+    found = last_seen(ev.select("device_id", "event_time", "user_id"), "device_id", "event_time", "user_id")
+    return found.where("unknown").select("device_id", "event_time", F.col("last_who").alias("user_id"), F.col("last_ts").alias("last_seen"))
+
+
 # ---------------------------------------------------------------- raw hits
 
 

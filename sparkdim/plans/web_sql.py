@@ -195,3 +195,38 @@ FROM (SELECT page, EXISTS (SELECT 1 FROM h WHERE h.user_id = days.user_id AND h.
                              AND h.t > days.first) AS went FROM days)
 GROUP BY page
 """
+
+USER_GROWTH_ACCOUNTING = f"""
+WITH a AS ({ACTIVE_USER_DAYS}), users AS (SELECT user_id, min(d) AS first FROM a GROUP BY user_id),
+cal AS (SELECT CAST(range AS DATE) AS date FROM range(DATE '2023-01-01', DATE '2023-02-01', INTERVAL 1 DAY)),
+states AS (
+  SELECT date, CASE WHEN first = date THEN 'new' WHEN t.d IS NOT NULL AND y.d IS NOT NULL THEN 'retained'
+                    WHEN t.d IS NOT NULL THEN 'resurrected' WHEN y.d IS NOT NULL THEN 'churned' ELSE 'stale' END AS state
+  FROM cal JOIN users ON first <= date
+  LEFT JOIN a t ON t.user_id = users.user_id AND t.d = date LEFT JOIN a y ON y.user_id = users.user_id AND y.d = date - 1)
+SELECT date AS event_date, names.state, count(states.state) AS users
+FROM cal CROSS JOIN (SELECT unnest(['new', 'retained', 'resurrected', 'churned', 'stale']) AS state) names
+LEFT JOIN states USING (date, state) GROUP BY ALL
+"""
+
+ANONYMOUS_HIT_USERS = f"""
+WITH h AS (SELECT DISTINCT device_id, event_time, user_id FROM web_events WHERE device_id IS NOT NULL AND {JAN}),
+seen AS (SELECT device_id, event_time, min(user_id) AS user_id FROM h WHERE user_id IS NOT NULL GROUP BY ALL)
+SELECT a.device_id, a.event_time, s.user_id, s.event_time AS last_seen
+FROM (SELECT DISTINCT device_id, event_time FROM h WHERE user_id IS NULL) a
+ASOF LEFT JOIN seen s ON a.device_id = s.device_id AND a.event_time >= s.event_time
+"""
+
+TRAFFIC_SOURCES = f"""
+WITH h AS (SELECT DISTINCT * FROM web_events WHERE user_id IS NOT NULL AND {JAN}),
+named AS (SELECT *, nullif(split_part(CASE WHEN contains(referrer, '://') THEN substr(referrer, strpos(referrer, '://') + 3)
+                                           ELSE referrer END, '/', 1), '') AS site FROM h),
+starts AS (SELECT user_id, session_start, session_end FROM ({USER_SESSIONS})),
+found AS (
+  SELECT s.user_id, s.session_start, min(site) FILTER (WHERE event_time = session_start) AS site,
+         bool_or(split_part(url, '?', 1) = '/signup') AS reached
+  FROM starts s JOIN named n ON n.user_id = s.user_id AND event_time BETWEEN session_start AND session_end GROUP BY ALL)
+SELECT coalesce(site, '(direct)') AS source, count(*) AS sessions, count(DISTINCT user_id) AS users,
+       count(*) FILTER (WHERE reached) AS signups
+FROM found GROUP BY ALL
+"""

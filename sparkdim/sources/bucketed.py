@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 
 from sparkdim.sources.store import ProgressLog, recover_partitions, replace_partitions, table_exists, write_partitions
 
-#: Buckets of a new table.  One period's rows of a bucket should suit one task.
-BUCKETS = 8
+#: Session setting for the buckets of new tables, and its default.  One period's rows of a bucket should suit one task.
+BUCKETS_CONF, BUCKETS = "spark.sparkdim.snapshotBuckets", 8
 
 
 class SnapshotTable:
@@ -30,14 +30,14 @@ class SnapshotTable:
     ``schema`` has all columns, the period last.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str], buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str]):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
         self.period = schema.names[-1]
         layout = ProgressLog(spark, path + "_layout")
         known = [int(entry.removeprefix("buckets-")) for entry in layout.done()]
         exists = table_exists(spark, path)
         if not known:
-            known = [0 if exists else buckets]
+            known = [0 if exists else int(spark.conf.get(BUCKETS_CONF, str(BUCKETS)))]
             layout.mark_done(f"buckets-{known[0]}")
         self.buckets = known[0]
         self.name = "snapshots_" + hashlib.md5(path.encode()).hexdigest()

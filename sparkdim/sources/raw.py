@@ -26,7 +26,9 @@ def read_raw_stream(spark: SparkSession, source_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(source_dir, name)
-    if os.path.isfile(path):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(hadoop_path).isFile():
         # A single-file dataset: watch it through a glob on its own name.
         path = os.path.join(os.path.dirname(path), os.path.basename(path) + "*")
     return reader.parquet(path)

@@ -123,6 +123,7 @@ RAW_SCHEMAS = {
     "player_seasons": PLAYER_SEASONS,
     "teams": TEAMS,
     "games": GAMES,
+    "league_games": GAMES,
     "game_details": GAME_DETAILS,
     "devices": DEVICES,
     "web_events": WEB_EVENTS,

@@ -9,8 +9,9 @@ same rows instead of adding them again.
 
 No watermark is used: the hits include broken clocks far in the future,
 which would push any event-time watermark past every real row and drop
-them as late.  Counts that must cover the whole stream (per host and day) are
-held by Spark's state store; exact copies are found in the stored clean rows.
+them as late.  Visitors per host and day are counted from the stored hits of
+all batches, reduced to one row per host, day, user and device, so no visitor
+sets are held in memory; exact copies are found in the stored clean rows.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from sparkdim.operators.activity import day_range, sessions
 from sparkdim.plans.common import Warehouse
+from sparkdim.plans.deliveries import advance_arrays, hit_days, store_hit_days
 from sparkdim.sources.raw import read_raw_stream
 from sparkdim.sources.store import (read_table, recover_partitions, replace_partitions,
                                     table_exists, upsert, write_partitions)
@@ -47,30 +49,21 @@ def _touched(df: DataFrame, col: str) -> list:
 
 def run_host_hits_stream(spark: SparkSession, stream: DataFrame, path: str,
                          checkpoint: str) -> None:
-    """Keep per-host daily hits and distinct visitors in a table keyed by (host, day).
+    """Keep per-host daily hits and distinct visitors in a table partitioned by day.
 
-    The streaming aggregation updates (host, day) groups; each batch's
-    updated groups replace their stored rows in the touched day partitions.
+    A batch is stored like any delivery of hits, under its own name; the days
+    it touched are then counted over all batches and written anew.
     """
-    agg = (stream.where(F.col("host").isNotNull())
-           .groupBy("host", F.to_date("event_time").alias("event_date"))
-           .agg(F.count(F.lit(1)).alias("hits"),
-                F.size(F.collect_set("user_id")).cast("bigint").alias("visitors")))
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        recover_partitions(spark, path, "event_date")
-        days = _touched(batch, "event_date")
-        if not days:
-            return
-        if table_exists(spark, path):
-            stored = read_table(spark, path).where(F.col("event_date").isin(days))
-            stored = stored.select("host", F.col("event_date").cast("date"), "hits", "visitors")
-            merged = upsert(stored, batch, ["host", "event_date"])
-        else:
-            merged = batch
-        replace_partitions(spark, merged, path, "event_date")
+        known = batch.where(F.col("host").isNotNull())
+        days = _touched(known.select(F.to_date("event_time").alias("day")), "day")
+        if days:
+            store_hit_days(spark, known, path + "_hit_days", f"batch-{batch_id}")
+            rows = read_table(spark, path + "_hit_days").where(F.col("event_date").isin(days))
+            write_partitions(rows.groupBy("host", "event_date").agg(
+                F.sum("hits").alias("hits"), F.count_distinct("user_id").alias("visitors")), path, "event_date")
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    _run(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def host_hits_stream(spark: SparkSession, source_dir: str, warehouse: str | None = None,
@@ -95,7 +88,7 @@ def run_host_cumulated_stream(spark: SparkSession, stream: DataFrame, path: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("host", F.sort_array("dates").alias("host_activity_datelist"))
-        rows = rows.withColumn("__bucket", F.abs(F.hash("host")) % F.lit(64))
+        rows = rows.withColumn("__bucket", F.pmod(F.hash("host"), F.lit(64)))
         recover_partitions(spark, path, "__bucket")
         buckets = _touched(rows, "__bucket")
         if not buckets:
@@ -123,42 +116,20 @@ def host_cumulated_stream(spark: SparkSession, source_dir: str, warehouse: str |
 
 def run_host_reduced_stream(spark: SparkSession, stream: DataFrame, path: str,
                             checkpoint: str) -> None:
-    """Keep the month's per-host hit and visitor arrays, upserting each batch.
+    """Keep the month's per-host hit and visitor arrays, correcting them with each batch.
 
-    The streaming aggregation keeps exact (host, day) counts; each batch
-    writes the updated days into their array positions of the stored rows.
+    A batch is stored like any delivery of hits; the hosts and days it
+    touched are counted over all batches and written to their positions.
     """
-    ev = stream.where(F.col("host").isNotNull() & day_range("event_time", MONTH_START, MONTH_END))
-    agg = ev.groupBy("host", F.to_date("event_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("hits"),
-        F.size(F.collect_set("user_id")).cast("bigint").alias("visitors"))
-    n = MONTH_END.day
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        upd = batch.groupBy("host").agg(
-            F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("day"), F.col("hits")))).alias("__h"),
-            F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("day"), F.col("visitors")))).alias("__v"))
-        recover_partitions(spark, path, "month")
-        if table_exists(spark, path):
-            stored = read_table(spark, path).select(F.col("month").cast("date"), "host",
-                                                   "hit_array", "unique_visitors")
-            stored = stored.where(F.col("month") == F.lit(MONTH_START))
-        else:
-            stored = spark.createDataFrame([], "month date, host string, hit_array array<bigint>, "
-                                               "unique_visitors array<bigint>")
-        j = stored.drop("month").join(upd, "host", "full")
-
-        def merged(old: str, new: str):
-            return F.transform(F.sequence(F.lit(1), F.lit(n)), lambda i: F.coalesce(
-                F.try_element_at(F.col(new), i), F.try_element_at(F.col(old), i),
-                F.lit(0).cast("bigint")).cast("bigint"))
-
-        out = j.select(F.lit(MONTH_START).alias("month"), "host",
-                       merged("hit_array", "__h").alias("hit_array"),
-                       merged("unique_visitors", "__v").alias("unique_visitors"))
-        replace_partitions(spark, out, path, "month")
+        known = batch.where(F.col("host").isNotNull() & day_range("event_time", MONTH_START, MONTH_END))
+        if not known.isEmpty():
+            name = f"batch-{batch_id}"
+            store_hit_days(spark, known, path + "_hit_days", name)
+            days = hit_days(spark, path + "_hit_days", MONTH_START, MONTH_END)
+            advance_arrays(spark, path, days, name, MONTH_START, MONTH_END, MONTH_END)
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    _run(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def host_activity_reduced_stream(spark: SparkSession, source_dir: str,
@@ -242,7 +213,7 @@ def run_sessions_stream(spark: SparkSession, stream: DataFrame, hits_path: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         ev = batch.where(F.col("user_id").isNotNull()
                          & day_range("event_time", MONTH_START, MONTH_END)).select(*WEB_COLUMNS)
-        ev = ev.withColumn("__bucket", F.abs(F.hash("user_id")) % F.lit(SESSION_BUCKETS))
+        ev = ev.withColumn("__bucket", F.pmod(F.hash("user_id"), F.lit(SESSION_BUCKETS)))
         write_partitions(ev.withColumn("batch_id", F.lit(batch_id)), hits_path, "batch_id")
         buckets = _touched(ev, "__bucket")
         if not buckets:
@@ -251,7 +222,7 @@ def run_sessions_stream(spark: SparkSession, stream: DataFrame, hits_path: str,
         found = sessions(stored.select(*WEB_COLUMNS), "user_id", "event_time", "host",
                          gap_minutes, distinct=True)
         found = found.withColumnRenamed("n_distinct", "hosts").withColumn(
-            "__bucket", F.abs(F.hash("user_id")) % F.lit(SESSION_BUCKETS))
+            "__bucket", F.pmod(F.hash("user_id"), F.lit(SESSION_BUCKETS)))
         write_partitions(found, sessions_path, "__bucket")
 
     _run(stream.writeStream.foreachBatch(write), checkpoint)

@@ -90,14 +90,16 @@ def test_pagerank_matches_power_iteration(spark):
         assert got[p] == pytest.approx(r[i], rel=1e-4)
 
 
-def test_home_win_model_beats_constant_on_held_out_games(spark, sf01):
-    scored = models.home_win_model(spark, sf01).collect()
+@pytest.mark.parametrize("job,gain", [(models.home_win_model, -0.005), (models.league_home_win_model, 0.01)])
+def test_home_win_models_on_later_games(spark, sf01, job, gain):
+    """Form tells results in the second league only; in the first, ignoring it is best."""
+    scored = job(spark, sf01).collect()
     assert scored, "no later games scored"
     p = np.array([r.p_home_win for r in scored])
     y = np.array([r.home_team_wins for r in scored], dtype=float)
     assert ((p > 0) & (p < 1)).all()
-    # The best constant forecast for these games is their own home-win rate.
+    # The best constant forecast, known only afterwards, is these games' own home-win rate.
     base_rate = np.clip(y.mean(), 1e-3, 1 - 1e-3)
     logloss = -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
     constant = -np.mean(y * np.log(base_rate) + (1 - y) * np.log(1 - base_rate))
-    assert logloss <= constant + 0.05
+    assert logloss <= constant - gain

@@ -64,3 +64,12 @@ def test_plan_size_does_not_grow_with_periods(spark, src):
     short = plan_of(actors.actors_snapshots(credits, 2000, 2005))
     long = plan_of(actors.actors_snapshots(credits, 1970, 2022))
     assert short.count("\n") == long.count("\n")
+
+
+def test_histories_average_credits_before_they_meet_by_actor(spark, src):
+    plan = plan_of(actors.actors_state_spans(spark, src))
+    tree = plan[:plan.index("(1) ")]
+    details = {line.split(")")[0].strip("("): line for line in plan.splitlines() if line.startswith("(")}
+    assert details and tree.count("Exchange") >= 2
+    by_actor = plan.index("hashpartitioning(actorid#", plan.index("partial_avg"))
+    assert plan.index("partial_avg") < by_actor
