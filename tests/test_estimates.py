@@ -65,26 +65,27 @@ def test_quantiles_within_rank_error(spark, sf01):
             assert positions and min(abs(p - q * n) for p in positions) <= 0.01 * n + 1
 
 
-def test_pagerank_matches_power_iteration(spark):
+@pytest.mark.parametrize("job,weighted", [(graph.player_pagerank, False), (graph.player_pagerank_weighted, True)])
+def test_pagerank_matches_power_iteration(spark, job, weighted):
     folder = os.path.join(data_root(), "sf0.001")
     con = duck(folder)
     players = [r[0] for r in con.execute(
         "SELECT DISTINCT player_id FROM game_details ORDER BY 1").fetchall()]
     idx = {p: i for i, p in enumerate(players)}
     links = con.execute("""
-        SELECT DISTINCT a.player_id, b.player_id FROM game_details a JOIN game_details b
-        ON a.game_id = b.game_id AND a.player_id <> b.player_id""").fetchall()
+        SELECT a.player_id, b.player_id, count(DISTINCT a.game_id) FROM game_details a JOIN game_details b
+        ON a.game_id = b.game_id AND a.player_id <> b.player_id GROUP BY ALL""").fetchall()
     n = len(players)
     adj = np.zeros((n, n))
-    for s, d in links:
-        adj[idx[s], idx[d]] = 1.0
+    for s, d, games_shared in links:
+        adj[idx[s], idx[d]] = games_shared if weighted else 1.0
     deg = adj.sum(axis=1)
     r = np.full(n, 1.0 / n)
     for _ in range(1000):
         spread = np.where(deg > 0, r / np.maximum(deg, 1), 0.0)
         dangling = r[deg == 0].sum()
         r = 0.15 / n + 0.85 * (adj.T @ spread + dangling / n)
-    got = {row.player_id: row.rank for row in graph.player_pagerank(spark, folder).collect()}
+    got = {row.player_id: row.rank for row in job(spark, folder).collect()}
     assert len(got) == n
     for p, i in idx.items():
         assert got[p] == pytest.approx(r[i], rel=1e-4)
