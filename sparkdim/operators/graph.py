@@ -14,16 +14,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkdim.functions.expressions import json_object
+from sparkdim.operators.visitors import number_members
 from sparkdim.session import stored
 
 VERTEX_TYPES = ["player", "team", "game"]
 EDGE_TYPES = ["plays_against", "shares_team", "plays_in", "plays_on"]
 VERTEX_KEY = ["identifier", "type"]
 EDGE_KEY = ["subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type"]
+#: Nodes of a block and links compared at once when triangles are counted in blocks; they bound a task's memory.
+BLOCK_NODES, LINKS_AT_ONCE = 8_192, 8_192
 
 
 def to_vertices(df: DataFrame, identifier: Column, vtype: str,
@@ -159,7 +164,7 @@ def connected_components(membership: DataFrame, member: str, group: str) -> Data
             .select(member, F.coalesce("component", member).alias("label")))
 
 
-def triangle_counts(links: DataFrame, a: str, b: str) -> DataFrame:
+def triangle_counts(links: DataFrame, a: str, b: str, block_nodes: int = BLOCK_NODES) -> DataFrame:
     """Links and triangles of each node that has a link: (node, n_links, triangles).
 
     ``links`` has each undirected link at least once, in either direction.
@@ -167,6 +172,10 @@ def triangle_counts(links: DataFrame, a: str, b: str) -> DataFrame:
     so a node with very many links has few that start there.  Two links that
     start at one node close a triangle if their ends are linked; each triangle
     is found once, from its node with the fewest links.
+
+    In a dense graph there are far more such pairs of links than links.  They
+    are then not written out, but counted in blocks of at most ``block_nodes``
+    nodes: see :func:`_triangles_in_blocks`.
     """
     x, y = F.col(a), F.col(b)
     pairs = stored(links.where(x != y).select(F.least(x, y).alias("u"), F.greatest(x, y).alias("v")).distinct(), "graph_links")
@@ -175,14 +184,83 @@ def triangle_counts(links: DataFrame, a: str, b: str) -> DataFrame:
     of_u, of_v = (degree.select(F.col("node").alias(c), F.struct("n_links", "node").alias(f"of_{c}")) for c in ("u", "v"))
     ranked = pairs.join(of_u, "u").join(of_v, "v")
     low, high = F.least("of_u", "of_v"), F.greatest("of_u", "of_v")
-    out = stored(ranked.select(low["node"].alias("start"), high["node"].alias("end"), high["n_links"].alias("rank")), "graph_directed")
+    out = ranked.select(low["node"].alias("start"), high["node"].alias("end"), high["n_links"].alias("rank"))
+    from_one = out.groupBy("start").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    total = from_one.agg(F.sum("n").alias("links"), F.sum(F.col("n") * (F.col("n") - 1) / 2).alias("wedges")).first()
+    nodes = degree.count()
+    # A multiple of 64, as bits are counted 64 at a time; several blocks also in a small graph, so that several tasks count.
+    size = 64 * max(1, min(block_nodes, -(-nodes // 8)) // 64)
+    if total["links"] and total["wedges"] > total["links"] * -(-nodes // size):
+        corners = _triangles_in_blocks(pairs, degree.select("node"), size)
+    else:
+        corners = _triangles_by_wedge(stored(out, "graph_directed"))
+    return degree.join(corners, "node", "left").select("node", "n_links", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"))
+
+
+def _triangles_by_wedge(out: DataFrame) -> DataFrame:
+    """(node, triangles) from directed links (start, end, rank of the end), by joining all pairs that start at one node."""
     first = out.select("start", F.col("end").alias("p"), F.struct("rank", "end").alias("at_p"))
     second = out.select("start", F.col("end").alias("q"), F.struct("rank", "end").alias("at_q"))
     wedges = first.join(second, "start").where(F.col("at_p") < F.col("at_q")).select("start", "p", "q")
     closed = wedges.join(out.select(F.col("start").alias("p"), F.col("end").alias("q")), ["p", "q"], "left_semi")
-    corners = closed.select(F.explode(F.array("start", "p", "q")).alias("node")).groupBy("node").agg(
-        F.count(F.lit(1)).alias("triangles"))
-    return degree.join(corners, "node", "left").select("node", "n_links", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"))
+    return closed.select(F.explode(F.array("start", "p", "q")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
+
+
+def _triangles_in_blocks(pairs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """(node, triangles) from distinct links (u, v), counted for every three blocks of ``size`` numbered nodes.
+
+    A triangle has its nodes, by rising number, in some blocks a <= b <= c.
+    The links between these blocks meet in one task, so a link is copied once
+    per block, and a task's memory depends on ``size`` alone.
+    """
+    numbers = stored(number_members(nodes, "node").select("node", (F.col("number") - 1).alias("at")), "graph_numbers")
+    last = (numbers.agg(F.max("at")).first()[0] or 0) // size
+    of_u, of_v = (numbers.select(F.col("node").alias(c), F.col("at").alias(f"at_{c}")) for c in ("u", "v"))
+    low, high = F.least("at_u", "at_v"), F.greatest("at_u", "at_v")
+    block, place = lambda at: F.floor(at / size).cast("int"), lambda at: F.pmod(at, F.lit(size)).cast("smallint")
+    rows = pairs.join(of_u, "u").join(of_v, "v").groupBy(block(low).alias("i"), block(high).alias("j"), place(low).alias("low")).agg(
+        F.collect_list(place(high)).alias("highs"))
+    three = lambda x, y, z: F.struct(x.alias("a"), y.alias("b"), z.alias("c"))
+    i, j = F.col("i"), F.col("j")
+    meets = F.array_distinct(F.concat(F.transform(F.sequence(j, F.lit(last).cast("int")), lambda k: three(i, j, k)),
+                                      F.transform(F.sequence(F.lit(0), i), lambda k: three(k, i, j)),
+                                      F.transform(F.sequence(i, j), lambda k: three(i, k, j))))
+
+    def count_corners(key: tuple, links: pd.DataFrame) -> pd.DataFrame:
+        a, b, c = key
+        ends = {}
+        for x, y in {(a, b), (b, c), (a, c)}:
+            of = links[(links["i"] == x) & (links["j"] == y)]
+            if of.empty:
+                return pd.DataFrame({"at": [], "triangles": []})
+            ends[x, y] = np.repeat(of["low"].to_numpy(), of["highs"].str.len()), np.concatenate(of["highs"].to_numpy())
+        from_a, from_b = _common_bits(ends[a, b], ends[a, c], ends[b, c], size)
+        back = lambda x, y: ends[x, y][::-1]
+        from_c = _common_bits(back(b, c), back(a, c), back(a, b), size)[0]
+        at = np.concatenate([np.arange(size) + size * x for x in key])
+        found = np.concatenate([from_a, from_b, from_c])
+        return pd.DataFrame({"at": at[found > 0], "triangles": found[found > 0]})
+
+    met = rows.select(F.explode(meets).alias("of"), "i", "j", "low", "highs").select("of.*", "i", "j", "low", "highs")
+    counts = met.groupBy("a", "b", "c").applyInPandas(count_corners, "at long, triangles long")
+    return counts.groupBy("at").agg(F.sum("triangles").alias("triangles")).join(numbers, "at").select("node", "triangles")
+
+
+def _common_bits(links: tuple[np.ndarray, np.ndarray], of_first: tuple[np.ndarray, np.ndarray],
+                 of_second: tuple[np.ndarray, np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes linked to both ends of each link, summed by the link's first end and by its second."""
+    def bits(ends: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        linked = np.zeros((size, size), bool)
+        linked[ends] = True
+        return np.packbits(linked, axis=1).view(np.uint64)
+
+    first, second = bits(of_first), bits(of_second)
+    sums = np.zeros((2, size))
+    for start in range(0, len(links[0]), LINKS_AT_ONCE):
+        x, y = (end[start:start + LINKS_AT_ONCE] for end in links)
+        common = np.bitwise_count(first[x] & second[y]).sum(1)
+        sums += [np.bincount(end, common, size) for end in (x, y)]
+    return tuple(sums.astype(np.int64))
 
 
 def bfs_hops(membership: DataFrame, member: str, group: str, source,

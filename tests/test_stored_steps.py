@@ -4,12 +4,15 @@ import datetime as dt
 import glob
 import os
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from source_data import write_source
 from test_plans import plan_of
 
+from sparkdim.operators import graph
 from sparkdim.operators.activity import datelist_step
 from sparkdim.operators.graph import triangle_counts
 from sparkdim.operators.scd import covering_rows
@@ -168,3 +171,16 @@ def test_triangles_against_all_triples(spark):
         near = [x for x in range(30) if x != r["node"] and linked(x, r["node"])]
         assert r["n_links"] == len(near) and r["triangles"] == sum(linked(x, y) for x in near for y in near if x < y)
     assert len(got) == 30
+
+
+@pytest.mark.parametrize("nodes", [150, 700])
+def test_triangles_of_a_dense_graph_are_counted_without_listing_its_wedges(spark, nodes, monkeypatch):
+    monkeypatch.setattr(graph, "_triangles_by_wedge", None)  # would write a row for each pair of a node's links
+    linked = np.triu(np.random.default_rng(nodes).random((nodes, nodes)) < 0.6, 1)
+    linked[nodes // 2:nodes // 2 + 20] = False
+    links = spark.createDataFrame(pd.DataFrame(np.argwhere(linked) * 7 - 900, columns=["a", "b"]))
+    got = graph.triangle_counts(links, "a", "b", block_nodes=64).toPandas().sort_values("node")
+    both = (linked | linked.T).astype(int)
+    want = ((both @ both) * both).sum(1) // 2
+    assert got["node"].tolist() == (np.flatnonzero(both.any(1)) * 7 - 900).tolist()
+    assert got["n_links"].tolist() == both.sum(1)[both.any(1)].tolist() and got["triangles"].tolist() == want[both.any(1)].tolist()
