@@ -18,6 +18,7 @@ from sparkdim.operators.activity import (active_counts, array_period_sums, cohor
                                          daily_activity, day_range, growth_states, last_seen, longest_streaks,
                                          metric_arrays_month, metric_arrays_step, sessions)
 from sparkdim.plans.common import Warehouse
+from sparkdim.session import stored
 from sparkdim.sources.bucketed import SnapshotTable
 from sparkdim.sources.raw import read_raw
 from sparkdim.sources.store import (ProgressLog, read_partition, read_table, recover_partitions,
@@ -123,15 +124,18 @@ def day_rollup(events: DataFrame) -> DataFrame:
 
 
 def user_devices_step(spark: SparkSession, source_dir: str, path: str, day: dt.date,
-                      day_hits: DataFrame | None = None) -> None:
+                      day_hits: DataFrame | None = None, devices: DataFrame | None = None) -> None:
     """Append the snapshot of ``day`` from the stored one of the day before.
 
     ``day_hits`` is the day's :func:`day_rollup`; without it the day's hits
-    are read.
+    are read.  ``devices`` are the :func:`browsers` to join it to, if the
+    caller has them stored for many days.
     """
     if day_hits is not None:
+        devices = browsers(spark, source_dir) if devices is None else devices
+        # Merged, as a broadcast would bring all devices to the driver again for each day.
         today = (day_hits.where(F.col("user_id").isNotNull() & F.col("device_id").isNotNull())
-                 .select("user_id", "device_id").join(browsers(spark, source_dir), "device_id")
+                 .select("user_id", "device_id").distinct().join(devices.hint("merge"), "device_id")
                  .select(*USER_DEVICE_KEYS))
     else:
         ev = hits(spark, source_dir).where(day_range("event_time", day, day))
@@ -314,8 +318,8 @@ def host_activity_weekly(spark: SparkSession, source_dir: str,
     wh = Warehouse(spark, "host_activity_weekly", warehouse)
     if not table_exists(spark, wh.path("host_activity_reduced")):
         write_partitions(month_arrays(spark, source_dir, MONTH_END), wh.path("host_activity_reduced"), "month")
-    stored = read_month_arrays(spark, wh.path("host_activity_reduced"))
-    weeks = array_period_sums(stored, {"hit_array": "hits", "unique_visitors": "visitor_days"},
+    arrays = read_month_arrays(spark, wh.path("host_activity_reduced"))
+    weeks = array_period_sums(arrays, {"hit_array": "hits", "unique_visitors": "visitor_days"},
                               7, "month")
     return weeks.select("host", F.col("period_start").alias("week_start"), "hits", "visitor_days")
 
@@ -483,9 +487,11 @@ def run_activity_days(spark: SparkSession, source_dir: str, root: str,
     """
     log = ProgressLog(spark, f"{root}/_progress")
     rollups = f"{root}/hits_daily_rollup"
+    devices = None
     day = first
     while day <= last:
         if not log.is_done(day.isoformat()):
+            devices = stored(browsers(spark, source_dir), "browsers") if devices is None else devices
             ev = hits(spark, source_dir).where(day_range("event_time", day, day))
             write_partitions(day_rollup(ev).withColumn("event_date", F.lit(day)).withColumn("delivery", F.lit("web_events")),
                              rollups, ["event_date", "delivery"])
@@ -494,7 +500,7 @@ def run_activity_days(spark: SparkSession, source_dir: str, root: str,
             else:
                 day_hits = day_rollup(ev)  # a day without hits
             host_step(spark, source_dir, f"{root}/host_cumulated", day, day_hits)
-            user_devices_step(spark, source_dir, f"{root}/user_devices_cumulated", day, day_hits)
+            user_devices_step(spark, source_dir, f"{root}/user_devices_cumulated", day, day_hits, devices)
             host_reduced_step(spark, source_dir, f"{root}/host_activity_reduced", day, day_hits)
             log.mark_done(day.isoformat())
             if stop_after is not None and day >= stop_after:

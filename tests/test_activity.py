@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from source_data import write_source
+from test_plans import plan_of
 from sparkdim.operators.activity import (active_counts, cohort_retention, datelist_bitmap,
                                          longest_streaks, sessionize, sessions)
 from sparkdim.plans import web
@@ -153,3 +154,15 @@ def test_sessions_against_brute_force(spark):
             n += 1
         counted.append((user, start, n))
     assert summary == sorted(counted)
+
+
+def test_daily_run_keeps_devices_off_the_driver(spark, scratch_dir, monkeypatch):
+    hits = [{"host": "a", "user_id": i, "device_id": i % 3, "url": "/", "event_time": dt.datetime(2023, 1, 1 + i % 2, 9)} for i in range(8)]
+    source = write_source(spark, f"{scratch_dir}/source", {
+        "web_events": hits, "devices": [{"device_id": i, "browser_type": f"b{i}"} for i in (0, 1, 1)]})
+    plans, append = [], web.append_day
+    monkeypatch.setattr(web, "append_day", lambda table, today, *more: plans.append(plan_of(today)) or append(table, today, *more))
+    web.run_activity_days(spark, source, f"{scratch_dir}/tables", last=dt.date(2023, 1, 2))
+    assert len(plans) == 4 and not any("Broadcast" in plan for plan in plans)
+    rows = web.user_device_table(spark, f"{scratch_dir}/tables/user_devices_cumulated").read(dt.date(2023, 1, 2)).collect()
+    assert sorted((r["user_id"], r["browser_type"]) for r in rows) == [(0, "b0"), (1, "b1"), (3, "b0"), (4, "b1"), (6, "b0"), (7, "b1")]
