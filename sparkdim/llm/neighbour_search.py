@@ -35,8 +35,11 @@ TRAIN_ROWS, RADIUS_QUERIES = 20_000, 256
 #: Share of true neighbours that the radius must reach.
 REACHED = 0.98
 ROTATION_STEPS = 40
-BLOCK_ROWS = 8_192
+#: Rows indexed together.  Every query is copied to each block that it visits, so small blocks cost many copies.
+BLOCK_ROWS = 32_768
 SUBSTRING_BITS = 8
+#: Queries compared with a block at once, and cosines summed at once; they bound a task's memory.
+QUERIES_AT_ONCE, SUMS_AT_ONCE = 128, 65_536
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -67,28 +70,36 @@ def codes(unit: np.ndarray, rotation: np.ndarray) -> np.ndarray:
 
 
 class SubstringIndex:
-    """Codes by the value of each of their substrings."""
+    """Codes by the value of each of their substrings, as one bitmap of codes per value."""
 
     def __init__(self, values: np.ndarray, bits: int):
-        self.values, self.tables = values, []
-        n = -(-bits // SUBSTRING_BITS)
-        self.parts = np.ascontiguousarray(values.astype(">u8")).view(np.uint8).reshape(-1, 8)[:, :n]
-        for part in self.parts.T:
-            order = np.argsort(part, kind="stable")
-            self.tables.append((order, np.searchsorted(part[order], np.arange(257))))
+        self.values = values
+        self.parts = self._cut(values)[:, :-(-bits // SUBSTRING_BITS)]
         byte = np.arange(256, dtype=np.uint8)
         self.apart = np.bitwise_count(byte[:, None] ^ byte[None, :])
+        self.near, self.tables = None, []
+
+    @staticmethod
+    def _cut(values: np.ndarray) -> np.ndarray:
+        return np.ascontiguousarray(values.astype(">u8")).view(np.uint8).reshape(-1, 8)
+
+    def within_each(self, codes: np.ndarray, radius: int) -> np.ndarray:
+        """For each of ``codes``, a row that marks all held codes that differ from it in at most ``radius`` bits."""
+        near = radius // self.parts.shape[1]
+        if near != self.near:
+            self.near = near
+            self.tables = [np.packbits((self.apart <= near)[:, part], axis=1) for part in self.parts.T]
+        found = np.zeros((len(codes), -(-len(self.values) // 8)), np.uint8)
+        for table, part in zip(self.tables, self._cut(codes).T):
+            found |= table[part]
+        marked = np.unpackbits(found, axis=1, count=len(self.values)).view(bool)
+        some = np.flatnonzero(marked.any(0))
+        marked[:, some] &= np.bitwise_count(self.values[some] ^ codes[:, None]) <= radius
+        return marked
 
     def within(self, code: np.uint64, radius: int) -> np.ndarray:
         """Places of all codes that differ from ``code`` in at most ``radius`` bits."""
-        near = radius // len(self.tables)
-        own = np.array([code]).astype(">u8").view(np.uint8)
-        seen = np.zeros(len(self.values), bool)
-        for (order, start), part in zip(self.tables, own):
-            for probe in np.flatnonzero(self.apart[part] <= near):
-                seen[order[start[probe]:start[probe + 1]]] = True
-        found = np.flatnonzero(seen)
-        return found[np.bitwise_count(self.values[found] ^ code) <= radius]
+        return np.flatnonzero(self.within_each(np.array([code], np.uint64), radius)[0])
 
 
 def _best(query: np.ndarray, own_id: int, data: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,6 +115,28 @@ def _best(query: np.ndarray, own_id: int, data: np.ndarray, ids: np.ndarray, k:
     return near, score[near]
 
 
+def _best_within(index: SubstringIndex, radius: int, codes: np.ndarray, queries: np.ndarray, own_ids: np.ndarray,
+                 data: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Queries, places and cosines of the ``k`` nearest of ``data`` within the radius of each query, some queries at a time."""
+    for start in range(0, len(queries), QUERIES_AT_ONCE):
+        part = slice(start, start + QUERIES_AT_ONCE)
+        marked = index.within_each(codes[part], radius)
+        some = np.flatnonzero(marked.any(0))
+        score = np.where(marked[:, some] & (ids[some] != own_ids[part, None]), queries[part] @ data[some].T, -np.inf)
+        if len(some) > k:
+            # Products of whole blocks round differently from sums along a row, so what is almost as near is summed too.
+            least = np.partition(score, -k, axis=1)[:, -k, None] - 1e-12
+            q, place = np.nonzero((score >= least) & (score > -np.inf))
+        else:
+            q, place = np.nonzero(score > -np.inf)
+        place, q = some[place], q + start
+        exact = np.concatenate([np.zeros(0)] + [(data[place[i:i + SUMS_AT_ONCE]] * queries[q[i:i + SUMS_AT_ONCE]]).sum(1)
+                                                for i in range(0, len(q), SUMS_AT_ONCE)])
+        order = np.lexsort((ids[place], -exact, q))
+        order = order[np.arange(len(q)) - np.searchsorted(q, q) < k]
+        yield q[order], place[order], exact[order]
+
+
 def _stack(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
@@ -151,15 +184,14 @@ def _search(data: DataFrame, queries: DataFrame, cell_bits: int, bits: int, radi
         "group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
 
     def search(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
         if len(a) and len(b):
-            index = SubstringIndex(b["code"].to_numpy().astype(np.uint64), bits)
-            data, ids = unit_rows(np.stack(b["vector"])), b["vec_id"].to_numpy()
-            for own_id, query, code in zip(a["query_id"], unit_rows(np.stack(a["vector"])), a["code"].to_numpy().astype(np.uint64)):
-                found = index.within(code, radius)
-                near, score = _best(query, own_id, data[found], ids[found], k)
-                out.append(pd.DataFrame({"query_id": own_id, "vec_id": ids[found[near]], "score": score}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            values = lambda t: t["code"].to_numpy().astype(np.uint64)
+            own_ids, ids = a["query_id"].to_numpy(), b["vec_id"].to_numpy()
+            for q, place, score in _best_within(SubstringIndex(values(b), bits), radius, values(a), unit_rows(np.stack(a["vector"])),
+                                                own_ids, unit_rows(np.stack(b["vector"])), ids, k):
+                out.append(pd.DataFrame({"query_id": own_ids[q], "vec_id": ids[place], "score": score}))
+        return pd.concat(out[1:] or out)
 
     keys = ["cell", "block", "group"]
     return visits.select(*keys, "query_id", "vector", "code").groupBy(*keys).cogroup(
@@ -215,7 +247,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = TOP, vec_i
     first = stored(_ranked(_search(data.drop("query"), queries, cell_bits, bits, radius, k, block_rows), k), "neighbours_found")
     full = first.groupBy("query_id").count().where(F.col("count") >= k)
     rest = queries.join(full, "query_id", "left_anti")
-    again = _ranked(_search(data.drop("query"), rest, 0, bits, 64, k, block_rows), k)
+    again = _ranked(_search(data.drop("query"), rest, cell_bits, bits, 64, k, block_rows), k)
     columns = ["query_id", "rank", "vec_id", "score"]
     return first.join(full.select("query_id"), "query_id").select(columns).union(again.select(columns))
 

@@ -92,6 +92,20 @@ def test_substring_index_finds_every_code_within_the_radius():
             assert index.within(code, radius).tolist() == want
 
 
+def test_second_search_keeps_to_blocks_of_rows(spark, monkeypatch):
+    # Nothing lies within a radius of no bits, so every query is searched again among all rows.
+    monkeypatch.setattr(neighbour_search, "measure_radius", lambda *_: 0)
+    searched, search = [], neighbour_search._search
+    monkeypatch.setattr(neighbour_search, "_search", lambda *of: searched.append(of[2]) or search(*of))
+    data = np.random.default_rng(8).normal(size=(900, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = neighbour_search.nearest_neighbours(table, F.col("vec_id") % 100 == 0, 5, block_rows=200).collect()
+    assert searched[0] == searched[1] > 0
+    for query in range(0, 900, 100):
+        got = sorted((-round(r["score"], 12), r["vec_id"]) for r in found if r["query_id"] == query)
+        assert got == nearest(data, np.arange(900), query, 5)
+
+
 def test_lexical_search_equals_its_statement(spark, sf001):
     assert_same_rows(lexical_search.benchmark_documents(spark, sf001), duck(sf001), lexical_search.BENCHMARK_DOCUMENTS)
 
