@@ -17,7 +17,7 @@ from sparkdim.plans.common import Warehouse
 from sparkdim.sources.bucketed import SnapshotTable
 from sparkdim.sources.raw import read_raw
 from sparkdim.sources.store import (ProgressLog, read_partition, read_table, replace_table,
-                                    write_partitions)
+                                    write_partitions, write_periods)
 
 FIRST_YEAR = 1970
 LAST_YEAR = 2022
@@ -115,8 +115,7 @@ def actors_year_step(prev: DataFrame, credit_rows: DataFrame, year: int) -> Data
 def build_actors(spark: SparkSession, source_dir: str, path: str,
                  start: int = FIRST_YEAR, end: int = LAST_YEAR) -> None:
     """Store the actors table for ``[start, end]`` at ``path``, partitioned by year."""
-    write_partitions(actors_snapshots(credits(spark, source_dir, start, end), start, end), path,
-                     "current_year")
+    write_periods(actors_snapshots(credits(spark, source_dir, start, end), start, end), path, "current_year")
 
 
 def read_actors(spark: SparkSession, path: str) -> DataFrame:

@@ -17,7 +17,7 @@ from sparkdim.operators.scd import scd2_backfill, scd2_increment, scd2_streaks
 from sparkdim.plans.common import Warehouse
 from sparkdim.sources.bucketed import SnapshotTable
 from sparkdim.sources.raw import read_raw
-from sparkdim.sources.store import ProgressLog, read_partition, read_table, write_partitions
+from sparkdim.sources.store import ProgressLog, read_partition, read_table, write_partitions, write_periods
 
 FIRST_SEASON = 1996
 LAST_SEASON = 2023
@@ -105,8 +105,7 @@ def players_season_step(prev: DataFrame, rows: DataFrame, season: int) -> DataFr
 
 def build_players(spark: SparkSession, source_dir: str, path: str,
                   start: int = FIRST_SEASON, end: int = LAST_SEASON) -> None:
-    write_partitions(players_snapshots(seasons(spark, source_dir), start, end), path,
-                     "current_season")
+    write_periods(players_snapshots(seasons(spark, source_dir), start, end), path, "current_season")
 
 
 def read_players(spark: SparkSession, path: str) -> DataFrame:

@@ -22,7 +22,7 @@ from sparkdim.session import stored
 from sparkdim.sources.bucketed import SnapshotTable
 from sparkdim.sources.raw import read_raw
 from sparkdim.sources.store import (ProgressLog, read_partition, read_table, recover_partitions,
-                                    replace_partitions, replace_table, table_exists, write_partitions)
+                                    replace_partitions, replace_table, table_exists, write_partitions, write_periods)
 
 MONTH_START = dt.date(2023, 1, 1)
 MONTH_END = dt.date(2023, 1, 31)
@@ -106,8 +106,7 @@ def user_devices_cumulated_backfill(spark: SparkSession, source_dir: str,
                                     warehouse: str | None = None) -> DataFrame:
     """Store every daily (user, browser) date-list snapshot of January 2023."""
     wh = Warehouse(spark, "user_devices_cumulated", warehouse)
-    write_partitions(user_device_snapshots(user_device_days(spark, source_dir)),
-                     wh.path("user_devices_cumulated"), "date")
+    write_periods(user_device_snapshots(user_device_days(spark, source_dir)), wh.path("user_devices_cumulated"), "date")
     return read_dated(spark, wh.path("user_devices_cumulated")).select(
         *USER_DEVICE_KEYS, "device_activity_datelist", "date")
 
@@ -195,8 +194,7 @@ def host_cumulated_backfill(spark: SparkSession, source_dir: str,
                             warehouse: str | None = None) -> DataFrame:
     """Store every daily host date-list snapshot of January 2023."""
     wh = Warehouse(spark, "host_cumulated", warehouse)
-    write_partitions(host_snapshots(host_days(hits(spark, source_dir))),
-                     wh.path("host_cumulated"), "date")
+    write_periods(host_snapshots(host_days(hits(spark, source_dir))), wh.path("host_cumulated"), "date")
     return read_dated(spark, wh.path("host_cumulated")).select(
         "host", "host_activity_datelist", "date")
 

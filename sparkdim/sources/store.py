@@ -10,12 +10,30 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Files that a task holds open while its keys' rows go to many periods, and the bytes that each gathers before it writes them.
+OPEN_FILES, GATHERED_BYTES = 128, 16 << 20
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold for one write."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: list[str] | str) -> None:
     """Store ``df`` at ``path``, replacing only the partitions it contains.
 
@@ -31,6 +49,22 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str] | str) ->
        .parquet(path))
 
 
+def write_periods(df: DataFrame, path: str, period: str) -> None:
+    """Like :func:`write_partitions`, for snapshots that were made from each key's rows in one pass.
+
+    A key's snapshots repeat its history once per period, so they are far
+    larger than the rows that they are made from.  They are written by the
+    task that makes them, which keeps a file open for each period: they are
+    neither shuffled nor sorted.
+    """
+    with settings(df.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}):
+        (df.write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
+           .option("parquet.block.size", GATHERED_BYTES)
+           .partitionBy(period)
+           .parquet(path))
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as the whole content of an unpartitioned table."""
     df.write.mode("overwrite").parquet(path)
