@@ -79,6 +79,25 @@ def cumulative_backfill(rollup: DataFrame, keys: Sequence[str], period: str,
     )
 
 
+def cumulative_snapshot(rollup: DataFrame, keys: Sequence[str], period: str, at: int, history: str = "history",
+                        snapshot: str = "snapshot_period", carry: Sequence[str] = ()) -> DataFrame:
+    """The snapshot of one period, as :func:`cumulative_backfill` has it, without making those before it.
+
+    Each key's history is gathered once, so a task holds it once and not again for every active period.
+    """
+    keys = list(keys)
+    r = rollup.where(F.col(period) <= F.lit(at))
+    value_cols = [c for c in r.columns if c not in set(keys) | {period, ITEMS} | set(carry)]
+    known = lambda c: F.when(F.col(c).isNotNull(), F.col(period))
+    out = r.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct(F.col(period).alias("at"), F.col(ITEMS).alias("items")))).alias("__all"),
+        F.max(period).alias("__last"),
+        *[F.max_by(c, period).alias(c) for c in value_cols], *[F.max_by(c, known(c)).alias(c) for c in carry])
+    return out.select(
+        *keys, F.lit(at).alias(snapshot), F.flatten(F.transform("__all", lambda x: x["items"])).alias(history),
+        (F.col("__last") == F.lit(at)).alias(ACTIVE), (F.lit(at) - F.col("__last")).alias(SINCE), *value_cols, *carry)
+
+
 def cumulative_step(prev: DataFrame, today: DataFrame, keys: Sequence[str],
                     period_value: int, history: str = "history",
                     snapshot: str = "snapshot_period",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkdim.functions.expressions import classify_tiers
-from sparkdim.operators.cumulative import cumulative_backfill, cumulative_step, period_rollup
+from sparkdim.operators.cumulative import cumulative_backfill, cumulative_snapshot, cumulative_step, period_rollup
 from sparkdim.operators.scd import covering_rows, scd2_backfill, scd2_increment, state_spans
 from sparkdim.plans.common import Warehouse
 from sparkdim.sources.bucketed import SnapshotTable
@@ -104,6 +104,12 @@ def actors_snapshots(credit_rows: DataFrame, start: int = FIRST_YEAR,
     return snaps.select(*ACTORS_COLUMNS)
 
 
+def actors_snapshot(credit_rows: DataFrame, year: int) -> DataFrame:
+    """The snapshot of one year from all credits up to it."""
+    rolled = actor_year_rollup(credit_rows.where(F.col("year").between(FIRST_YEAR, year)))
+    return cumulative_snapshot(rolled, ["actorid"], "year", year, history="films", snapshot="current_year").select(*ACTORS_COLUMNS)
+
+
 def actors_year_step(prev: DataFrame, credit_rows: DataFrame, year: int) -> DataFrame:
     """The actors snapshot of ``year`` from the previous snapshot and ``year``'s credits."""
     today = actor_year_rollup(credit_rows.where(F.col("year") == F.lit(year))).drop("year")
@@ -149,7 +155,7 @@ def store_year(spark: SparkSession, source_dir: str, table: SnapshotTable, year:
     """Store the actors snapshot of one year from all credits up to it, unless it is stored."""
     if not table.has(year):
         rows = table.by_bucket(credits(spark, source_dir, FIRST_YEAR, year, by_actor=False))
-        table.write(actors_snapshots(rows, FIRST_YEAR, year).where(F.col("current_year") == F.lit(year)))
+        table.write(actors_snapshot(rows, year))
 
 
 def actors_cumulative_step(spark: SparkSession, source_dir: str,

@@ -30,3 +30,21 @@ def test_yearly_snapshots_are_written_where_they_are_made(spark, scratch_dir):
     stored = actors.read_actors(spark, f"{scratch_dir}/actors")
     assert stored.count() == 20 * (2022 - 1990 + 1)
     assert {len(r.films) for r in stored.where("current_year = 1992").collect()} == {3}
+
+
+def busy_actor(spark, folder: str) -> None:
+    """Credits made up for this test: an actor with films in every year, one with gaps, unknown ratings and names."""
+    columns = "actor string, actorid string, film string, year int, votes int, rating float, filmid string"
+    rows = [("Busy", "a1", f"Film {y}{i}", y, i, None if y == 2020 else 5.0 + i, f"f{y}{i}") for y in range(1970, 2023) for i in range(3)]
+    rows += [("Old name", "a2", "First", 1980, 1, 9.0, "f1"), (None, "a2", "Second", 2021, 1, None, "f2"), ("New", "a3", "Only", 2022, 1, 6.5, "f3")]
+    spark.createDataFrame(rows, columns).write.parquet(f"{folder}/actor_films.parquet")
+
+
+def test_one_snapshot_is_made_without_those_before_it(spark, scratch_dir):
+    busy_actor(spark, scratch_dir)
+    credits = actors.credits(spark, scratch_dir)
+    every = actors.actors_snapshots(credits)
+    for year in (1979, 2021, 2022):
+        one = actors.actors_snapshot(credits, year)
+        assert "Window" not in one._jdf.queryExecution().optimizedPlan().toString()
+        assert sorted(map(repr, one.collect())) == sorted(map(repr, every.where(f"current_year = {year}").collect()))
