@@ -3,9 +3,9 @@
 Vertices: (identifier, type, properties).  Edges: (subject_identifier,
 subject_type, object_identifier, object_type, edge_type, properties).
 Iterative algorithms run on the bipartite member-group graph where they
-can (components, breadth-first search), so a large group costs work linear
-in its size; only PageRank, whose definition needs distinct neighbour pairs,
-uses the projected pair graph.  Each iteration's result is checkpointed to
+can (components, breadth-first search, PageRank weighted by shared groups), so
+a large group costs work linear in its size; only unweighted PageRank, whose
+definition needs distinct neighbour pairs, uses the projected pair graph.  Each iteration's result is checkpointed to
 the session's checkpoint folder every few rounds so lineage stays short.
 """
 
@@ -16,7 +16,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkdim.functions.expressions import json_object
@@ -290,13 +290,18 @@ def bfs_hops(membership: DataFrame, member: str, group: str, source,
     return visited
 
 
-def pagerank(vertices: DataFrame, edges: DataFrame, vertex: str, src: str, dst: str,
+def pagerank(vertices: DataFrame, edges: DataFrame, vertex: str, src: str | None = None, dst: str | None = None,
              damping: float = 0.85, tol: float = 1e-6, max_rounds: int = 500,
-             check_every: int = 5, weight: str | None = None) -> DataFrame:
+             check_every: int = 5, weight: str | None = None, group: str | None = None) -> DataFrame:
     """PageRank of an undirected graph given as directed edges in both directions.
 
     A vertex passes its rank on in equal parts, or in proportion to the column
     ``weight`` of its edges.
+    With ``group`` instead of ``src`` and ``dst``, ``edges`` has the distinct
+    (vertex, group) rows of members, and two vertices are linked by as much
+    weight as they share groups.  Such links are never written out: a member
+    gets what its group's other members pass on, so a group costs as many rows
+    as it has members.
     Vertices without edges spread their rank evenly over all vertices.
     Every ``check_every`` rounds the ranks are checkpointed and iteration
     stops once the largest change in one round is below ``tol`` times the
@@ -306,19 +311,34 @@ def pagerank(vertices: DataFrame, edges: DataFrame, vertex: str, src: str, dst:
     after ``max_rounds``, an error is raised.
     """
     n = vertices.count()
-    part = F.lit(1) if weight is None else F.col(weight)
-    deg = edges.groupBy(src).agg(F.sum(part).alias("__deg"))
-    w = edges.join(deg, src).select(src, dst, (part.cast("double") / F.col("__deg")).alias("__w")).checkpoint()
+    if group is None:
+        part = F.lit(1) if weight is None else F.col(weight)
+        deg = edges.groupBy(src).agg(F.sum(part).alias("__deg"))
+        w = edges.join(deg, src).select(src, dst, (part.cast("double") / F.col("__deg")).alias("__w")).checkpoint()
+        has_out = deg.select(F.col(src).alias(vertex), F.lit(True).alias("__out"))
+    else:
+        in_group = Window.partitionBy(group)
+        w = edges.select(vertex, group).dropna().repartition(group).withColumn("__others", F.count(F.lit(1)).over(in_group) - 1)
+        w = w.where(F.col("__others") > 0).checkpoint()
+        deg = w.groupBy(vertex).agg(F.sum("__others").alias("__deg")).checkpoint()
+        has_out = deg.select(vertex, F.lit(True).alias("__out"))
+
+    def received(ranks: DataFrame) -> DataFrame:
+        """(vertex, __in): the rank that reaches each vertex in one round."""
+        if group is None:
+            passed = w.join(ranks.withColumnRenamed(vertex, src), src)
+            return passed.groupBy(F.col(dst).alias(vertex)).agg(F.sum(F.col("rank") * F.col("__w")).alias("__in"))
+        each = ranks.join(deg, vertex).select(vertex, (F.col("rank") / F.col("__deg")).alias("__each"))
+        of_others = F.sum("__each").over(in_group) - F.col("__each")
+        return w.join(each, vertex).select(vertex, of_others.alias("__in")).groupBy(vertex).agg(F.sum("__in").alias("__in"))
+
     ranks = vertices.select(vertex, F.lit(1.0 / n).alias("rank")).checkpoint()
-    has_out = deg.select(F.col(src).alias(vertex), F.lit(True).alias("__out"))
     for i in range(1, max_rounds + 1):
         r = ranks.join(has_out, vertex, "left")
         dangling = r.agg(F.sum(F.when(F.col("__out").isNull(), F.col("rank")))).first()[0] or 0.0
-        contrib = (w.join(ranks.withColumnRenamed(vertex, src), src)
-                    .groupBy(dst).agg(F.sum(F.col("rank") * F.col("__w")).alias("__in")))
         base = (1.0 - damping) / n + damping * dangling / n
         new = (vertices.select(vertex)
-               .join(contrib.withColumnRenamed(dst, vertex), vertex, "left")
+               .join(received(ranks), vertex, "left")
                .select(vertex, (F.lit(base) + F.lit(damping) * F.coalesce(F.col("__in"), F.lit(0.0)))
                        .alias("rank")))
         if _every(i, check_every):

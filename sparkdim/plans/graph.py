@@ -259,7 +259,7 @@ def player_pagerank_weighted(spark: SparkSession, source_dir: str) -> DataFrame:
     """PageRank of players where a link weighs as many games as the two players shared."""
     ensure_checkpoint_dir(spark)
     m = _membership(spark, source_dir)
-    return pagerank(m.select("player_id").distinct(), _shared_games(m), "player_id", "src", "dst", weight="games")
+    return pagerank(m.select("player_id").distinct().checkpoint(), m, "player_id", group="game_id")
 
 
 def _shared_games(membership: DataFrame) -> DataFrame:

@@ -107,3 +107,18 @@ def test_components_hops_pagerank(spark, source):
     mates = {r.player_id: (r.teammates, r.opponents)
              for r in graph.player_teammate_counts(spark, source).collect()}
     assert mates == {1: (1, 1), 2: (1, 1), 3: (0, 2)}
+
+
+def test_pagerank_by_groups_equals_pagerank_by_weighted_links(spark):
+    members = [(1, 1), (2, 1), (3, 1), (1, 2), (2, 2), (4, 3), (3, 4), (5, 4)]  # 4 is alone in its group
+    rows = spark.createDataFrame(members, "member bigint, team bigint")
+    shared = {}
+    for a, g in members:
+        for b, h in members:
+            if g == h and a != b:
+                shared[a, b] = shared.get((a, b), 0) + 1
+    links = spark.createDataFrame([(*pair, n) for pair, n in shared.items()], "src bigint, dst bigint, n bigint")
+    everyone = rows.select("member").distinct()
+    want = {r.member: r["rank"] for r in pagerank(everyone, links, "member", "src", "dst", weight="n").collect()}
+    got = {r.member: r["rank"] for r in pagerank(everyone, rows, "member", group="team").collect()}
+    assert got == pytest.approx(want, rel=1e-9)
