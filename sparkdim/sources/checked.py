@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkdim.session import stored
-from sparkdim.sources.store import replace_table, write_partitions
+from sparkdim.sources.store import replace_table, write_periods
 
 
 class InvalidTable(ValueError):
@@ -23,8 +23,15 @@ def check_columns(rows: DataFrame, name: str, schema: T.StructType) -> None:
 
 
 def check_key(rows: DataFrame, name: str, keys: list[str]) -> None:
-    """Raise an error if a key repeats or holds a NULL.  Reads the key columns only."""
+    """Raise an error if a key repeats or holds a NULL.  Reads the key columns only.
+
+    Hashes of the keys are compared first, as they are much shorter; the keys
+    themselves are looked at only if some hash repeats.
+    """
     missing = F.exists(F.array(*[F.col(k).isNull() for k in keys]), lambda x: x)
+    hashes = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count(F.lit(1)).alias("rows"), F.max(missing).alias("missing"))
+    if hashes.where(F.col("missing") | (F.col("rows") > 1)).isEmpty():
+        return
     bad = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(missing | (F.col("rows") > 1)).limit(5).collect()
     if bad:
         raise InvalidTable(f"{name}: repeated or NULL keys, such as {[r.asDict() for r in bad]}")
@@ -42,6 +49,6 @@ def write_checked(rows: DataFrame, path: str, name: str, schema: T.StructType, k
     made = stored(rows, f"checked_{name}")
     check_key(made, name, keys)
     if partition:
-        write_partitions(made, path, partition)
+        write_periods(made, path, partition)
     else:
         replace_table(made, path)

@@ -50,7 +50,7 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str] | str) ->
 
 
 def write_periods(df: DataFrame, path: str, period: str) -> None:
-    """Like :func:`write_partitions`, for snapshots that were made from each key's rows in one pass.
+    """Like :func:`write_partitions`, for rows that are written as they lie, such as snapshots made from each key's rows.
 
     A key's snapshots repeat its history once per period, so they are far
     larger than the rows that they are made from.  They are written by the

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.sql import types as T
+
 from sparkdim.plans import actors
+from sparkdim.sources.checked import write_checked
 
 
 def shuffles(spark, job) -> int:
@@ -48,3 +51,11 @@ def test_one_snapshot_is_made_without_those_before_it(spark, scratch_dir):
         one = actors.actors_snapshot(credits, year)
         assert "Window" not in one._jdf.queryExecution().optimizedPlan().toString()
         assert sorted(map(repr, one.collect())) == sorted(map(repr, every.where(f"current_year = {year}").collect()))
+
+
+def test_a_checked_table_is_stored_without_another_shuffle(spark, scratch_dir):
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("year", T.IntegerType())])
+    rows = spark.createDataFrame([(k, y) for k in range(40) for y in range(5)], schema)
+    # Rows are shuffled once, to find repeated keys, and that job has a last stage of its own; the copy kept for the check is the third.
+    assert shuffles(spark, lambda: write_checked(rows, f"{scratch_dir}/t", "t", schema, ["k", "year"], "year")) == 3
+    assert spark.read.parquet(f"{scratch_dir}/t").count() == 200
