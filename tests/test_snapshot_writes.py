@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkdim.plans import actors
+from sparkdim.sources.bucketed import SnapshotTable
 from sparkdim.sources.checked import write_checked
 
 
@@ -59,3 +61,15 @@ def test_a_checked_table_is_stored_without_another_shuffle(spark, scratch_dir):
     # Rows are shuffled once, to find repeated keys, and that job has a last stage of its own; the copy kept for the check is the third.
     assert shuffles(spark, lambda: write_checked(rows, f"{scratch_dir}/t", "t", schema, ["k", "year"], "year")) == 3
     assert spark.read.parquet(f"{scratch_dir}/t").count() == 200
+
+
+def test_bucketed_snapshots_are_written_without_sorting_them(spark, scratch_dir):
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("year", T.IntegerType())])
+    table = SnapshotTable(spark, f"{scratch_dir}/t", schema, ["k"])
+    rows = spark.createDataFrame([(k, y) for k in range(99, -1, -1) for y in range(3)], schema).coalesce(1)
+    table.write(rows)
+    files = {}
+    for r in spark.read.parquet(table.path).select("k", F.input_file_name().alias("file")).collect():
+        files.setdefault(r.file, []).append(r.k)
+    assert len(files) == 3 * table.buckets
+    assert all(keys == sorted(keys, reverse=True) for keys in files.values())
