@@ -73,3 +73,12 @@ def test_bucketed_snapshots_are_written_without_sorting_them(spark, scratch_dir)
         files.setdefault(r.file, []).append(r.k)
     assert len(files) == 3 * table.buckets
     assert all(keys == sorted(keys, reverse=True) for keys in files.values())
+
+
+def test_history_increment_equals_backfill_for_a_busy_actor(spark, scratch_dir):
+    busy_actor(spark, scratch_dir)
+    found = actors.actors_history_scd_increment(spark, scratch_dir, f"{scratch_dir}/warehouse")
+    want = actors.actors_history_scd_backfill(spark, scratch_dir, as_of=2022)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, want.collect()))
+    one = spark.read.parquet(f"{scratch_dir}/warehouse/actors")
+    assert {(r.actorid, len(r.films), r.current_year) for r in one.collect()} == {("a1", 159, 2022), ("a2", 2, 2022), ("a3", 1, 2022)}
