@@ -5,8 +5,10 @@ one bit per member can: the members of a week are the bits that any of its days
 has set.  Bits are cheap only if numbers are dense, so members with keys of any
 kind, such as 64-bit ids, get a number once and keep it.
 
-A bitmap covers a bucket of 32,768 numbers.  A group with many members has many
-buckets, each a row of its own, so no row grows with the data.
+A bitmap is one 64-bit word and covers a bucket of 64 numbers.  A group has a
+row for each bucket that it has members in: never more rows than members, so
+many small groups cost no more than their members, and no row grows with the
+data.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ from pyspark.sql import functions as F
 #: Shares that members are numbered in side by side; a large table wants more.
 SLICES = 64
 
+#: Numbers that a bitmap covers: the bits of a long.
+WORD = 64
+
 
 def number_members(members: DataFrame, member: str, known: DataFrame | None = None, slices: int = SLICES) -> DataFrame:
     """(member, number) of all distinct non-NULL members that ``known`` doesn't number yet.
@@ -40,15 +45,16 @@ def number_members(members: DataFrame, member: str, known: DataFrame | None = No
 
 def member_bitmaps(rows: DataFrame, keys: Sequence[str | Column], number: str = "number") -> DataFrame:
     """(keys, bucket, members): the numbers found with each group of keys, as one bitmap per bucket."""
-    return rows.groupBy(*keys, F.bitmap_bucket_number(number).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("members"))
+    at = F.col(number).cast("bigint") - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(at, F.lit(WORD)).cast("int"))
+    return rows.groupBy(*keys, F.floor(at / WORD).alias("bucket")).agg(F.bit_or(bit).alias("members"))
 
 
 def merge_bitmaps(bitmaps: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """(keys, bucket, members): the bits that any bitmap of the group has set."""
-    return bitmaps.groupBy(*keys, "bucket").agg(F.bitmap_or_agg("members").alias("members"))
+    return bitmaps.groupBy(*keys, "bucket").agg(F.bit_or("members").alias("members"))
 
 
 def count_members(bitmaps: DataFrame, keys: Sequence[str | Column], count: str) -> DataFrame:
     """(keys, count): distinct members of each group, which has at most one bitmap per bucket."""
-    return bitmaps.groupBy(*keys).agg(F.sum(F.bitmap_count("members")).alias(count))
+    return bitmaps.groupBy(*keys).agg(F.sum(F.bit_count("members").cast("bigint")).alias(count))

@@ -10,8 +10,8 @@ the same hits twice stores them once.  From there:
   extended to the new last day;
 - monthly arrays (``host_activity_reduced``) get the days that the delivery
   touched written anew, counted over all deliveries;
-- visitor bitmaps (``host_visitors``) get the delivery's visitors added to the
-  days they came on.
+- visitor bitmaps (``host_visitor_days``) get the delivery's visitors added to
+  the days they came on.
 
 The first delivery starts the tables; it is applied like any other.
 """
@@ -34,10 +34,11 @@ from sparkdim.session import stored
 from sparkdim.sources.bucketed import SnapshotTable
 from sparkdim.sources.raw import read_raw
 from sparkdim.sources.store import (ProgressLog, read_table, recover_partitions, replace_partitions, table_exists,
-                                    write_partitions)
+                                    write_partitions, write_periods)
 
 NEXT_END = dt.date(2023, 2, 28)
 HIT_DAYS = "hits_daily_rollup"
+VISITOR_DAYS = "host_visitor_days"
 
 
 def both_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -213,39 +214,34 @@ def add_visitors(spark: SparkSession, root: str, events: DataFrame, delivery: st
     """Add a delivery's visitors to the stored bitmaps of each host and day; adding it again changes nothing.
 
     Visitors get their numbers first, each delivery's new ones under its name.
+    A day keeps the bitmaps of each delivery that had hits of it, so late hits
+    correct a stored day without its older bitmaps being read or written.
     """
     rows = events.where(F.col("host").isNotNull() & F.col("user_id").isNotNull()).select(
-        "host", "user_id", F.to_date("event_time").alias("event_date")).distinct()
-    numbers, days = f"{root}/visitor_numbers", f"{root}/host_visitors"
+        "host", "user_id", F.to_date("event_time").alias("event_date"))
+    numbers = f"{root}/visitor_numbers"
     if not table_exists(spark, f"{numbers}/delivery={delivery}"):
         known = read_table(spark, numbers) if table_exists(spark, numbers) else None
         write_partitions(number_members(rows, "user_id", known).withColumn("delivery", F.lit(delivery)), numbers, "delivery")
-    new = stored(member_bitmaps(rows.join(read_table(spark, numbers).select("user_id", "number"), "user_id"),
-                                ["host", "event_date"]), "new_visitors")
-    recover_partitions(spark, days, "event_date")
-    if table_exists(spark, days):
-        touched = new.select("event_date").distinct()  # a row per calendar day at most
-        old = read_table(spark, days).withColumn("event_date", F.col("event_date").cast("date"))
-        new = merge_bitmaps(new.unionByName(old.join(F.broadcast(touched), "event_date", "left_semi").select(*new.columns)),
-                            ["host", "event_date"])
-    replace_partitions(spark, new, days, "event_date")
+    new = member_bitmaps(rows.join(read_table(spark, numbers).select("user_id", "number"), "user_id"), ["host", "event_date"])
+    write_periods(new.withColumn("delivery", F.lit(delivery)), f"{root}/{VISITOR_DAYS}", ["event_date", "delivery"])
 
 
 def host_visitors_by_period(spark: SparkSession, source_dir: str, warehouse: str | None = None,
                             first: dt.date = MONTH_START, last: dt.date = NEXT_END) -> DataFrame:
     """Exact distinct visitors of each host per day, week (from Monday) and month.
 
-    Both deliveries go into one bitmap per host and day; weeks and months
-    merge those and never read the hits.
+    Both deliveries go into bitmaps of each host and day; weeks and months
+    merge those and never read the hits.  The stored bitmaps are dealt out
+    once, by host and bucket, for all three.
     """
     wh = Warehouse(spark, "host_visitors", warehouse)
     for delivery in ("web_events", "web_events_next"):
         add_visitors(spark, wh.root, read_raw(spark, source_dir, delivery), delivery)
-    days = read_table(spark, wh.path("host_visitors")).withColumn("event_date", F.col("event_date").cast("date"))
-    days = days.where(F.col("event_date").between(F.lit(first), F.lit(last)))
+    days = hit_days(spark, wh.path(VISITOR_DAYS), first, last).select("host", "event_date", "bucket", "members")
+    days = days.repartition("host", "bucket")
     by = ["host", "period", "period_start"]
-    daily = days.select("host", F.lit("day").alias("period"), F.col("event_date").alias("period_start"), "members")
-    longer = days.select("host", "bucket", "members", F.inline(F.array(*[
-        F.struct(F.lit(p).alias("period"), F.trunc("event_date", p).alias("period_start")) for p in ("week", "month")])))
-    merged = merge_bitmaps(longer, by).select(*by, "members")
-    return count_members(daily.unionByName(merged), by, "visitors")
+    starts = {"day": F.col("event_date"), "week": F.trunc("event_date", "week"), "month": F.trunc("event_date", "month")}
+    merged = [merge_bitmaps(days, ["host", start.alias("period_start")]).withColumn("period", F.lit(period))
+              for period, start in starts.items()]
+    return count_members(reduce(DataFrame.unionByName, merged), by, "visitors")

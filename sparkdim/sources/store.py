@@ -49,7 +49,7 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str] | str) ->
        .parquet(path))
 
 
-def write_periods(df: DataFrame, path: str, period: str) -> None:
+def write_periods(df: DataFrame, path: str, period: list[str] | str) -> None:
     """Like :func:`write_partitions`, for rows that are written as they lie, such as snapshots made from each key's rows.
 
     A key's snapshots repeat its history once per period, so they are far

@@ -184,3 +184,20 @@ def test_triangles_of_a_dense_graph_are_counted_without_listing_its_wedges(spark
     want = ((both @ both) * both).sum(1) // 2
     assert got["node"].tolist() == (np.flatnonzero(both.any(1)) * 7 - 900).tolist()
     assert got["n_links"].tolist() == both.sum(1)[both.any(1)].tolist() and got["triangles"].tolist() == want[both.any(1)].tolist()
+
+
+def test_late_visitors_are_added_to_a_day_without_rewriting_it(spark, scratch_dir):
+    at = lambda day, hour=0: dt.datetime(2023, 1, day, hour)
+    hits = lambda rows: spark.createDataFrame(rows, "host string, user_id long, event_time timestamp_ntz")
+    january = hits([("a", u, at(d)) for d in (2, 3) for u in range(d * 100, d * 100 + 150)] + [("b", 200, at(2)), (None, 1, at(2)), ("b", None, at(2))])
+    late = hits([("a", u, at(2, 5)) for u in range(340, 360)] + [("a", -7, at(4)), ("b", 200, at(2))])
+    parts = lambda: set(glob.glob(f"{scratch_dir}/host_visitor_days/event_date=*/**/*.parquet", recursive=True))
+    deliveries.add_visitors(spark, scratch_dir, january, "first")
+    before = parts()
+    deliveries.add_visitors(spark, scratch_dir, late, "second")
+    deliveries.add_visitors(spark, scratch_dir, late, "second")
+    assert before and before < parts()
+    days = merge_bitmaps(deliveries.hit_days(spark, f"{scratch_dir}/host_visitor_days", dt.date(2023, 1, 1), dt.date(2023, 1, 31)),
+                         ["host", "event_date"])
+    got = {(r["host"], r["event_date"].day): r["n"] for r in count_members(days, ["host", "event_date"], "n").collect()}
+    assert got == {("a", 2): 160, ("a", 3): 150, ("a", 4): 1, ("b", 2): 1}
