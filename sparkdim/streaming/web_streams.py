@@ -27,7 +27,7 @@ from sparkdim.plans.common import Warehouse
 from sparkdim.plans.deliveries import advance_arrays, hit_days, store_hit_days
 from sparkdim.sources.raw import read_raw_stream
 from sparkdim.sources.store import (read_table, recover_partitions, replace_partitions,
-                                    table_exists, upsert, write_partitions)
+                                    table_exists, upsert, write_partitions, write_periods)
 
 MONTH_START = dt.date(2023, 1, 1)
 MONTH_END = dt.date(2023, 1, 31)
@@ -214,7 +214,7 @@ def run_sessions_stream(spark: SparkSession, stream: DataFrame, hits_path: str,
         ev = batch.where(F.col("user_id").isNotNull()
                          & day_range("event_time", MONTH_START, MONTH_END)).select(*WEB_COLUMNS)
         ev = ev.withColumn("__bucket", F.pmod(F.hash("user_id"), F.lit(SESSION_BUCKETS)))
-        write_partitions(ev.withColumn("batch_id", F.lit(batch_id)), hits_path, "batch_id")
+        write_periods(ev.withColumn("batch_id", F.lit(batch_id)), hits_path, "batch_id")
         buckets = _touched(ev, "__bucket")
         if not buckets:
             return

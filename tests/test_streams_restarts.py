@@ -107,6 +107,16 @@ def test_sessions_stream_batches(spark, small, scratch_dir):
     assert_same_rows(out, duck(small), streams_sql.USER_SESSIONS_STREAM)
 
 
+def test_sessions_stream_stores_hits_as_they_are_read(spark, small, scratch_dir):
+    """A batch's hits are dealt out once, to find sessions, and not to be stored."""
+    src, wh = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "wh")
+    split_hits(small, src, parts=3)
+    streams.user_sessions_stream(spark, src, warehouse=wh)
+    stored = [pq.read_table(os.path.join(wh, "_hits", "batch_id=0", f)).column("event_time").to_pylist()
+              for f in os.listdir(os.path.join(wh, "_hits", "batch_id=0")) if f.endswith(".parquet")]
+    assert len(stored) == 3 and all(stored)
+
+
 @pytest.mark.parametrize("stops", [[1975], [1970, 2000, 2021]])
 def test_actors_restart_equals_one_pass(spark, small, scratch_dir, stops):
     path = os.path.join(scratch_dir, "actors")
