@@ -98,11 +98,15 @@ def advance_dates(table: SnapshotTable, active: DataFrame, delivered: DataFrame,
 
 def advance_arrays(spark: SparkSession, path: str, days: DataFrame, delivery: str, first: dt.date,
                    newest: dt.date | None, last: dt.date) -> None:
-    """Write the days that a delivery touched, and those after ``newest``, into the monthly arrays of their hosts."""
+    """Write the days that a delivery touched, and those after ``newest``, into the monthly arrays of their hosts.
+
+    Those hosts and days are stored first, so that Spark knows how few they are
+    and picks out their hits where it reads them.
+    """
     recover_partitions(spark, path, "month")
     days = days.where(F.col("host").isNotNull())
     new = F.lit(True) if newest is None else F.col("event_date") > F.lit(newest)
-    touched = days.where((F.col("delivery") == delivery) | new).select("host", "event_date").distinct()
+    touched = stored(days.where((F.col("delivery") == delivery) | new).select("host", "event_date").distinct(), "touched_days")
     daily = stored(days.join(touched, ["host", "event_date"], "left_semi").groupBy("host", "event_date").agg(
         F.sum("hits").alias("hit_array"), F.count_distinct("user_id").alias("unique_visitors")), "host_days")
     for month, end in months(first, last):

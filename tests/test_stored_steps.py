@@ -201,3 +201,23 @@ def test_late_visitors_are_added_to_a_day_without_rewriting_it(spark, scratch_di
                          ["host", "event_date"])
     got = {(r["host"], r["event_date"].day): r["n"] for r in count_members(days, ["host", "event_date"], "n").collect()}
     assert got == {("a", 2): 160, ("a", 3): 150, ("a", 4): 1, ("b", 2): 1}
+
+
+def test_days_of_a_small_delivery_are_picked_out_without_shuffling_the_others(spark, scratch_dir, monkeypatch):
+    hits = lambda users, day: spark.range(users).select(F.lit("a").alias("host"), F.xxhash64("id").alias("user_id"), F.lit(1).alias("device_id"),
+                                                        F.lit(f"2023-01-{day} 09:00:00").cast("timestamp_ntz").alias("event_time"))
+    first, last = dt.date(2023, 1, 1), dt.date(2023, 1, 31)
+    plans, store = {}, deliveries.stored
+    monkeypatch.setattr(deliveries, "stored", lambda df, name: (plans.update({name: plan_of(df)}), store(df, name))[1])
+    deliveries.store_hit_days(spark, hits(30_000, "10"), f"{scratch_dir}/days", "first")
+    deliveries.store_hit_days(spark, hits(5, "11"), f"{scratch_dir}/days", "second")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        deliveries.advance_arrays(spark, f"{scratch_dir}/arrays", deliveries.hit_days(spark, f"{scratch_dir}/days", first, last),
+                                  "second", first, last, last)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plans["host_days"] and "SortMergeJoin" not in plans["host_days"]
+    row = web.read_month_arrays(spark, f"{scratch_dir}/arrays").first()
+    assert row["unique_visitors"] == [0] * 10 + [5] + [0] * 20 == row["hit_array"]
