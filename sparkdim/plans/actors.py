@@ -96,9 +96,11 @@ def actor_year_rollup(credit_rows: DataFrame) -> DataFrame:
 
 
 def actors_snapshots(credit_rows: DataFrame, start: int = FIRST_YEAR,
-                     end: int = LAST_YEAR) -> DataFrame:
-    """Every yearly snapshot of the actors table in ``[start, end]``, in one pass."""
+                     end: int = LAST_YEAR, tasks: int | None = None) -> DataFrame:
+    """Every yearly snapshot of the actors table in ``[start, end]``, in one pass, dealt to ``tasks`` tasks if given."""
     rolled = actor_year_rollup(credit_rows.where(F.col("year").between(start, end)))
+    if tasks is not None:
+        rolled = rolled.repartition(tasks, "actorid")
     snaps = cumulative_backfill(rolled, ["actorid"], "year", start, end,
                                 history="films", snapshot="current_year")
     return snaps.select(*ACTORS_COLUMNS)
@@ -152,10 +154,13 @@ def append_year(spark: SparkSession, source_dir: str, table: SnapshotTable, year
 
 
 def store_year(spark: SparkSession, source_dir: str, table: SnapshotTable, year: int) -> None:
-    """Store the actors snapshot of one year from all credits up to it, unless it is stored."""
+    """Store the actors snapshot of one year from all credits up to it, unless it is stored.
+
+    Credits are put together in tasks of Spark's choice; only the finished rows are dealt to the buckets, which are few.
+    """
     if not table.has(year):
-        rows = table.by_bucket(credits(spark, source_dir, FIRST_YEAR, year, by_actor=False))
-        table.write(actors_snapshot(rows, year))
+        rows = credits(spark, source_dir, FIRST_YEAR, year, by_actor=False).repartition("actorid")
+        table.write(table.by_bucket(actors_snapshot(rows, year)))
 
 
 def actors_cumulative_step(spark: SparkSession, source_dir: str,
@@ -231,10 +236,13 @@ def snapshots_for(spark: SparkSession, source_dir: str, actors_table: str | None
     snapshots are defined rather than read, Catalyst drops the film-list
     accumulation from the plan altogether.  Credits are then averaged per actor
     and year before they meet by actor, so a very busy actor sends few rows.
+    Each of those few rows becomes many snapshots in the task that gets it, so
+    they go to all shuffle partitions and aren't gathered in a few by their size.
     """
     if actors_table is not None:
         return read_actors(spark, actors_table)
-    return actors_snapshots(credits(spark, source_dir, FIRST_YEAR, LAST_YEAR, by_actor=False))
+    return actors_snapshots(credits(spark, source_dir, FIRST_YEAR, LAST_YEAR, by_actor=False),
+                            tasks=int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _stored_scd(spark: SparkSession, source_dir: str, wh: Warehouse, as_of: int,
@@ -271,8 +279,8 @@ def actors_history_scd_increment(spark: SparkSession, source_dir: str,
     snapshots, histories = actors_tables(spark, Warehouse(spark, "actors_scd_inc", warehouse))
     if not histories.has(as_of - 1):
         seen = snapshots_for(spark, source_dir, actors_table).select("actorid", "current_year", "actor", "quality_class", "is_active")
-        histories.write(scd2_backfill(histories.by_bucket(seen), ["actorid"], ["quality_class", "is_active"], "current_year",
-                                      as_of - 1, carry=["actor"]))
+        histories.write(histories.by_bucket(scd2_backfill(seen, ["actorid"], ["quality_class", "is_active"], "current_year",
+                                                          as_of - 1, carry=["actor"])))
     if actors_table is not None:
         snapshot = read_actors(spark, actors_table).where(F.col("current_year") == F.lit(as_of))
     else:

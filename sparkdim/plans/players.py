@@ -131,8 +131,8 @@ def append_season(spark: SparkSession, source_dir: str, table: SnapshotTable, se
 def store_season(spark: SparkSession, source_dir: str, table: SnapshotTable, season: int) -> None:
     """Store the players snapshot of one season from all rows up to it, unless it is stored."""
     if not table.has(season):
-        rows = table.by_bucket(seasons(spark, source_dir, FIRST_SEASON, season))
-        table.write(players_snapshots(rows, FIRST_SEASON, season).where(F.col("current_season") == F.lit(season)))
+        every = players_snapshots(seasons(spark, source_dir, FIRST_SEASON, season), FIRST_SEASON, season)
+        table.write(table.by_bucket(every.where(F.col("current_season") == F.lit(season))))
 
 
 def players_cumulative_step(spark: SparkSession, source_dir: str,
@@ -227,7 +227,7 @@ def players_scd_increment(spark: SparkSession, source_dir: str,
     histories = SnapshotTable(spark, wh.path("players_scd"), SCD_STORED, ["player_name"])
     if not histories.has(as_of - 1):
         seen = _players_table(spark, source_dir, players_table).select("player_name", "current_season", "scoring_class", "is_active")
-        histories.write(_scd(histories.by_bucket(seen), as_of - 1))
+        histories.write(histories.by_bucket(_scd(seen, as_of - 1)))
     if players_table is not None:
         snapshot = read_players(spark, players_table).where(F.col("current_season") == F.lit(as_of))
     else:

@@ -82,3 +82,13 @@ def test_history_increment_equals_backfill_for_a_busy_actor(spark, scratch_dir):
     assert sorted(map(repr, found.collect())) == sorted(map(repr, want.collect()))
     one = spark.read.parquet(f"{scratch_dir}/warehouse/actors")
     assert {(r.actorid, len(r.films), r.current_year) for r in one.collect()} == {("a1", 159, 2022), ("a2", 2, 2022), ("a3", 1, 2022)}
+
+
+def test_snapshots_for_a_history_are_spread_over_all_tasks(spark, scratch_dir):
+    columns = "actor string, actorid string, film string, year int, votes int, rating float, filmid string"
+    # Made up for this test.
+    rows = [(f"Actor {a}", f"a{a}", "Film", 1971, 1, 7.5, "f") for a in range(200)]
+    spark.createDataFrame(rows, columns).write.parquet(f"{scratch_dir}/actor_films.parquet")
+    made = actors.snapshots_for(spark, scratch_dir, None).select("actorid", "current_year", F.spark_partition_id().alias("task"))
+    per_task = [r["count"] for r in made.groupBy("task").count().collect()]
+    assert sum(per_task) == 200 * 52 and max(per_task) < 200 * 52 / 3
