@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: Files that a task holds open while its keys' rows go to many periods, and the bytes that each gathers before it writes them.
 OPEN_FILES, GATHERED_BYTES = 128, 16 << 20
+#: Size of a Parquet page in such files.  Each open file sets a page's memory aside from the start.
+PAGE_BYTES = 128 << 10
 
 
 @contextmanager
@@ -61,6 +63,7 @@ def write_periods(df: DataFrame, path: str, period: list[str] | str) -> None:
         (df.write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .option("parquet.block.size", GATHERED_BYTES)
+           .option("parquet.page.size", PAGE_BYTES)
            .partitionBy(period)
            .parquet(path))
 
